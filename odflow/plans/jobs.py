@@ -9,9 +9,14 @@ produce layers write them under a fresh folder in the cluster's shared folder (s
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from odflow.operators import clustering as C
+from odflow.operators import spatial as S
 from odflow.operators import trips as T
-from odflow.sources.tables import read_table
+from odflow.operators import zones as Z
+from odflow.session import fresh_dir, shared_dir
+from odflow.sources.tables import read_layer, read_table, write_layer
 
 
 def _pings(spark: SparkSession, folder: str) -> DataFrame:
@@ -47,9 +52,6 @@ def assign_trip_ids_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def build_trips_job(spark: SparkSession, folder: str) -> DataFrame:
     """Silver trips of the study period at 45 minutes, written as a table and read back."""
-    from odflow.session import fresh_dir
-    from odflow.sources.tables import read_layer, write_layer
-
     out = f"{fresh_dir(spark, 'silver')}/trips"
     write_layer(_trips(spark, folder), out)
     return read_layer(spark, out)
@@ -78,3 +80,116 @@ def top_sensor_corridors_job(spark: SparkSession, folder: str) -> DataFrame:
 def sweep_trips_job(spark: SparkSession, folder: str) -> DataFrame:
     """Trips under each threshold of the sensitivity study, from one pass."""
     return T.sweep_trips(_pings(spark, folder))
+
+
+# --- sensors and zones -----------------------------------------------------------------------
+
+
+def density_labels(pings: DataFrame) -> DataFrame:
+    """Sensor catalog of all pings, zoned by DBSCAN (2 km, two points), materialised.
+
+    Columns: sensor_id, lat, lon, volume, cluster_id. Sensors without a position are left out.
+    """
+    points = S.located_points(S.sensor_catalog(pings))
+    labelled = C.dbscan_zones(points).withColumnRenamed("id", "sensor_id")
+    return labelled.select("sensor_id", "lat", "lon", "volume", "cluster_id").checkpoint(eager=True)
+
+
+def gold_zones(pings: DataFrame) -> DataFrame:
+    """The gold sensor table of all pings' sensors, materialised."""
+    return Z.sensor_zones(density_labels(pings)).checkpoint(eager=True)
+
+
+def _zones(spark: SparkSession, folder: str) -> DataFrame:
+    shared_dir(spark)
+    return gold_zones(_pings(spark, folder))
+
+
+def _matrix(spark: SparkSession, folder: str) -> DataFrame:
+    return Z.zone_od_matrix(_trips(spark, folder), _zones(spark, folder))
+
+
+def sensor_catalog_job(spark: SparkSession, folder: str) -> DataFrame:
+    """One position and the ping volume per sensor."""
+    return S.sensor_catalog(_pings(spark, folder))
+
+
+def radius_neighbors_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of sensors within 2 km."""
+    points = S.located_points(S.sensor_catalog(_pings(spark, folder)))
+    return S.radius_neighbors(points).select(
+        F.col("id_a").alias("sensor_a"), F.col("id_b").alias("sensor_b"), "distance_km"
+    )
+
+
+def dbscan_zones_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Density zones of the sensors."""
+    shared_dir(spark)
+    return density_labels(_pings(spark, folder))
+
+
+def name_zones_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Zone name of each sensor."""
+    shared_dir(spark)
+    return Z.name_zones(density_labels(_pings(spark, folder))).select("sensor_id", "cluster_id", "zone")
+
+
+def zone_centroids_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Centre and size of each zone."""
+    shared_dir(spark)
+    return Z.zone_centroids(density_labels(_pings(spark, folder)))
+
+
+def sensor_zones_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Gold sensor table, written as a table and read back."""
+    out = f"{fresh_dir(spark, 'gold')}/sensor_zones"
+    write_layer(_zones(spark, folder), out)
+    return read_layer(spark, out)
+
+
+def cluster_summary_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Zones, clustered and noise sensors."""
+    shared_dir(spark)
+    return Z.cluster_summary(density_labels(_pings(spark, folder)))
+
+
+def attach_zones_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Trips with the zones of their end sensors."""
+    return Z.attach_zones(_trips(spark, folder), _zones(spark, folder))
+
+
+def zone_od_matrix_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The zone origin-destination matrix, written as a gold table and read back."""
+    out = f"{fresh_dir(spark, 'gold')}/zone_od"
+    write_layer(_matrix(spark, folder), out)
+    return read_layer(spark, out)
+
+
+def inter_zone_flows_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Matrix rows between differently named zones."""
+    return Z.inter_zone_flows(_matrix(spark, folder))
+
+
+def top_zone_corridors_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The three busiest inter-zone flows."""
+    return Z.top_zone_corridors(_matrix(spark, folder))
+
+
+def zone_nodes_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Map nodes."""
+    return Z.zone_nodes(_zones(spark, folder))
+
+
+def flow_edges_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Map edges."""
+    return Z.flow_edges(_matrix(spark, folder))
+
+
+def map_layers_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The map's nodes and edges, each written as a table, returned as one element table."""
+    out = fresh_dir(spark, "map")
+    zones = _zones(spark, folder)
+    matrix = Z.zone_od_matrix(_trips(spark, folder), zones)
+    write_layer(Z.zone_nodes(zones), f"{out}/zone_nodes")
+    write_layer(Z.flow_edges(matrix), f"{out}/flow_edges")
+    return Z.map_elements(read_layer(spark, f"{out}/zone_nodes"), read_layer(spark, f"{out}/flow_edges"))
