@@ -12,10 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from odflow.operators import clustering as C
+from odflow.operators import sensitivity as SE
 from odflow.operators import spatial as S
 from odflow.operators import trips as T
 from odflow.operators import zones as Z
 from odflow.session import fresh_dir, shared_dir
+from odflow.settings import BASELINE_GAP, MIN_OVERLAP, SWEEP_GAPS, TOP_CORRIDORS
 from odflow.sources.tables import read_layer, read_table, write_layer
 
 
@@ -193,3 +195,38 @@ def map_layers_job(spark: SparkSession, folder: str) -> DataFrame:
     write_layer(Z.zone_nodes(zones), f"{out}/zone_nodes")
     write_layer(Z.flow_edges(matrix), f"{out}/flow_edges")
     return Z.map_elements(read_layer(spark, f"{out}/zone_nodes"), read_layer(spark, f"{out}/flow_edges"))
+
+
+# --- threshold sensitivity -------------------------------------------------------------------
+
+
+def _swept(spark: SparkSession, folder: str) -> DataFrame:
+    return T.sweep_trips(_pings(spark, folder), SWEEP_GAPS)
+
+
+def _overlap(spark: SparkSession, folder: str) -> DataFrame:
+    swept = _swept(spark, folder)
+    lists = SE.corridor_lists(T.top_sensor_corridors(swept, k=TOP_CORRIDORS, by=["gap_min"]))
+    return SE.corridor_overlap(lists, SWEEP_GAPS, BASELINE_GAP)
+
+
+def baseline_variation_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Trip count change per threshold against the 45-minute baseline."""
+    return SE.baseline_variation(SE.trip_counts(_swept(spark, folder), SWEEP_GAPS), BASELINE_GAP)
+
+
+def corridor_overlap_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Overlap of each threshold's top ten corridors with the baseline's."""
+    return _overlap(spark, folder)
+
+
+def sensitivity_report_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The threshold study, written as an analysis table and read back."""
+    out = f"{fresh_dir(spark, 'analysis')}/sensitivity"
+    write_layer(SE.sensitivity_report(_pings(spark, folder), SWEEP_GAPS, BASELINE_GAP), out)
+    return read_layer(spark, out)
+
+
+def stability_verdict_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether the busiest corridors are stable across thresholds."""
+    return SE.stability_verdict(_overlap(spark, folder), BASELINE_GAP, MIN_OVERLAP)
