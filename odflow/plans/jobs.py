@@ -12,8 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from odflow.operators import clustering as C
+from odflow.operators import distributions as D
+from odflow.operators import profiling as P
 from odflow.operators import sensitivity as SE
 from odflow.operators import spatial as S
+from odflow.operators import temporal as TM
 from odflow.operators import trips as T
 from odflow.operators import zones as Z
 from odflow.session import fresh_dir, shared_dir
@@ -230,3 +233,134 @@ def sensitivity_report_job(spark: SparkSession, folder: str) -> DataFrame:
 def stability_verdict_job(spark: SparkSession, folder: str) -> DataFrame:
     """Whether the busiest corridors are stable across thresholds."""
     return SE.stability_verdict(_overlap(spark, folder), BASELINE_GAP, MIN_OVERLAP)
+
+
+# --- time views ------------------------------------------------------------------------------
+
+
+def trips_by_daypart_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Trips per six-hour band of the day."""
+    return TM.trips_by_daypart(_trips(spark, folder))
+
+
+def trips_by_day_type_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Weekend against weekday trips."""
+    return TM.trips_by_day_type(_trips(spark, folder))
+
+
+def trips_by_hour_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Trips per calendar hour of start."""
+    return TM.trips_by_hour(_trips(spark, folder))
+
+
+def temporal_profile_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The three time views from trips built once, each written as a table, returned as one table."""
+    out = fresh_dir(spark, "temporal")
+    trips = _trips(spark, folder).checkpoint(eager=True)
+    write_layer(TM.trips_by_daypart(trips), f"{out}/trips_by_daypart")
+    write_layer(TM.trips_by_day_type(trips), f"{out}/trips_by_day_type")
+    write_layer(TM.trips_by_hour(trips), f"{out}/trips_by_hour")
+    return TM.temporal_views(
+        read_layer(spark, f"{out}/trips_by_daypart"),
+        read_layer(spark, f"{out}/trips_by_day_type"),
+        read_layer(spark, f"{out}/trips_by_hour"),
+    )
+
+
+def pings_by_direction_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Pings per traffic direction."""
+    return TM.pings_by_direction(_pings(spark, folder))
+
+
+# --- profiling and distributions -------------------------------------------------------------
+
+PING_NUMERIC = ("lat", "lon", "speed", "speed_limit")
+
+
+def _readings(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "readings")
+
+
+def table_overview_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Shape of the readings table."""
+    return P.table_overview(_readings(spark, folder))
+
+
+def null_profile_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Missing values per column of the readings."""
+    return P.null_profile(_readings(spark, folder))
+
+
+def rank_null_columns_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Readings columns with missing values, worst first."""
+    return P.rank_null_columns(P.null_profile(_readings(spark, folder)))
+
+
+def spatiotemporal_bounds_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Time and coordinate ranges of the pings."""
+    return P.spatiotemporal_bounds(_pings(spark, folder))
+
+
+def entity_counts_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Pings, vehicles and sensors, exactly."""
+    return P.entity_counts(_pings(spark, folder))
+
+
+def approx_entity_counts_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Pings exactly, vehicles and sensors approximately."""
+    return P.approx_entity_counts(_pings(spark, folder))
+
+
+def numeric_summary_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Min, max, sum, count and mean of the numeric ping columns."""
+    return P.numeric_summary(_pings(spark, folder), PING_NUMERIC)
+
+
+def describe_numeric_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Descriptive statistics of the numeric ping columns."""
+    return P.describe_numeric(_pings(spark, folder), PING_NUMERIC)
+
+
+def categorical_cardinality_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct values of each readings text column."""
+    return P.categorical_cardinality(_readings(spark, folder))
+
+
+def detect_datetime_columns_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Readings text columns that hold date-times."""
+    return P.detect_datetime_columns(_readings(spark, folder))
+
+
+def top_values_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Most frequent values of each readings text column."""
+    return P.top_values(_readings(spark, folder))
+
+
+def speed_histogram_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Fifty-bin histogram of measured speed."""
+    return D.value_histogram(_pings(spark, folder), "speed", 50)
+
+
+def speed_density_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Kernel density of measured speed."""
+    return D.value_density(_pings(spark, folder), "speed", 200)
+
+
+def speed_boxplot_outliers_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Box-plot figures of measured speed."""
+    return D.boxplot_outliers(_pings(spark, folder), "speed")
+
+
+def approx_speed_quantiles_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate quartiles and 99th percentile of measured speed."""
+    return D.approx_quantiles(_pings(spark, folder), "speed", [0.25, 0.5, 0.75, 0.99], ["q25", "q50", "q75", "q99"]).withColumnRenamed(
+        "n", "n_values"
+    )
+
+
+def approx_trip_duration_quantiles_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate median and 95th percentile of trip duration."""
+    trips = _trips(spark, folder)
+    return D.approx_quantiles(trips, "duration_min", [0.5, 0.95], ["p50_duration_min", "p95_duration_min"]).withColumnRenamed(
+        "n", "n_trips"
+    )
