@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from odflow.operators import cleaning as CL
 from odflow.operators import clustering as C
 from odflow.operators import distributions as D
 from odflow.operators import profiling as P
@@ -21,7 +22,9 @@ from odflow.operators import trips as T
 from odflow.operators import zones as Z
 from odflow.session import fresh_dir, shared_dir
 from odflow.settings import BASELINE_GAP, MIN_OVERLAP, SWEEP_GAPS, TOP_CORRIDORS
-from odflow.sources.tables import read_layer, read_table, write_layer
+from odflow.plans import layers as L
+from odflow.sources.feed import parse_feed_lines
+from odflow.sources.tables import read_layer, read_table, table_path, write_layer
 
 
 def _pings(spark: SparkSession, folder: str) -> DataFrame:
@@ -364,3 +367,60 @@ def approx_trip_duration_quantiles_job(spark: SparkSession, folder: str) -> Data
     return D.approx_quantiles(trips, "duration_min", [0.5, 0.95], ["p50_duration_min", "p95_duration_min"]).withColumnRenamed(
         "n", "n_trips"
     )
+
+
+# --- raw readings, the delivered feed and bronze ---------------------------------------------
+
+
+def normalize_coordinates_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw coordinate texts with their values."""
+    return CL.normalize_coordinates(_readings(spark, folder))
+
+
+def parse_event_time_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw time texts with their values."""
+    return CL.parse_event_time(_readings(spark, folder))
+
+
+def clean_readings_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Bronze from all readings, written partitioned by reading date, with its quarantine."""
+    out = fresh_dir(spark, "bronze")
+    L.write_bronze(_readings(spark, folder), f"{out}/pings", f"{out}/quarantine")
+    return L.read_bronze(spark, f"{out}/pings").select(*CL.BRONZE_COLUMNS)
+
+
+def validate_readings_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-rule failure counts of the readings, written as this run's report."""
+    out = f"{fresh_dir(spark, 'validation')}/report"
+    write_layer(CL.validate_readings(_readings(spark, folder)), out)
+    return read_layer(spark, out)
+
+
+def read_feed_csv_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw rows of the delivered feed; malformed lines are written to a quarantine table."""
+    rows, quarantine, _ = parse_feed_lines(read_table(spark, folder, "feed_lines"))
+    write_layer(quarantine, f"{fresh_dir(spark, 'feed')}/quarantine")
+    return rows
+
+
+def csv_to_parquet_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Convert the delivered feed once into raw Parquet; a second call writes nothing."""
+    target = f"{fresh_dir(spark, 'raw')}/readings"
+    lines = read_table(spark, folder, "feed_lines")
+    L.csv_to_parquet(spark, lines, target)
+    return L.csv_to_parquet(spark, lines, target)
+
+
+def dev_sample_job(spark: SparkSession, folder: str) -> DataFrame:
+    """A repeatable 1% sample of whole vehicle histories of the pings."""
+    return L.dev_sample(_pings(spark, folder), f"{fresh_dir(spark, 'sample')}/pings")
+
+
+def readings_audit_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Audit of the raw readings, with the null profile and a sample written alongside."""
+    return L.readings_audit(spark, _readings(spark, folder), fresh_dir(spark, "audit"))
+
+
+def od_matrix_end_to_end_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw readings to bronze, silver, gold zones and the gold zone matrix."""
+    return L.run_layers(spark, table_path(folder, "readings"), fresh_dir(spark, "layers"))
