@@ -10,8 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from odflow.functions.geo import haversine_km
 from odflow.operators.ranking import maybe_broadcast, sequential_index
 from odflow.operators.spatial import radius_neighbors
+from odflow.session import RoundTables
 from odflow.settings import EARTH_RADIUS_KM, EPS_KM, MIN_SAMPLES
 
 MAX_ROUNDS = 64
@@ -27,7 +29,9 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
     across every edge, so each component holds one label: its smallest id. Raises when
     ``max_rounds`` is reached without a fixed point.
     """
-    labels = vertices.select("id", F.col("id").alias("label")).checkpoint(eager=True)
+    rounds = RoundTables(vertices.sparkSession, "components")
+    edges = rounds.keep(edges)
+    labels = rounds.save(vertices.select("id", F.col("id").alias("label")))
     for _ in range(max_rounds):
         nbr = (
             edges.join(labels.select(F.col("id").alias("dst"), F.col("label").alias("_nl")), "dst")
@@ -38,14 +42,16 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
             "id", F.least(F.col("label"), F.coalesce(F.col("_nl"), F.col("label"))).alias("label")
         )
         parent = hooked.select(F.col("id").alias("_pid"), F.col("label").alias("_pl"))
-        jumped = (
-            hooked.join(parent, hooked["label"] == parent["_pid"], "left")
-            .select("id", F.least(F.col("label"), F.coalesce(F.col("_pl"), F.col("label"))).alias("label"))
-            .checkpoint(eager=True)
+        jumped = rounds.save(
+            hooked.join(parent, hooked["label"] == parent["_pid"], "left").select(
+                "id", F.least(F.col("label"), F.coalesce(F.col("_pl"), F.col("label"))).alias("label")
+            ),
+            keep_previous=True,
         )
         changed = (
             jumped.alias("n").join(labels.alias("o"), "id").where(F.col("n.label") != F.col("o.label")).limit(1).count()
         )
+        rounds.drop_oldest()
         labels = jumped
         if changed == 0:
             return labels
@@ -102,3 +108,201 @@ def dbscan_zones(
         points.join(labels, "id", "left")
         .withColumn("cluster_id", F.coalesce(F.col("cluster_id"), F.lit(-1)).cast("long"))
     )
+
+
+# --- silhouette ------------------------------------------------------------------------------
+
+# Largest number of scored points for which every point is scored; beyond it, score a sample.
+SILHOUETTE_MAX_SCORED = 20000
+
+
+def _silhouette_values(scored: DataFrame, reference: DataFrame, radius_km: float = EARTH_RADIUS_KM) -> DataFrame:
+    """Per scored point, its silhouette against all reference points (noise already removed).
+
+    The scored set has a proven size bound (checked by the callers) and is broadcast; the
+    reference points stream past it, and distances are summed per (scored point, cluster)
+    right after the join, so the shuffle carries one row per scored point and cluster per task.
+    """
+    s = F.broadcast(
+        scored.select(
+            F.col("id").alias("s_id"),
+            F.col("lat").alias("s_lat"),
+            F.col("lon").alias("s_lon"),
+            F.col("cluster_id").alias("s_cluster"),
+        )
+    )
+    r = reference.select(F.col("id").alias("r_id"), F.col("lat").alias("r_lat"), F.col("lon").alias("r_lon"), F.col("cluster_id").alias("r_cluster"))
+
+    dist = haversine_km(F.col("s_lat"), F.col("s_lon"), F.col("r_lat"), F.col("r_lon"), radius_km)
+    per_cluster = (
+        r.join(s, F.col("s_id") != F.col("r_id"))
+        .groupBy("s_id", "s_cluster", "r_cluster")
+        .agg(F.sum(dist).alias("_sum"), F.count(F.lit(1)).alias("_cnt"))
+        .withColumn("_mean", F.col("_sum") / F.col("_cnt"))
+    )
+    own = F.col("s_cluster") == F.col("r_cluster")
+    ab = per_cluster.groupBy("s_id").agg(
+        F.max(F.when(own, F.col("_mean"))).alias("a"),
+        F.min(F.when(~own, F.col("_mean"))).alias("b"),
+    )
+    sil = (
+        F.when(F.col("a").isNull() | F.col("b").isNull(), F.lit(0.0))
+        .when(F.greatest("a", "b") == 0, F.lit(0.0))
+        .otherwise((F.col("b") - F.col("a")) / F.greatest("a", "b"))
+    )
+    scored_ids = scored.select(F.col("id").alias("s_id"))
+    return scored_ids.join(ab, "s_id", "left").select("s_id", F.coalesce(sil, F.lit(0.0)).alias("s"))
+
+
+def silhouette(labelled: DataFrame, radius_km: float = EARTH_RADIUS_KM, max_scored: int = SILHOUETTE_MAX_SCORED) -> DataFrame:
+    """Mean silhouette under great-circle distance, noise (-1) left out.
+
+    ``a`` is a point's mean distance to the rest of its cluster, ``b`` its smallest mean
+    distance to another cluster, ``s = (b - a) / max(a, b)``, 0 for a point alone in its cluster.
+    NULL with fewer than two clusters. The exact score visits every pair of points, so it is
+    refused above ``max_scored`` points; :func:`sampled_silhouette` estimates it there.
+    """
+    pts = labelled.where(F.col("cluster_id") >= 0).select("id", "lat", "lon", "cluster_id").checkpoint(eager=True)
+    n = pts.count()
+    if n > max_scored:
+        raise ValueError(f"{n} points exceed the exact silhouette limit of {max_scored}; use sampled_silhouette")
+    values = _silhouette_values(pts, pts, radius_km)
+    n_clusters = pts.agg(F.count_distinct("cluster_id")).scalar()
+    return values.agg(F.avg("s").alias("_s"), F.count(F.lit(1)).cast("long").alias("n_points")).select(
+        F.when(n_clusters >= 2, F.col("_s")).alias("silhouette"), "n_points", n_clusters.cast("long").alias("n_clusters")
+    )
+
+
+def sampled_silhouette(labelled: DataFrame, m: int = 10000, seed: int = 42, radius_km: float = EARTH_RADIUS_KM) -> DataFrame:
+    """Silhouette estimated from a uniform sample of ``min(n, m)`` scored points.
+
+    Each sampled point is still scored against all points. The sample is the ``m`` points with
+    the smallest seeded hash of their id, a top-k that every run repeats. Since each value lies
+    in [-1, 1], the estimate is within 0.05 of the exact score except with probability below
+    1e-5 at ``m = 10000``; with ``m >= n`` it is exact.
+    """
+    pts = labelled.where(F.col("cluster_id") >= 0).select("id", "lat", "lon", "cluster_id").checkpoint(eager=True)
+    sample = pts.orderBy(F.xxhash64(F.col("id"), F.lit(seed)), F.col("id")).limit(m).checkpoint(eager=True)
+    values = _silhouette_values(sample, pts, radius_km)
+    n_clusters = pts.agg(F.count_distinct("cluster_id")).scalar()
+    return values.agg(F.avg("s").alias("_s"), F.count(F.lit(1)).cast("long").alias("n_scored")).select(
+        F.when(n_clusters >= 2, F.col("_s")).alias("estimate"), "n_scored"
+    )
+
+
+# --- k-means and average linkage on plain degrees --------------------------------------------
+
+
+def renumber_by_smallest_id(assigned: DataFrame, label: str) -> DataFrame:
+    """Number clusters 0, 1, ... in ascending order of each cluster's smallest point id."""
+    firsts = assigned.groupBy(label).agg(F.min("id").alias("_first"))
+    numbered = sequential_index(firsts, ["_first"], "cluster_id")
+    return assigned.join(numbered.select(label, "cluster_id"), label).select(
+        "id", F.col("cluster_id").cast("long").alias("cluster_id")
+    )
+
+
+def kmeans_zones(points: DataFrame, k: int = 3, seed: int = 42, restarts: int = 10, max_iter: int = 300) -> DataFrame:
+    """Euclidean k-means on (lat, lon) in degrees, best of ``restarts`` starts, no noise.
+
+    Each start is MLlib's distributed k-means with k-means|| seeding, run until the centres stop
+    moving, so the result is a fixed point of the assignment step. The start with the lowest
+    within-cluster sum of squares is kept; clusters are renumbered by smallest id.
+    """
+    from pyspark.ml.clustering import KMeans
+    from pyspark.ml.feature import VectorAssembler
+
+    feats = VectorAssembler(inputCols=["lat", "lon"], outputCol="features").transform(points.select("id", "lat", "lon"))
+    feats = feats.checkpoint(eager=True)
+    best, best_cost = None, None
+    for r in range(restarts):
+        model = KMeans(k=k, seed=seed + r, maxIter=max_iter, tol=0.0, featuresCol="features").fit(feats)
+        cost = model.summary.trainingCost
+        if model.summary.k == k and (best_cost is None or cost < best_cost):
+            best, best_cost = model, cost
+    if best is None:
+        raise ValueError(f"k-means found fewer than {k} non-empty clusters")
+    assigned = best.transform(feats).select("id", F.col("prediction").alias("_label"))
+    return renumber_by_smallest_id(assigned, "_label")
+
+
+# Largest point set for average linkage, whose pair table is quadratic in the point count.
+LINKAGE_MAX_POINTS = 20000
+
+
+def agglomerative_zones(points: DataFrame, k: int = 3, max_points: int = LINKAGE_MAX_POINTS, max_rounds: int = 10000) -> DataFrame:
+    """Bottom-up average-linkage clustering on (lat, lon) in degrees, cut at ``k`` clusters.
+
+    A table of cluster pairs holds the sum and count of member distances, so a pair's average
+    linkage is sum / count and merging two clusters only adds up rows. Each round merges every
+    pair of mutual nearest neighbours at once; average linkage is reducible, so these parallel
+    merges build the same tree as merging the closest pair one at a time. Rounds do not merge
+    in height order, so the whole tree is built and the ``k - 1`` highest merges are undone.
+    """
+    n = points.count()
+    if n > max_points:
+        raise ValueError(f"{n} points exceed the average-linkage limit of {max_points}")
+    if n < k:
+        raise ValueError(f"cannot form {k} clusters from {n} points")
+    rounds = RoundTables(points.sparkSession, "linkage")
+    pts = rounds.keep(points.select("id", "lat", "lon"))
+    a = pts.select(F.col("id").alias("ca"), F.col("lat").alias("la"), F.col("lon").alias("oa"))
+    b = pts.select(F.col("id").alias("cb"), F.col("lat").alias("lb"), F.col("lon").alias("ob"))
+    dist = F.sqrt(F.pow(F.col("la") - F.col("lb"), 2) + F.pow(F.col("oa") - F.col("ob"), 2))
+    pairs = rounds.save(a.join(b, F.col("ca") < F.col("cb")).select("ca", "cb", dist.alias("s"), F.lit(1).cast("long").alias("c")))
+    merges = None
+    for round_no in range(max_rounds):
+        if pairs.limit(1).count() == 0:
+            break
+        link = pairs.select("ca", "cb", (F.col("s") / F.col("c")).alias("d"))
+        both = link.select(F.col("ca").alias("x"), F.col("cb").alias("y"), "d").unionByName(
+            link.select(F.col("cb").alias("x"), F.col("ca").alias("y"), "d")
+        )
+        nn = both.groupBy("x").agg(F.min(F.struct("d", "y")).alias("_nn")).select("x", F.col("_nn.y").alias("y"), F.col("_nn.d").alias("d"))
+        back = nn.select(F.col("x").alias("y"), F.col("y").alias("x"))
+        mutual = nn.join(back, ["x", "y"]).where(F.col("x") < F.col("y"))
+        step = rounds.keep(mutual.select(F.col("x").alias("lo"), F.col("y").alias("hi"), F.col("d").alias("height"), F.lit(round_no).alias("round")))
+        merges = step if merges is None else merges.unionByName(step)
+        relabel = step.select(F.col("hi").alias("_old"), F.col("lo").alias("_new"))
+        ra = relabel.select(F.col("_old").alias("ca"), F.col("_new").alias("_na"))
+        rb = relabel.select(F.col("_old").alias("cb"), F.col("_new").alias("_nb"))
+        moved = (
+            pairs.join(ra, "ca", "left")
+            .join(rb, "cb", "left")
+            .select(F.coalesce("_na", "ca").alias("_a"), F.coalesce("_nb", "cb").alias("_b"), "s", "c")
+            .where(F.col("_a") != F.col("_b"))
+        )
+        pairs = rounds.save(
+            moved.groupBy(F.least("_a", "_b").alias("ca"), F.greatest("_a", "_b").alias("cb")).agg(F.sum("s").alias("s"), F.sum("c").alias("c"))
+        )
+    else:
+        raise RuntimeError(f"average linkage did not finish in {max_rounds} rounds")
+    merges = rounds.keep(merges)
+    ordered = sequential_index(merges, ["height", "lo", "hi"], "_rank")
+    kept = ordered.where(F.col("_rank") < n - k)
+    edges = kept.select(F.col("lo").alias("src"), F.col("hi").alias("dst")).unionByName(kept.select(F.col("hi").alias("src"), F.col("lo").alias("dst")))
+    comp = connected_components(pts.select("id"), edges)
+    return renumber_by_smallest_id(comp, "label")
+
+
+def compare_models(models: list[tuple[str, DataFrame, str]]) -> DataFrame:
+    """One row per labelled point set: silhouette to 4 places (0.0 below two clusters), zones, noise.
+
+    Each entry is ``(model name, points with cluster_id, assumption text)``.
+    """
+    rows = None
+    for name, labelled, assumption in models:
+        sil = silhouette(labelled).select(F.round(F.coalesce(F.col("silhouette"), F.lit(0.0)), 4).alias("silhouette"))
+        counts = labelled.agg(
+            F.count_distinct(F.when(F.col("cluster_id") >= 0, F.col("cluster_id"))).cast("long").alias("n_zones"),
+            F.count_if(F.col("cluster_id") < 0).cast("long").alias("n_noise"),
+        )
+        row = counts.select(
+            F.lit(name).alias("model"),
+            sil.select("silhouette").scalar().alias("silhouette"),
+            "n_zones",
+            "n_noise",
+            F.lit(assumption).alias("assumption"),
+        )
+        rows = row if rows is None else rows.unionByName(row)
+    return rows

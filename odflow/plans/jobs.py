@@ -21,7 +21,7 @@ from odflow.operators import temporal as TM
 from odflow.operators import trips as T
 from odflow.operators import zones as Z
 from odflow.session import fresh_dir, shared_dir
-from odflow.settings import BASELINE_GAP, MIN_OVERLAP, SWEEP_GAPS, TOP_CORRIDORS
+from odflow.settings import BASELINE_GAP, MIN_OVERLAP, N_CLUSTERS, SWEEP_GAPS, TOP_CORRIDORS
 from odflow.plans import layers as L
 from odflow.sources.feed import parse_feed_lines
 from odflow.sources.tables import read_layer, read_table, table_path, write_layer
@@ -424,3 +424,53 @@ def readings_audit_job(spark: SparkSession, folder: str) -> DataFrame:
 def od_matrix_end_to_end_job(spark: SparkSession, folder: str) -> DataFrame:
     """Raw readings to bronze, silver, gold zones and the gold zone matrix."""
     return L.run_layers(spark, table_path(folder, "readings"), fresh_dir(spark, "layers"))
+
+
+# --- clustering comparison -------------------------------------------------------------------
+
+
+def _points(spark: SparkSession, folder: str) -> DataFrame:
+    shared_dir(spark)
+    return S.located_points(S.sensor_catalog(_pings(spark, folder))).checkpoint(eager=True)
+
+
+def _density_points(spark: SparkSession, folder: str) -> DataFrame:
+    return C.dbscan_zones(_points(spark, folder)).checkpoint(eager=True)
+
+
+def kmeans_zones_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Three k-means groups of the sensors on plain degrees."""
+    return C.kmeans_zones(_points(spark, folder), N_CLUSTERS).withColumnRenamed("id", "sensor_id")
+
+
+def agglomerative_zones_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Three average-linkage groups of the sensors on plain degrees."""
+    return C.agglomerative_zones(_points(spark, folder), N_CLUSTERS).withColumnRenamed("id", "sensor_id")
+
+
+def silhouette_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Great-circle silhouette of the density zones."""
+    return C.silhouette(_density_points(spark, folder))
+
+
+def sampled_silhouette_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Silhouette of the density zones estimated from a sample of up to 10,000 points."""
+    return C.sampled_silhouette(_density_points(spark, folder))
+
+
+def compare_clusterings_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Density zones, k-means and average linkage side by side, written as a table."""
+    points = _points(spark, folder)
+    density = C.dbscan_zones(points).checkpoint(eager=True)
+    kmeans = points.join(C.kmeans_zones(points, N_CLUSTERS), "id").checkpoint(eager=True)
+    linkage = points.join(C.agglomerative_zones(points, N_CLUSTERS), "id").checkpoint(eager=True)
+    table = C.compare_models(
+        [
+            ("DBSCAN", density, "Density-based, great-circle distance, 2 km radius, two points minimum; far sensors are noise"),
+            ("K-Means", kmeans, "Spherical groups of similar spread in plain degrees, k = 3; every sensor assigned"),
+            ("Agglomerative", linkage, "Average linkage in plain degrees, cut at k = 3; every sensor assigned"),
+        ]
+    )
+    out = f"{fresh_dir(spark, 'analysis')}/model_comparison"
+    write_layer(table, out)
+    return read_layer(spark, out)

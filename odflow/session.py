@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -98,5 +97,45 @@ def read_text(spark: SparkSession, path: str) -> str | None:
         stream.close()
 
 
-def env_flag(name: str) -> bool:
-    return os.environ.get(name, "").lower() in ("1", "true", "yes")
+class RoundTables:
+    """Per-round tables of an iterative job, written in the shared folder and read back.
+
+    Reading a written table back cuts both the lineage and the size estimates inherited from
+    earlier rounds (a checkpoint keeps the estimates of the plan it came from, and repeated
+    joins would multiply them round after round). A lost executor costs at most the current
+    round. Tables of superseded rounds are removed as the job moves on; only folders created
+    by this object are ever removed.
+    """
+
+    def __init__(self, spark: SparkSession, label: str):
+        self.spark = spark
+        self.root = fresh_dir(spark, label)
+        self._made: list[str] = []
+        self._n = 0
+
+    def save(self, df, keep_previous: bool = False):
+        path = f"{self.root}/r{self._n:05d}"
+        self._n += 1
+        df.write.mode("errorifexists").parquet(path)
+        if not keep_previous and self._made:
+            self._remove(self._made.pop())
+        self._made.append(path)
+        return self.spark.read.parquet(path)
+
+    def drop_oldest(self) -> None:
+        """Remove the oldest round table still held."""
+        if len(self._made) > 1:
+            self._remove(self._made.pop(0))
+
+    def keep(self, df):
+        """Save a table that later rounds keep reading (it is not removed by the next save)."""
+        path = f"{self.root}/k{self._n:05d}"
+        self._n += 1
+        df.write.mode("errorifexists").parquet(path)
+        return self.spark.read.parquet(path)
+
+    def _remove(self, path: str) -> None:
+        jvm = self.spark.sparkContext._jvm
+        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
+        p = jvm.org.apache.hadoop.fs.Path(path)
+        p.getFileSystem(conf).delete(p, True)
