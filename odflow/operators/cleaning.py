@@ -7,6 +7,8 @@ case and spaces included) and renames the columns to the bronze names.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +21,11 @@ BRONZE_SCHEMA = (
     "vehicle_id string, speed double, speed_limit double"
 )
 
+QUARANTINE_SCHEMA = (
+    "sensor_serial string, address string, direction string, traffic_time string, latitude string, "
+    "longitude string, plate string, speed double, speed_limit double, reason string"
+)
+
 # Validation rules, in report order, and the raw column each one checks.
 RULES = ("traffic_time", "latitude", "longitude", "plate")
 
@@ -38,7 +45,7 @@ def parse_event_time(readings: DataFrame) -> DataFrame:
     return readings.select("traffic_time", parse_day_first_time(F.col("traffic_time")).alias("ts"))
 
 
-def _typed(readings: DataFrame) -> DataFrame:
+def _typed(readings: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     return readings.select(
         F.col("sensor_serial").alias("sensor_id"),
         "address",
@@ -52,6 +59,7 @@ def _typed(readings: DataFrame) -> DataFrame:
         "traffic_time",
         "latitude",
         "longitude",
+        *carry,
     )
 
 
@@ -64,16 +72,17 @@ def _reason(ts: Column, lat: Column, lon: Column) -> Column:
     )
 
 
-def clean_readings(readings: DataFrame) -> tuple[DataFrame, DataFrame]:
+def clean_readings(readings: DataFrame, carry: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
     """Type raw readings into bronze pings; return ``(bronze, quarantine)``.
 
     A row whose time or either coordinate does not parse goes to the quarantine, with its raw
     values and the reason; every other row is kept, repeats included. Output rows plus
-    quarantined rows equal input rows.
+    quarantined rows equal input rows. Columns named in ``carry`` (for example a load date) are
+    passed through unchanged at the end of both outputs.
     """
-    typed = _typed(readings)
+    typed = _typed(readings, carry)
     ok = F.col("ts").isNotNull() & F.col("lat").isNotNull() & F.col("lon").isNotNull()
-    bronze = typed.where(ok).select(*BRONZE_COLUMNS)
+    bronze = typed.where(ok).select(*BRONZE_COLUMNS, *carry)
     quarantine = typed.where(~ok).select(
         F.col("sensor_id").alias("sensor_serial"),
         "address",
@@ -85,6 +94,7 @@ def clean_readings(readings: DataFrame) -> tuple[DataFrame, DataFrame]:
         "speed",
         "speed_limit",
         _reason(F.col("ts"), F.col("lat"), F.col("lon")).alias("reason"),
+        *carry,
     )
     return bronze, quarantine
 

@@ -51,6 +51,13 @@ TRIP_COLUMNS = (
 )
 
 
+TRIPS_SCHEMA = (
+    "trip_id string, vehicle_id string, start_ts timestamp_ntz, end_ts timestamp_ntz, duration_min bigint, "
+    "n_pings bigint, origin_sensor string, origin_lat double, origin_lon double, dest_sensor string, "
+    "dest_lat double, dest_lon double"
+)
+
+
 def filter_period(pings: DataFrame, start: str = PERIOD_START, end: str = PERIOD_END, date_col: str | None = None) -> DataFrame:
     """Keep pings with ``start <= ts < end`` (wall clock, no zone); NULL times drop out.
 
@@ -117,7 +124,7 @@ def _trip_id(vehicle: Column, seq: Column) -> Column:
     return F.concat(vehicle, F.lit("_"), seq.cast("string"))
 
 
-def _trips_from_minutes(chain: DataFrame, seq_col: str, extra_keys: Sequence[str] = ()) -> DataFrame:
+def trips_from_minutes(chain: DataFrame, seq_col: str, extra_keys: Sequence[str] = ()) -> DataFrame:
     keys = ["vehicle_id", *extra_keys, seq_col]
     agg = chain.groupBy(*keys).agg(
         F.sum("_n").cast("long").alias("n_pings"),
@@ -146,7 +153,7 @@ def _trips_from_minutes(chain: DataFrame, seq_col: str, extra_keys: Sequence[str
 def segment_trips(pings: DataFrame, gap_min: int = GAP_MIN) -> DataFrame:
     """Trips of already period-filtered pings with a vehicle (see :func:`trip_pings`)."""
     chain = minute_chain(minute_rows(pings), [gap_min])
-    return _trips_from_minutes(chain, f"_seq_{int(gap_min)}")
+    return trips_from_minutes(chain, f"_seq_{int(gap_min)}")
 
 
 def build_trips(pings: DataFrame, gap_min: int = GAP_MIN, start: str = PERIOD_START, end: str = PERIOD_END) -> DataFrame:
@@ -182,7 +189,7 @@ def sweep_trips(
         "_last",
         F.inline(F.array(*[F.struct(F.lit(g).alias("gap_min"), F.col(f"_seq_{g}").alias("_seq")) for g in gaps])),
     )
-    trips = _trips_from_minutes(fanned, "_seq", extra_keys=("gap_min",))
+    trips = trips_from_minutes(fanned, "_seq", extra_keys=("gap_min",))
     return trips.select(
         F.col("gap_min").cast("int").alias("gap_min"),
         "trip_id",

@@ -22,6 +22,7 @@ from odflow.operators import trips as T
 from odflow.operators import zones as Z
 from odflow.session import fresh_dir, shared_dir
 from odflow.settings import BASELINE_GAP, MIN_OVERLAP, N_CLUSTERS, SWEEP_GAPS, TOP_CORRIDORS
+from odflow.plans import incremental as INC
 from odflow.plans import layers as L
 from odflow.sources.feed import parse_feed_lines
 from odflow.sources.tables import read_layer, read_table, table_path, write_layer
@@ -474,3 +475,20 @@ def compare_clusterings_job(spark: SparkSession, folder: str) -> DataFrame:
     out = f"{fresh_dir(spark, 'analysis')}/model_comparison"
     write_layer(table, out)
     return read_layer(spark, out)
+
+
+# --- incremental layers ----------------------------------------------------------------------
+
+
+def incremental_bronze_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Bronze built by appending the readings one load day at a time; the table after the last day."""
+    bronze = INC.IncrementalBronze(spark, fresh_dir(spark, "incremental-bronze"))
+    bronze.run(_readings(spark, folder))
+    return bronze.table()
+
+
+def trips_upsert_late_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored trips after merging every load day of readings, late readings included."""
+    root = fresh_dir(spark, "trips-upsert")
+    store = INC.upsert_late_trips(spark, _readings(spark, folder), f"{root}/bronze", f"{root}/trips")
+    return store.trips()

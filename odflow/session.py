@@ -97,6 +97,14 @@ def read_text(spark: SparkSession, path: str) -> str | None:
         stream.close()
 
 
+def remove_path(spark: SparkSession, path: str) -> None:
+    """Remove a file or folder recursively; callers pass only paths they created themselves."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    p.getFileSystem(conf).delete(p, True)
+
+
 class RoundTables:
     """Per-round tables of an iterative job, written in the shared folder and read back.
 
@@ -135,7 +143,4 @@ class RoundTables:
         return self.spark.read.parquet(path)
 
     def _remove(self, path: str) -> None:
-        jvm = self.spark.sparkContext._jvm
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        p = jvm.org.apache.hadoop.fs.Path(path)
-        p.getFileSystem(conf).delete(p, True)
+        remove_path(self.spark, path)

@@ -1 +1,5 @@
-"""Structured Streaming versions of the trip jobs, for readings that land over time."""
+"""Streaming jobs: trips and hourly trip counts kept current from readings read as a stream."""
+
+from odflow.streaming.trips import TripStream
+
+__all__ = ["TripStream"]
