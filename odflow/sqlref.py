@@ -20,10 +20,14 @@ def _files() -> dict[str, Path]:
     return {p.stem: p for p in _ROOT.rglob("*.sql")}
 
 
-def reference_sql(name: str) -> str:
-    """The SQL text of ``name`` with its includes expanded."""
+def reference_sql(name: str, text: str | None = None) -> str:
+    """The SQL text of ``name`` with its includes expanded.
+
+    ``text`` gives the SQL itself, for a statement kept outside the package that includes the
+    package's files.
+    """
     files = _files()
-    if name not in files:
+    if text is None and name not in files:
         raise KeyError(name)
 
     def expand(text: str, depth: int) -> str:
@@ -31,7 +35,7 @@ def reference_sql(name: str) -> str:
             raise ValueError("include nesting too deep")
         return _INCLUDE.sub(lambda m: expand(files[m.group(1)].read_text(), depth + 1) if m.group(1) in files else m.group(0), text)
 
-    return expand(files[name].read_text(), 0)
+    return expand(files[name].read_text() if text is None else text, 0)
 
 
 def reference_names() -> list[str]:
