@@ -246,12 +246,12 @@ class TripStore:
         applied, version = self.state()
         if batch <= applied:
             return False
-        new_minutes = T.minute_rows(T.trip_pings(pings, self.start, self.end))
-        staged = self._write(new_minutes, "batch_minutes", batch)
-        if staged.isEmpty():
+        period = T.trip_pings(pings, self.start, self.end)
+        if period.isEmpty():
+            # Nothing of the period landed: the tables stay as they are.
             self._commit(batch, version)
-            self._drop(self._path("batch_minutes", batch))
             return True
+        staged = self._write(T.minute_rows(period), "batch_minutes", batch)
         affected = staged.select("vehicle_id").distinct()
 
         old_minutes = self._read("minutes", version)
@@ -341,6 +341,9 @@ def upsert_late_trips(
         if max_batches is not None and n >= max_batches:
             break
         bronze.append(readings, day)
-        store.apply(bronze.pings(from_day=day, through=day).select(*CL.BRONZE_COLUMNS), batch)
+        # The reading-date predicate prunes bronze partitions outside the period, so a day that
+        # brought nothing of the period scans no files at all.
+        landed = T.filter_period(bronze.pings(from_day=day, through=day), start, end, date_col=READING_DATE)
+        store.apply(landed.select(*CL.BRONZE_COLUMNS), batch)
         n += 1
     return store
