@@ -6,7 +6,7 @@ session time zone.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from odflow.functions.timefn import hour_start
@@ -15,10 +15,19 @@ from odflow.functions.timefn import hour_start
 DAYPART_LABELS = ("overnight", "morning", "afternoon", "evening")
 
 
+def daypart_band(ts: Column) -> Column:
+    """The six-hour band of a time's hour: 0 overnight, 1 morning, 2 afternoon, 3 evening."""
+    return F.floor(F.hour(ts) / 6).cast("int")
+
+
+def daypart_label(band: Column) -> Column:
+    return F.element_at(F.array(*[F.lit(x) for x in DAYPART_LABELS]), band + 1)
+
+
 def trips_by_daypart(trips: DataFrame) -> DataFrame:
     """Trips per six-hour band of their start hour: 0 overnight, 1 morning, 2 afternoon, 3 evening."""
-    band = F.floor(F.hour("start_ts") / 6).cast("int")
-    label = F.element_at(F.array(*[F.lit(x) for x in DAYPART_LABELS]), F.col("band") + 1)
+    band = daypart_band(F.col("start_ts"))
+    label = daypart_label(F.col("band"))
     counts = trips.groupBy(band.alias("band")).agg(F.count(F.lit(1)).cast("long").alias("n_trips"))
     return counts.select("band", label.alias("band_label"), "n_trips")
 
@@ -51,6 +60,22 @@ def temporal_views(daypart: DataFrame, day_type: DataFrame, hourly: DataFrame) -
     )
 
 
+def sensor_hourly_volume(pings: DataFrame) -> DataFrame:
+    """Pings and distinct plates per sensor and calendar hour, over every ping with a time.
+
+    Hours without a ping at a sensor are absent; NULL plates are not counted as a plate. The
+    grouping key includes the hour, so a very busy sensor spreads over all of its hours.
+    """
+    return (
+        pings.where(F.col("ts").isNotNull())
+        .groupBy("sensor_id", hour_start(F.col("ts")).alias("hour_start"))
+        .agg(
+            F.count(F.lit(1)).cast("long").alias("n_pings"),
+            F.count_distinct("vehicle_id").cast("long").alias("n_vehicles"),
+        )
+    )
+
+
 def pings_by_direction(pings: DataFrame) -> DataFrame:
     """Pings per traffic direction, exact text, NULL as its own row."""
     return pings.groupBy("direction").agg(F.count(F.lit(1)).cast("long").alias("n_pings"))

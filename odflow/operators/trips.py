@@ -30,6 +30,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from odflow.functions.geo import haversine_km
 from odflow.functions.timefn import minute_index, ntz_literal
 from odflow.settings import GAP_MIN, PERIOD_END, PERIOD_START, SWEEP_GAPS
 
@@ -259,6 +260,26 @@ def moving_trips(trips: DataFrame) -> DataFrame:
     return trips.where(F.col("origin_sensor") != F.col("dest_sensor"))
 
 
+def trip_lengths(trips: DataFrame) -> DataFrame:
+    """Each moving trip with the great-circle distance between its end pings and a mean speed.
+
+    ``length_km`` is the haversine distance from the origin ping's position to the destination
+    ping's; ``speed_kmh`` divides it by the duration and is NULL for trips of zero minutes. A
+    straight-line length, so a lower bound on the distance driven. One row per trip, no shuffle.
+    """
+    length = haversine_km(F.col("origin_lat"), F.col("origin_lon"), F.col("dest_lat"), F.col("dest_lon"))
+    return moving_trips(trips).select(
+        "trip_id",
+        "vehicle_id",
+        "start_ts",
+        "duration_min",
+        "origin_sensor",
+        "dest_sensor",
+        length.alias("length_km"),
+        F.when(F.col("duration_min") > 0, length * 60.0 / F.col("duration_min")).alias("speed_kmh"),
+    )
+
+
 def first_trips(trips: DataFrame, n: int = 3) -> DataFrame:
     """The ``n`` earliest trips, ties broken by trip id: a top-k, not a full sort."""
     return trips.orderBy(F.col("start_ts").asc(), F.col("trip_id").asc()).limit(n)

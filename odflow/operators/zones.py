@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -83,12 +85,13 @@ def cluster_summary(labelled: DataFrame) -> DataFrame:
     )
 
 
-def attach_zones(trips: DataFrame, zones: DataFrame) -> DataFrame:
+def attach_zones(trips: DataFrame, zones: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """Each trip with the zone and zone centre of both end sensors; unknown sensors drop out.
 
     ``zones`` is the gold sensor table, one row per sensor. It is broadcast when its size is
     within the broadcast limit (it has one row per sensor); otherwise both joins shuffle and
-    adaptive execution splits the partitions of very busy sensors.
+    adaptive execution splits the partitions of very busy sensors. Trip columns named in
+    ``carry`` follow at the end.
     """
     dim = maybe_broadcast(zones.select("sensor_id", "zone", "centroid_lat", "centroid_lon"))
     origin = dim.select(
@@ -104,7 +107,7 @@ def attach_zones(trips: DataFrame, zones: DataFrame) -> DataFrame:
         F.col("centroid_lon").alias("dest_clon"),
     )
     return (
-        trips.select("trip_id", "duration_min", "origin_sensor", "dest_sensor")
+        trips.select("trip_id", "duration_min", "origin_sensor", "dest_sensor", *carry)
         .join(origin, "origin_sensor")
         .join(dest, "dest_sensor")
         .select(
@@ -118,20 +121,23 @@ def attach_zones(trips: DataFrame, zones: DataFrame) -> DataFrame:
             "dest_zone",
             "dest_clat",
             "dest_clon",
+            *carry,
         )
     )
 
 
-def zone_od_matrix(trips: DataFrame, zones: DataFrame) -> DataFrame:
+def zone_od_matrix(trips: DataFrame, zones: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Trips and mean duration between zones, from moving trips and the gold sensor table.
 
     One row per distinct (origin zone, origin centre, destination zone, destination centre);
     trips between two sensors of one zone stay as a row from the zone to itself. No vehicle or
     trip id is carried. Aggregation is partial per map task, so it ships at most one row per
-    zone pair and task.
+    zone pair and task. With ``by`` (trip columns), the matrix is split by those columns, which
+    come first.
     """
-    attached = attach_zones(moving_trips(trips), zones)
+    attached = attach_zones(moving_trips(trips), zones, carry=by)
     return attached.groupBy(
+        *[F.col(c) for c in by],
         F.col("origin_zone"),
         F.col("origin_clat").alias("origin_lat"),
         F.col("origin_clon").alias("origin_lon"),

@@ -174,6 +174,18 @@ def zone_od_matrix_job(spark: SparkSession, folder: str) -> DataFrame:
     return read_layer(spark, out)
 
 
+def zone_od_by_daypart_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The zone matrix split by the six-hour band in which trips start."""
+    trips = _trips(spark, folder).withColumn("band", TM.daypart_band(F.col("start_ts")))
+    matrix = Z.zone_od_matrix(trips, _zones(spark, folder), by=["band"])
+    return matrix.select("band", TM.daypart_label(F.col("band")).alias("band_label"), *[c for c in matrix.columns if c != "band"])
+
+
+def trip_lengths_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Straight-line length and mean speed of every moving trip."""
+    return T.trip_lengths(_trips(spark, folder))
+
+
 def inter_zone_flows_job(spark: SparkSession, folder: str) -> DataFrame:
     """Matrix rows between differently named zones."""
     return Z.inter_zone_flows(_matrix(spark, folder))
@@ -271,6 +283,11 @@ def temporal_profile_job(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def sensor_hourly_volume_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Pings and plates per sensor and calendar hour over all pings."""
+    return TM.sensor_hourly_volume(_pings(spark, folder))
+
+
 def pings_by_direction_job(spark: SparkSession, folder: str) -> DataFrame:
     """Pings per traffic direction."""
     return TM.pings_by_direction(_pings(spark, folder))

@@ -39,6 +39,8 @@ ZONE_QUERIES = [
     "zone_nodes",
     "flow_edges",
     "silhouette",
+    "zone_od_by_daypart",
+    "trip_lengths",
 ]
 
 STUDY_QUERIES = ["baseline_variation", "corridor_overlap", "sensitivity_report", "stability_verdict"]
@@ -58,6 +60,7 @@ PROFILE_QUERIES = [
     "speed_histogram",
     "speed_density",
     "speed_boxplot_outliers",
+    "sensor_hourly_volume",
 ]
 
 READINGS_QUERIES = [
@@ -78,6 +81,6 @@ def test_smallest_tables(spark, sf_tiny, name):
 
 
 # The odd tables carry NULLs, repeated rows and repeated keys.
-@pytest.mark.parametrize("name", TRIP_QUERIES + PROFILE_QUERIES + READINGS_QUERIES + ["sensor_catalog", "zone_od_matrix"])
+@pytest.mark.parametrize("name", TRIP_QUERIES + PROFILE_QUERIES + READINGS_QUERIES + ["sensor_catalog", "zone_od_matrix", "zone_od_by_daypart", "trip_lengths"])
 def test_odd_tables(spark, odd_dir, name):
     assert_same(getattr(jobs, f"{name}_job")(spark, odd_dir), odd_dir, reference_sql(name))
