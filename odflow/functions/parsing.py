@@ -2,6 +2,7 @@
 
 The pattern check comes first and the value is built with ``try_make_timestamp_ntz``, so
 impossible dates (31 February) give NULL as well, and the session time zone plays no part.
+Under the pattern check every field is digits, so the integer casts cannot fail.
 """
 
 from __future__ import annotations
@@ -19,23 +20,40 @@ ISO_PATTERN = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2
 COORDINATE_PATTERN = r"^[+-]?([0-9]+([.,][0-9]*)?|[.,][0-9]+)$"
 
 
-def _build_time(text: Column, pattern: str, year: int, month: int, day: int, hour: int, minute: int, second: int) -> Column:
-    def part(i: int) -> Column:
-        return F.regexp_extract(text, pattern, i).cast("int")
+def _checked_time(text: Column, pattern: str, year: Column, month: Column, day: Column, hour: Column, minute: Column, second: Column) -> Column:
+    ok = text.rlike(pattern) & (hour < 24) & (minute < 60) & (second < 60)
+    return F.when(ok, F.try_make_timestamp_ntz(year, month, day, hour, minute, second))
 
-    ok = text.rlike(pattern) & (part(hour) < 24) & (part(minute) < 60) & (part(second) < 60)
-    value = F.try_make_timestamp_ntz(part(year), part(month), part(day), part(hour), part(minute), part(second))
-    return F.when(ok, value)
+
+def _field(text: Column, sep: str, index: int) -> Column:
+    """The ``index``-th (0-based) field of ``text`` split at ``sep``, as an int (no regex involved)."""
+    return F.substring_index(F.substring_index(text, sep, index + 1), sep, -1).try_cast("int")
 
 
 def parse_day_first_time(text: Column) -> Column:
-    """Day-first ``d/M/yyyy H:m:s`` text to TIMESTAMP_NTZ; NULL for any other form or a date that does not exist."""
-    return _build_time(text, DAY_FIRST_PATTERN, 3, 2, 1, 4, 5, 6)
+    """Day-first ``d/M/yyyy H:m:s`` text to TIMESTAMP_NTZ; NULL for any other form or a date that does not exist.
+
+    One regular-expression match checks the form; the fields are then cut out with plain
+    substring searches, which cost far less per row than one regex extraction per field.
+    """
+    date = F.substring_index(text, " ", 1)
+    clock = F.substring_index(text, " ", -1)
+    return _checked_time(
+        text, DAY_FIRST_PATTERN,
+        _field(date, "/", 2), _field(date, "/", 1), _field(date, "/", 0),
+        _field(clock, ":", 0), _field(clock, ":", 1), _field(clock, ":", 2),
+    )
 
 
 def parse_iso_time(text: Column) -> Column:
     """ISO ``yyyy-MM-dd HH:mm:ss`` text to TIMESTAMP_NTZ; NULL otherwise."""
-    return _build_time(text, ISO_PATTERN, 1, 2, 3, 4, 5, 6)
+    date = F.substring_index(text, " ", 1)
+    clock = F.substring_index(text, " ", -1)
+    return _checked_time(
+        text, ISO_PATTERN,
+        _field(date, "-", 0), _field(date, "-", 1), _field(date, "-", 2),
+        _field(clock, ":", 0), _field(clock, ":", 1), _field(clock, ":", 2),
+    )
 
 
 def parse_coordinate(text: Column) -> Column:
