@@ -10,7 +10,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 APPROX_ACCURACY = 10000
@@ -73,6 +73,104 @@ def value_density(df: DataFrame, col: str, grid: int = 200) -> DataFrame:
     )
 
 
+# Most distinct values of one column whose exact percentile may be merged in a single task.
+PERCENTILE_MAP_MAX = 500_000
+
+
+def exact_quantiles(
+    df: DataFrame, cols: Sequence[str], probs: Sequence[float], max_in_task: int = PERCENTILE_MAP_MAX
+) -> DataFrame:
+    """Exact quantiles of several numeric columns, interpolated linearly at ``p * (n - 1)``.
+
+    Returns ``(column_name, p, value)``. Spark's ``percentile`` does it in one pass, but its
+    final merge holds a count for every distinct value of a column in one task. It is used only
+    when an approximate distinct count (2% error, with a margin) shows every column within
+    ``max_in_task`` distinct values; otherwise the quantiles are found by
+    :func:`distributed_quantiles`, which no task ever holds whole.
+    """
+    cols = list(cols)
+    if not cols:
+        raise ValueError("at least one column is needed")
+    counts = df.agg(*[F.approx_count_distinct(F.col(c), 0.02).alias(f"_d{i}") for i, c in enumerate(cols)]).first()
+    if max(counts) * 1.1 > max_in_task:
+        return distributed_quantiles(df, cols, probs)
+    wide = df.agg(*[F.percentile(F.col(c).cast("double"), [float(p) for p in probs]).alias(f"_q{i}") for i, c in enumerate(cols)])
+    structs = [
+        F.struct(F.lit(c).alias("column_name"), F.lit(float(p)).alias("p"), F.col(f"_q{i}")[j].alias("value"))
+        for i, c in enumerate(cols)
+        for j, p in enumerate(probs)
+    ]
+    return wide.select(F.inline(F.array(*structs))).where(F.col("value").isNotNull())
+
+
+def distributed_quantiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float]) -> DataFrame:
+    """Exact quantiles, as :func:`exact_quantiles`, whatever the number of distinct values:
+
+    1. values are counted per (column, value), combined map-side;
+    2. the distinct values are range-partitioned and sorted, and a running count is taken
+       inside each partition (an Arrow batch function that walks the sorted partition);
+    3. a table with one row per partition and column turns those into global ranks;
+    4. the rows holding the two ranks around each position are picked and interpolated.
+
+    The sorted counts are checkpointed so that the running counts and the rank offsets come
+    from one and the same partitioning, also when a task is re-run.
+    """
+    from pyspark import TaskContext
+
+    from odflow.session import shared_dir
+
+    shared_dir(df.sparkSession)
+    stacked = df.select(
+        F.inline(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("x")) for c in cols]))
+    ).where(F.col("x").isNotNull())
+    counted = stacked.groupBy("column_name", "x").agg(F.count(F.lit(1)).cast("long").alias("cnt"))
+    ordered = counted.repartitionByRange("column_name", "x").sortWithinPartitions("column_name", "x")
+
+    def running(batches):
+        part = TaskContext.get().partitionId()
+        carry: dict = {}
+        for pdf in batches:
+            base = pdf["column_name"].map(carry).fillna(0).astype("int64")
+            upto = pdf.groupby("column_name", sort=False)["cnt"].cumsum() + base
+            last = upto.groupby(pdf["column_name"], sort=False).last()
+            carry.update(last.to_dict())
+            yield pdf.assign(part=part, upto=upto.astype("int64"))
+
+    local = ordered.mapInPandas(running, "column_name string, x double, cnt long, part int, upto long").checkpoint(eager=True)
+    totals = local.groupBy("part", "column_name").agg(F.max("upto").alias("_tot"))
+    w = Window.partitionBy("column_name").orderBy("part")
+    # One row per partition and column: these windows are bounded by the partition count.
+    offsets = totals.select(
+        "part",
+        "column_name",
+        F.coalesce(F.sum("_tot").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_off"),
+        F.sum("_tot").over(Window.partitionBy("column_name")).alias("n"),
+    )
+    ranked = local.join(F.broadcast(offsets), ["part", "column_name"]).select(
+        "column_name",
+        "x",
+        (F.col("_off") + F.col("upto") - F.col("cnt")).alias("_before"),
+        (F.col("_off") + F.col("upto")).alias("_after"),
+    )
+    pos = F.col("p") * (F.col("n") - 1)
+    targets = (
+        offsets.select("column_name", "n")
+        .distinct()
+        .select("column_name", "n", F.explode(F.array(*[F.lit(float(p)) for p in probs])).alias("p"))
+        .select("column_name", "p", pos.alias("_pos"), F.floor(pos).cast("long").alias("_lo"), F.ceil(pos).cast("long").alias("_hi"))
+    )
+    at_lo = (F.col("_before") <= F.col("_lo")) & (F.col("_lo") < F.col("_after"))
+    at_hi = (F.col("_before") <= F.col("_hi")) & (F.col("_hi") < F.col("_after"))
+    picked = ranked.join(F.broadcast(targets), "column_name").where(at_lo | at_hi)
+    ends = picked.groupBy("column_name", "p", "_pos", "_lo", "_hi").agg(
+        F.max(F.when(at_lo, F.col("x"))).alias("_vlo"), F.max(F.when(at_hi, F.col("x"))).alias("_vhi")
+    )
+    value = F.when(F.col("_lo") == F.col("_hi"), F.col("_vlo")).otherwise(
+        (F.col("_hi") - F.col("_pos")) * F.col("_vlo") + (F.col("_pos") - F.col("_lo")) * F.col("_vhi")
+    )
+    return ends.select("column_name", "p", value.alias("value"))
+
+
 def boxplot_outliers(df: DataFrame, col: str, k: float = 1.5) -> DataFrame:
     """Quartiles, whiskers and outlier counts for a box plot.
 

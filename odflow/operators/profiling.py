@@ -135,10 +135,12 @@ def numeric_summary(df: DataFrame, cols: Sequence[str] | None = None) -> DataFra
 def describe_numeric(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
     """Per numeric column: count, mean, sample standard deviation, min, exact quartiles, max.
 
-    Quartiles interpolate linearly at ``p * (n - 1)``. Exact percentiles keep a count per
-    distinct value, which suits measured speeds and sensor coordinates; use
-    :func:`approx_quantiles` for columns with very many distinct values.
+    Count, moments and range come from one aggregation pass. Quartiles interpolate linearly at
+    ``p * (n - 1)`` and come from :func:`exact_quantiles`, which stays distributed however many
+    distinct values a column has (coordinates of mobile sensors can have very many).
     """
+    from odflow.operators.distributions import exact_quantiles
+
     cols = list(cols) if cols else numeric_columns(df)
     aggs = []
     for i, c in enumerate(cols):
@@ -148,7 +150,6 @@ def describe_numeric(df: DataFrame, cols: Sequence[str] | None = None) -> DataFr
             F.avg(x).alias(f"_a{i}"),
             F.stddev_samp(x).alias(f"_sd{i}"),
             F.min(x).alias(f"_mn{i}"),
-            F.percentile(x, [0.25, 0.5, 0.75]).alias(f"_q{i}"),
             F.max(x).alias(f"_mx{i}"),
         ]
     wide = df.agg(*aggs)
@@ -159,14 +160,19 @@ def describe_numeric(df: DataFrame, cols: Sequence[str] | None = None) -> DataFr
             F.col(f"_a{i}").alias("mean"),
             F.when(F.col(f"_n{i}") >= 2, F.col(f"_sd{i}")).alias("stddev"),
             F.col(f"_mn{i}").alias("min_value"),
-            F.col(f"_q{i}")[0].alias("q25"),
-            F.col(f"_q{i}")[1].alias("q50"),
-            F.col(f"_q{i}")[2].alias("q75"),
             F.col(f"_mx{i}").alias("max_value"),
         )
         for i, c in enumerate(cols)
     ]
-    return _rows(wide, structs)
+    quartiles = (
+        exact_quantiles(df, cols, (0.25, 0.5, 0.75))
+        .groupBy("column_name")
+        .agg(*[F.max(F.when(F.col("p") == F.lit(p), F.col("value"))).alias(name) for p, name in ((0.25, "q25"), (0.5, "q50"), (0.75, "q75"))])
+    )
+    # Both sides have one row per column.
+    return _rows(wide, structs).join(F.broadcast(quartiles), "column_name", "left").select(
+        "column_name", "n", "mean", "stddev", "min_value", "q25", "q50", "q75", "max_value"
+    )
 
 
 def _unpivot_strings(df: DataFrame, cols: Sequence[str]) -> DataFrame:

@@ -95,3 +95,17 @@ def test_dev_sample_edges(spark, sf_tiny, fraction):
     pings = spark.read.parquet(f"{sf_tiny}/pings.parquet")
     n = CL.sample_vehicles(pings, fraction).count()
     assert n == (0 if fraction == 0.0 else pings.where("vehicle_id IS NOT NULL").count())
+
+
+def test_distributed_quantiles_equal_single_pass(spark, sf_small):
+    from odflow.operators.distributions import distributed_quantiles, exact_quantiles
+
+    pings = spark.read.parquet(f"{sf_small}/pings.parquet")
+    cols, probs = ["lat", "lon", "speed", "speed_limit"], [0.0, 0.1, 0.25, 0.5, 0.75, 0.99, 1.0]
+    one = {(r.column_name, r.p): r.value for r in exact_quantiles(pings, cols, probs).collect()}
+    spread = {(r.column_name, r.p): r.value for r in distributed_quantiles(pings, cols, probs).collect()}
+    assert one.keys() == spread.keys() and len(one) == len(cols) * len(probs)
+    for key, value in one.items():
+        assert spread[key] == pytest.approx(value, rel=1e-12, abs=1e-12), key
+    forced = {(r.column_name, r.p): r.value for r in exact_quantiles(pings, cols, probs, max_in_task=0).collect()}
+    assert forced == spread
