@@ -9,8 +9,8 @@ the layers current without rebuilding them from all readings on every run:
   of the vehicles it touches with their rebuilt trips, whose ids and boundaries may change when
   a late reading splits, joins or extends trips; other vehicles' trips stay as they are.
 
-Both write a batch's data first and then record the batch as done in a small commit file that
-is replaced atomically (written under a temporary name and renamed). A job stopped at any point
+Both write a batch's data first and then record the batch as done in an append-only commit log
+(one new file per batch, written under a temporary name and renamed into place). A job stopped at any point
 therefore resumes with the first batch it has not recorded, and a batch that was being written
 when the job stopped is written again in full, replacing the partial output, so nothing is lost
 or doubled.
@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 from odflow.functions.timefn import hour_start, ntz_literal
 from odflow.operators import cleaning as CL
 from odflow.operators import trips as T
-from odflow.session import path_exists, read_text, remove_path, write_text
+from odflow.session import CommitLog, path_exists, remove_path
 from odflow.settings import GAP_MIN, PERIOD_END, PERIOD_START
 
 LOAD_DATE = "load_date"
@@ -59,7 +59,8 @@ class IncrementalBronze:
     """Bronze appended one load day at a time, with the last loaded day recorded durably.
 
     Layout under ``root``: ``pings`` partitioned by load date and reading date, ``quarantine``
-    partitioned by load date, and ``_loaded_through``, the last load day whose rows are in.
+    partitioned by load date, and ``_loaded``, a commit log with one entry per load day whose
+    rows are in.
 
     A day's rows are written with dynamic partition overwrite: writing a day again replaces only
     that day's partitions. Readers see only days up to the recorded one, so the partitions of a
@@ -72,12 +73,12 @@ class IncrementalBronze:
         self.root = root.rstrip("/")
         self.pings_path = f"{self.root}/pings"
         self.quarantine_path = f"{self.root}/quarantine"
-        self._log = f"{self.root}/_loaded_through"
+        self._log = CommitLog(spark, f"{self.root}/_loaded")
 
     def loaded_through(self) -> dt.date | None:
         """The last load day recorded as fully written, or None before the first."""
-        text = read_text(self.spark, self._log)
-        return dt.date.fromisoformat(text.strip()) if text else None
+        last = self._log.latest()
+        return dt.date.fromordinal(last[0]) if last else None
 
     def batch_rows(self, readings: DataFrame, through: dt.date) -> DataFrame:
         """Readings landed after the recorded day and up to the end of ``through``.
@@ -110,7 +111,7 @@ class IncrementalBronze:
         )
 
     def commit(self, through: dt.date) -> None:
-        write_text(self.spark, self._log, through.isoformat())
+        self._log.record(through.toordinal(), through.isoformat())
 
     def append(self, readings: DataFrame, through: dt.date) -> bool:
         """Append the readings landed up to the end of ``through``; False when already in."""
@@ -164,8 +165,8 @@ class TripStore:
     """Trips of the period, kept equal to a full rebuild while pings arrive in batches.
 
     Layout under ``root``: versioned folders ``minutes/v=N``, ``trips/v=N`` and
-    ``hour_counts/v=N``, and ``_state``, which records the last applied batch and the version
-    that holds the current tables. Batches carry increasing numbers (a load day's ordinal, or a
+    ``hour_counts/v=N``, and ``_applied``, a commit log whose entries record each applied batch
+    and the version that holds the tables after it. Batches carry increasing numbers (a load day's ordinal, or a
     streaming micro-batch id); a batch at or below the recorded one is skipped, which makes
     replaying a batch after a restart harmless.
 
@@ -194,18 +195,17 @@ class TripStore:
         self.gap_min = int(gap_min)
         self.start = start
         self.end = end
-        self._state_path = f"{self.root}/_state"
+        self._log = CommitLog(spark, f"{self.root}/_applied")
         self._made: set[str] = set()
 
     # -- state ------------------------------------------------------------------------------
 
     def state(self) -> tuple[int, int]:
         """(last applied batch, version holding the tables); (-1, -1) before the first batch."""
-        text = read_text(self.spark, self._state_path)
-        if not text:
+        last = self._log.latest()
+        if last is None:
             return -1, -1
-        batch, version = text.split()
-        return int(batch), int(version)
+        return last[0], int(last[1])
 
     def _path(self, table: str, version: int) -> str:
         return f"{self.root}/{table}/v={version}"
@@ -290,7 +290,7 @@ class TripStore:
         return True
 
     def _commit(self, batch: int, version: int) -> None:
-        write_text(self.spark, self._state_path, f"{batch} {version}")
+        self._log.record(batch, str(version))
 
     def _drop(self, path: str) -> None:
         if path in self._made:

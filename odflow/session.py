@@ -62,29 +62,36 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(conf).exists(p)
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small text file atomically: to a temporary name first, then renamed into place."""
+def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
-    target = jvm.org.apache.hadoop.fs.Path(path)
-    fs = target.getFileSystem(conf)
-    tmp = jvm.org.apache.hadoop.fs.Path(f"{path}.{uuid.uuid4().hex}.tmp")
-    out = fs.create(tmp, True)
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(conf)
+
+
+def write_new_text(spark: SparkSession, path: str, text: str) -> bool:
+    """Create a small text file that must not exist yet; False when it already exists.
+
+    The text goes to a temporary name first and is renamed into place, so readers see the whole
+    file or none. Nothing is ever replaced or removed.
+    """
+    target, fs = _fs(spark, path)
+    if fs.exists(target):
+        return False
+    tmp, _ = _fs(spark, f"{path}.{uuid.uuid4().hex}.tmp")
+    out = fs.create(tmp, False)
     out.write(bytearray(text.encode("utf-8")))
     out.close()
-    if fs.exists(target):
-        fs.delete(target, False)
-    fs.rename(tmp, target)
+    return bool(fs.rename(tmp, target))
 
 
 def read_text(spark: SparkSession, path: str) -> str | None:
-    """Read a small text file written by :func:`write_text`, or None when it does not exist."""
-    if not path_exists(spark, path):
+    """Read a small text file, or None when it does not exist."""
+    p, fs = _fs(spark, path)
+    if not fs.exists(p):
         return None
     jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    stream = p.getFileSystem(conf).open(p)
+    stream = fs.open(p)
     try:
         reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
         lines = []
@@ -97,6 +104,33 @@ def read_text(spark: SparkSession, path: str) -> str | None:
         stream.close()
 
 
+class CommitLog:
+    """An append-only log of commits in a folder: one small file per commit, named by its key.
+
+    A commit is recorded by creating a new file (atomically, see :func:`write_new_text`); the
+    latest commit is the file with the largest key. Files are never replaced or removed, so a
+    job stopped at any point leaves either the commit or nothing.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark = spark
+        self.folder = folder.rstrip("/")
+
+    def record(self, key: int, text: str) -> None:
+        write_new_text(self.spark, f"{self.folder}/{key:012d}", text)
+
+    def latest(self) -> tuple[int, str] | None:
+        folder, fs = _fs(self.spark, self.folder)
+        if not fs.exists(folder):
+            return None
+        keys = [st.getPath().getName() for st in fs.listStatus(folder)]
+        keys = [k for k in keys if k.isdigit()]
+        if not keys:
+            return None
+        key = max(keys)
+        return int(key), read_text(self.spark, f"{self.folder}/{key}") or ""
+
+
 def remove_path(spark: SparkSession, path: str) -> None:
     """Remove a file or folder recursively; callers pass only paths they created themselves."""
     jvm = spark.sparkContext._jvm
