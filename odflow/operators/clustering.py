@@ -7,6 +7,8 @@ folder, which cuts the lineage and lets a lost executor be recovered from the la
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -206,17 +208,25 @@ def kmeans_zones(points: DataFrame, k: int = 3, seed: int = 42, restarts: int =
     """Euclidean k-means on (lat, lon) in degrees, best of ``restarts`` starts, no noise.
 
     Each start is MLlib's distributed k-means with k-means|| seeding, run until the centres stop
-    moving, so the result is a fixed point of the assignment step. The start with the lowest
-    within-cluster sum of squares is kept; clusters are renumbered by smallest id.
+    moving, so the result is a fixed point of the assignment step. The starts are submitted
+    concurrently. The start with the lowest within-cluster sum of squares is kept (the earliest
+    on a tie); clusters are renumbered by smallest id.
     """
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import VectorAssembler
 
     feats = VectorAssembler(inputCols=["lat", "lon"], outputCol="features").transform(points.select("id", "lat", "lon"))
     feats = feats.checkpoint(eager=True)
+
+    def fit(r: int):
+        return KMeans(k=k, seed=seed + r, maxIter=max_iter, tol=0.0, featuresCol="features").fit(feats)
+
+    # The starts are independent jobs; submitting them together lets Spark run them side by
+    # side. The choice does not depend on finishing order: lowest cost, then earliest start.
+    with ThreadPoolExecutor(max_workers=max(1, min(restarts, 8))) as pool:
+        models = list(pool.map(fit, range(restarts)))
     best, best_cost = None, None
-    for r in range(restarts):
-        model = KMeans(k=k, seed=seed + r, maxIter=max_iter, tol=0.0, featuresCol="features").fit(feats)
+    for model in models:
         cost = model.summary.trainingCost
         if model.summary.k == k and (best_cost is None or cost < best_cost):
             best, best_cost = model, cost
