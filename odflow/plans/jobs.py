@@ -8,6 +8,8 @@ produce layers write them under a fresh folder in the cluster's shared folder (s
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -479,9 +481,14 @@ def sampled_silhouette_job(spark: SparkSession, folder: str) -> DataFrame:
 def compare_clusterings_job(spark: SparkSession, folder: str) -> DataFrame:
     """Density zones, k-means and average linkage side by side, written as a table."""
     points = _points(spark, folder)
-    density = C.dbscan_zones(points).checkpoint(eager=True)
-    kmeans = points.join(C.kmeans_zones(points, N_CLUSTERS), "id").checkpoint(eager=True)
-    linkage = points.join(C.agglomerative_zones(points, N_CLUSTERS), "id").checkpoint(eager=True)
+    builders = (
+        lambda: C.dbscan_zones(points).checkpoint(eager=True),
+        lambda: points.join(C.kmeans_zones(points, N_CLUSTERS), "id").checkpoint(eager=True),
+        lambda: points.join(C.agglomerative_zones(points, N_CLUSTERS), "id").checkpoint(eager=True),
+    )
+    # The three models are independent; their jobs are submitted together and run side by side.
+    with ThreadPoolExecutor(max_workers=len(builders)) as pool:
+        density, kmeans, linkage = [f.result() for f in [pool.submit(b) for b in builders]]
     table = C.compare_models(
         [
             ("DBSCAN", density, "Density-based, great-circle distance, 2 km radius, two points minimum; far sensors are noise"),
