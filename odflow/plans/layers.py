@@ -6,6 +6,7 @@ protocol, so an output appears whole or not at all, and a rerun with ``overwrite
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,8 +33,14 @@ def write_bronze(readings: DataFrame, bronze_path: str, quarantine_path: str, mo
     """
     bronze, quarantine = CL.clean_readings(readings)
     dated = CL.with_reading_date(bronze).sortWithinPartitions("reading_date")
-    write_layer(dated, bronze_path, partition_by=["reading_date"], mode=mode)
-    write_layer(quarantine, quarantine_path, mode=mode)
+    # Both outputs read the raw readings on their own; their jobs are submitted together.
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        writes = [
+            pool.submit(write_layer, dated, bronze_path, ["reading_date"], mode),
+            pool.submit(write_layer, quarantine, quarantine_path, (), mode),
+        ]
+        for done in writes:
+            done.result()
 
 
 def read_bronze(spark: SparkSession, bronze_path: str) -> DataFrame:
@@ -145,11 +152,20 @@ def run_layers(
     paths = LayerPaths(out_dir)
     write_bronze(readings, paths.bronze, paths.quarantine)
     bronze = read_bronze(spark, paths.bronze)
-    period = T.filter_period(bronze, start, end, date_col="reading_date").where(F.col("vehicle_id").isNotNull())
-    write_layer(T.segment_trips(period.drop("reading_date"), gap_min), paths.trips)
-    points = located_points(sensor_catalog(bronze.drop("reading_date")))
-    labelled = dbscan_zones(points, eps_km, min_samples).withColumnRenamed("id", "sensor_id")
-    write_layer(Z.sensor_zones(labelled.select("sensor_id", "lat", "lon", "volume", "cluster_id")), paths.sensor_zones)
+
+    def silver() -> None:
+        period = T.filter_period(bronze, start, end, date_col="reading_date").where(F.col("vehicle_id").isNotNull())
+        write_layer(T.segment_trips(period.drop("reading_date"), gap_min), paths.trips)
+
+    def gold_zones() -> None:
+        points = located_points(sensor_catalog(bronze.drop("reading_date")))
+        labelled = dbscan_zones(points, eps_km, min_samples).withColumnRenamed("id", "sensor_id")
+        write_layer(Z.sensor_zones(labelled.select("sensor_id", "lat", "lon", "volume", "cluster_id")), paths.sensor_zones)
+
+    # Trips and sensor zones both read bronze only; their jobs are submitted together.
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        for done in [pool.submit(silver), pool.submit(gold_zones)]:
+            done.result()
     matrix = Z.zone_od_matrix(read_layer(spark, paths.trips), read_layer(spark, paths.sensor_zones))
     write_layer(matrix, paths.zone_od)
     return read_layer(spark, paths.zone_od)
