@@ -98,8 +98,14 @@ def readings_audit(spark: SparkSession, readings: DataFrame, out_dir: str, fract
         F.min(lon).alias("min_lon"),
         F.max(lon).alias("max_lon"),
     ).withColumn("n_null_cells", F.coalesce(F.col("n_null_cells"), F.lit(0).cast("long")))
-    write_layer(null_profile(readings), f"{out_dir}/null_profile")
-    dev_sample(readings, f"{out_dir}/dev_sample", fraction, key="plate")
+    # The two side tables read the readings on their own; their jobs are submitted together.
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        writes = [
+            pool.submit(write_layer, null_profile(readings), f"{out_dir}/null_profile"),
+            pool.submit(dev_sample, readings, f"{out_dir}/dev_sample", fraction, "plate"),
+        ]
+        for done in writes:
+            done.result()
     return figures
 
 
