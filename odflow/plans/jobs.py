@@ -116,8 +116,21 @@ def _zones(spark: SparkSession, folder: str) -> DataFrame:
     return gold_zones(_pings(spark, folder))
 
 
+def _trips_and_zones(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Trips and the gold sensor table, both materialised, built side by side.
+
+    The zoning runs a series of small rounds over the sensors while segmentation is one large
+    pass over the pings; neither needs the other, so their jobs are submitted together.
+    """
+    shared_dir(spark)
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        trips = pool.submit(lambda: _trips(spark, folder).checkpoint(eager=True))
+        zones = pool.submit(_zones, spark, folder)
+        return trips.result(), zones.result()
+
+
 def _matrix(spark: SparkSession, folder: str) -> DataFrame:
-    return Z.zone_od_matrix(_trips(spark, folder), _zones(spark, folder))
+    return Z.zone_od_matrix(*_trips_and_zones(spark, folder))
 
 
 def sensor_catalog_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -166,7 +179,7 @@ def cluster_summary_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def attach_zones_job(spark: SparkSession, folder: str) -> DataFrame:
     """Trips with the zones of their end sensors."""
-    return Z.attach_zones(_trips(spark, folder), _zones(spark, folder))
+    return Z.attach_zones(*_trips_and_zones(spark, folder))
 
 
 def zone_od_matrix_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -178,8 +191,8 @@ def zone_od_matrix_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def zone_od_by_daypart_job(spark: SparkSession, folder: str) -> DataFrame:
     """The zone matrix split by the six-hour band in which trips start."""
-    trips = _trips(spark, folder).withColumn("band", TM.daypart_band(F.col("start_ts")))
-    matrix = Z.zone_od_matrix(trips, _zones(spark, folder), by=["band"])
+    trips, zones = _trips_and_zones(spark, folder)
+    matrix = Z.zone_od_matrix(trips.withColumn("band", TM.daypart_band(F.col("start_ts"))), zones, by=["band"])
     return matrix.select("band", TM.daypart_label(F.col("band")).alias("band_label"), *[c for c in matrix.columns if c != "band"])
 
 
@@ -211,8 +224,8 @@ def flow_edges_job(spark: SparkSession, folder: str) -> DataFrame:
 def map_layers_job(spark: SparkSession, folder: str) -> DataFrame:
     """The map's nodes and edges, each written as a table, returned as one element table."""
     out = fresh_dir(spark, "map")
-    zones = _zones(spark, folder)
-    matrix = Z.zone_od_matrix(_trips(spark, folder), zones)
+    trips, zones = _trips_and_zones(spark, folder)
+    matrix = Z.zone_od_matrix(trips, zones)
     write_layer(Z.zone_nodes(zones), f"{out}/zone_nodes")
     write_layer(Z.flow_edges(matrix), f"{out}/flow_edges")
     return Z.map_elements(read_layer(spark, f"{out}/zone_nodes"), read_layer(spark, f"{out}/flow_edges"))
