@@ -26,6 +26,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -97,18 +98,20 @@ class IncrementalBronze:
         batch = self.batch_rows(readings, through).withColumn(LOAD_DATE, F.to_date("loaded_at"))
         bronze, quarantine = CL.clean_readings(batch, carry=[LOAD_DATE])
         dated = CL.with_reading_date(bronze).sortWithinPartitions(LOAD_DATE, READING_DATE)
-        (
-            dated.write.mode("overwrite")
+        writes = (
+            lambda: dated.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(LOAD_DATE, READING_DATE)
-            .parquet(self.pings_path)
-        )
-        (
-            quarantine.write.mode("overwrite")
+            .parquet(self.pings_path),
+            lambda: quarantine.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(LOAD_DATE)
-            .parquet(self.quarantine_path)
+            .parquet(self.quarantine_path),
         )
+        # The two outputs read the batch on their own; their jobs are submitted together.
+        with ThreadPoolExecutor(max_workers=2) as pool:
+            for done in [pool.submit(w) for w in writes]:
+                done.result()
 
     def commit(self, through: dt.date) -> None:
         self._log.record(through.toordinal(), through.isoformat())
