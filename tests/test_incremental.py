@@ -95,3 +95,8 @@ def test_incremental_jobs_equal_full_runs_on_smallest_tables(spark, sf_tiny):
     readings = spark.read.parquet(f"{sf_tiny}/readings.parquet")
     bronze = CL.clean_readings(readings)[0]
     _same(jobs.trips_upsert_late_job(spark, sf_tiny), T.build_trips(bronze))
+
+
+def test_incremental_bronze_equals_cleaning_on_odd_tables(spark, odd_dir):
+    readings = spark.read.parquet(f"{odd_dir}/readings.parquet")
+    _same(jobs.incremental_bronze_job(spark, odd_dir), CL.clean_readings(readings)[0])
