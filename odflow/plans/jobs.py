@@ -30,6 +30,13 @@ from odflow.sources.feed import parse_feed_lines
 from odflow.sources.tables import read_layer, read_table, table_path, write_layer
 
 
+def _write_together(outputs: list[tuple[DataFrame, str]]) -> None:
+    """Write tables that do not depend on each other as concurrent Spark jobs."""
+    with ThreadPoolExecutor(max_workers=len(outputs)) as pool:
+        for done in [pool.submit(write_layer, df, path) for df, path in outputs]:
+            done.result()
+
+
 def _pings(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "pings")
 
@@ -226,8 +233,7 @@ def map_layers_job(spark: SparkSession, folder: str) -> DataFrame:
     out = fresh_dir(spark, "map")
     trips, zones = _trips_and_zones(spark, folder)
     matrix = Z.zone_od_matrix(trips, zones)
-    write_layer(Z.zone_nodes(zones), f"{out}/zone_nodes")
-    write_layer(Z.flow_edges(matrix), f"{out}/flow_edges")
+    _write_together([(Z.zone_nodes(zones), f"{out}/zone_nodes"), (Z.flow_edges(matrix), f"{out}/flow_edges")])
     return Z.map_elements(read_layer(spark, f"{out}/zone_nodes"), read_layer(spark, f"{out}/flow_edges"))
 
 
@@ -288,9 +294,13 @@ def temporal_profile_job(spark: SparkSession, folder: str) -> DataFrame:
     """The three time views from trips built once, each written as a table, returned as one table."""
     out = fresh_dir(spark, "temporal")
     trips = _trips(spark, folder).checkpoint(eager=True)
-    write_layer(TM.trips_by_daypart(trips), f"{out}/trips_by_daypart")
-    write_layer(TM.trips_by_day_type(trips), f"{out}/trips_by_day_type")
-    write_layer(TM.trips_by_hour(trips), f"{out}/trips_by_hour")
+    _write_together(
+        [
+            (TM.trips_by_daypart(trips), f"{out}/trips_by_daypart"),
+            (TM.trips_by_day_type(trips), f"{out}/trips_by_day_type"),
+            (TM.trips_by_hour(trips), f"{out}/trips_by_hour"),
+        ]
+    )
     return TM.temporal_views(
         read_layer(spark, f"{out}/trips_by_daypart"),
         read_layer(spark, f"{out}/trips_by_day_type"),
