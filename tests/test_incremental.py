@@ -100,3 +100,20 @@ def test_incremental_jobs_equal_full_runs_on_smallest_tables(spark, sf_tiny):
 def test_incremental_bronze_equals_cleaning_on_odd_tables(spark, odd_dir):
     readings = spark.read.parquet(f"{odd_dir}/readings.parquet")
     _same(jobs.incremental_bronze_job(spark, odd_dir), CL.clean_readings(readings)[0])
+
+
+def test_commit_log_is_append_only(spark):
+    from odflow.session import CommitLog, write_new_text
+
+    root = fresh_dir(spark, "test-log")
+    log = CommitLog(spark, root)
+    assert log.latest() is None
+    log.record(5, "five")
+    log.record(3, "three")
+    # A temporary file left by a write that stopped before its rename is not a commit.
+    write_new_text(spark, f"{root}/000000000009.abc.tmp", "partial")
+    assert log.latest() == (5, "five")
+    log.record(5, "again")
+    assert log.latest() == (5, "five")
+    log.record(12, "twelve")
+    assert log.latest() == (12, "twelve")
