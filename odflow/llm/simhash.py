@@ -210,10 +210,9 @@ def near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, ma
     marked = tables.keep(documents.select(F.col("doc_id").cast("long"), simhash("text").alias("print")))
     prints = tables.keep(marked.groupBy("print").agg(F.min("doc_id").alias("id")))
     groups = edge_components(similar_links(prints.where("id is not null"), max_bits).select("src", "dst"))
-    named = prints.join(groups, "id").select("print", "label")
-    return marked.join(named, "print", "left").join(prints, "print").select(
-        "doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), F.coalesce("label", "id").alias("component_id")
-    )
+    named = prints.join(groups, "id", "left").select("print", F.coalesce("label", "id").alias("component_id"))
+    # The only step after this join's own shuffle, so that Spark can split the rows of a common fingerprint.
+    return marked.join(named, "print").select("doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id")
 
 
 def distinct_documents(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
