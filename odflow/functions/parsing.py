@@ -11,13 +11,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Day-first time, one or two digits per field except the four-digit year: '1/2/2026 3:04:05'.
-DAY_FIRST_PATTERN = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}) ([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2})$"
+DAY_FIRST_PATTERN = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}) ([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2})\z"
 
 # ISO time: '2026-02-01 03:04:05'.
-ISO_PATTERN = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})$"
+ISO_PATTERN = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})\z"
 
 # A decimal number with a decimal point or one decimal comma: '-18,5', '-18.5', '0'.
-COORDINATE_PATTERN = r"^[+-]?([0-9]+([.,][0-9]*)?|[.,][0-9]+)$"
+COORDINATE_PATTERN = r"^[+-]?([0-9]+([.,][0-9]*)?|[.,][0-9]+)\z"
 
 
 def _checked_time(text: Column, pattern: str, year: Column, month: Column, day: Column, hour: Column, minute: Column, second: Column) -> Column:

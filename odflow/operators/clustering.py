@@ -13,51 +13,33 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from odflow.functions.geo import haversine_km
-from odflow.operators.ranking import maybe_broadcast, sequential_index
+from odflow.operators.components import edge_components
+from odflow.operators.ranking import sequential_index
 from odflow.operators.spatial import radius_neighbors
 from odflow.session import RoundTables
 from odflow.settings import EARTH_RADIUS_KM, EPS_KM, MIN_SAMPLES
 
-MAX_ROUNDS = 64
+# Points per block of an all-pairs join; a task meets two blocks at a time.
+PAIR_BLOCK = 2000
 
 
-def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
-    """Label every vertex with the smallest id of its connected component.
+def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
+    """Label every vertex ``id`` with the smallest id reachable over ``edges (src, dst)``."""
+    found = edge_components(edges)
+    return vertices.join(found, "id", "left").select("id", F.coalesce("label", "id").alias("label"))
 
-    ``vertices`` has ``id``; ``edges`` has ``src``, ``dst`` and lists each edge in both
-    directions. Each round every vertex takes the smallest label among itself and its
-    neighbours (hooking) and then the label of its label (pointer jumping), which shortens long
-    chains geometrically instead of by one hop per round. At a fixed point labels are equal
-    across every edge, so each component holds one label: its smallest id. Raises when
-    ``max_rounds`` is reached without a fixed point.
+
+def _pairs_in_blocks(left: DataFrame, right: DataFrame, left_id: str, right_id: str, n: int) -> DataFrame:
+    """Every row of ``left`` beside every row of ``right``, for results that need all pairs.
+
+    Both sides are dealt into blocks and each pair of blocks is one group of an equi-join, so no side
+    is broadcast and the pairs are spread over all tasks.
     """
-    rounds = RoundTables(vertices.sparkSession, "components")
-    edges = rounds.keep(edges)
-    labels = rounds.save(vertices.select("id", F.col("id").alias("label")))
-    for _ in range(max_rounds):
-        nbr = (
-            edges.join(labels.select(F.col("id").alias("dst"), F.col("label").alias("_nl")), "dst")
-            .groupBy("src")
-            .agg(F.min("_nl").alias("_nl"))
-        )
-        hooked = labels.join(nbr, labels["id"] == nbr["src"], "left").select(
-            "id", F.least(F.col("label"), F.coalesce(F.col("_nl"), F.col("label"))).alias("label")
-        )
-        parent = hooked.select(F.col("id").alias("_pid"), F.col("label").alias("_pl"))
-        jumped = rounds.save(
-            hooked.join(parent, hooked["label"] == parent["_pid"], "left").select(
-                "id", F.least(F.col("label"), F.coalesce(F.col("_pl"), F.col("label"))).alias("label")
-            ),
-            keep_previous=True,
-        )
-        changed = (
-            jumped.alias("n").join(labels.alias("o"), "id").where(F.col("n.label") != F.col("o.label")).limit(1).count()
-        )
-        rounds.drop_oldest()
-        labels = jumped
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
+    blocks = F.lit(max(1, -(-n // PAIR_BLOCK)))
+    every = F.explode(F.sequence(F.lit(0), blocks - 1))
+    a = left.withColumn("_a", F.pmod(F.hash(left_id), blocks)).withColumn("_b", every)
+    b = right.withColumn("_b", F.pmod(F.hash(right_id), blocks)).withColumn("_a", every)
+    return a.join(b, ["_a", "_b"]).drop("_a", "_b")
 
 
 def dbscan_zones(
@@ -97,7 +79,7 @@ def dbscan_zones(
     comp = connected_components(core, core_edges)
     roots = comp.select(F.col("label").alias("root")).distinct()
     numbered = sequential_index(roots, ["root"], "cluster_id")
-    core_labels = comp.join(maybe_broadcast(numbered), comp["label"] == numbered["root"]).select("id", "cluster_id")
+    core_labels = comp.join(numbered, comp["label"] == numbered["root"]).select("id", "cluster_id")
     border = (
         pairs.join(core.withColumnRenamed("id", "id_a"), "id_a", "left_anti")
         .join(core_labels.withColumnRenamed("id", "id_b"), "id_b")
@@ -114,30 +96,24 @@ def dbscan_zones(
 
 # --- silhouette ------------------------------------------------------------------------------
 
-# Largest number of scored points for which every point is scored; beyond it, score a sample.
-SILHOUETTE_MAX_SCORED = 20000
-
-
 def _silhouette_values(scored: DataFrame, reference: DataFrame, radius_km: float = EARTH_RADIUS_KM) -> DataFrame:
     """Per scored point, its silhouette against all reference points (noise already removed).
 
-    The scored set has a proven size bound (checked by the callers) and is broadcast; the
-    reference points stream past it, and distances are summed per (scored point, cluster)
-    right after the join, so the shuffle carries one row per scored point and cluster per task.
+    Distances are summed per (scored point, cluster) right after the join, so the shuffle carries one
+    row per scored point and cluster per task.
     """
-    s = F.broadcast(
-        scored.select(
-            F.col("id").alias("s_id"),
-            F.col("lat").alias("s_lat"),
-            F.col("lon").alias("s_lon"),
-            F.col("cluster_id").alias("s_cluster"),
-        )
+    s = scored.select(
+        F.col("id").alias("s_id"),
+        F.col("lat").alias("s_lat"),
+        F.col("lon").alias("s_lon"),
+        F.col("cluster_id").alias("s_cluster"),
     )
     r = reference.select(F.col("id").alias("r_id"), F.col("lat").alias("r_lat"), F.col("lon").alias("r_lon"), F.col("cluster_id").alias("r_cluster"))
 
     dist = haversine_km(F.col("s_lat"), F.col("s_lon"), F.col("r_lat"), F.col("r_lon"), radius_km)
     per_cluster = (
-        r.join(s, F.col("s_id") != F.col("r_id"))
+        _pairs_in_blocks(s, r, "s_id", "r_id", reference.count())
+        .where(F.col("s_id") != F.col("r_id"))
         .groupBy("s_id", "s_cluster", "r_cluster")
         .agg(F.sum(dist).alias("_sum"), F.count(F.lit(1)).alias("_cnt"))
         .withColumn("_mean", F.col("_sum") / F.col("_cnt"))
@@ -156,18 +132,15 @@ def _silhouette_values(scored: DataFrame, reference: DataFrame, radius_km: float
     return scored_ids.join(ab, "s_id", "left").select("s_id", F.coalesce(sil, F.lit(0.0)).alias("s"))
 
 
-def silhouette(labelled: DataFrame, radius_km: float = EARTH_RADIUS_KM, max_scored: int = SILHOUETTE_MAX_SCORED) -> DataFrame:
+def silhouette(labelled: DataFrame, radius_km: float = EARTH_RADIUS_KM) -> DataFrame:
     """Mean silhouette under great-circle distance, noise (-1) left out.
 
     ``a`` is a point's mean distance to the rest of its cluster, ``b`` its smallest mean
     distance to another cluster, ``s = (b - a) / max(a, b)``, 0 for a point alone in its cluster.
-    NULL with fewer than two clusters. The exact score visits every pair of points, so it is
-    refused above ``max_scored`` points; :func:`sampled_silhouette` estimates it there.
+    NULL with fewer than two clusters. The exact score visits every pair of points;
+    :func:`sampled_silhouette` estimates it for very large sets.
     """
     pts = labelled.where(F.col("cluster_id") >= 0).select("id", "lat", "lon", "cluster_id").checkpoint(eager=True)
-    n = pts.count()
-    if n > max_scored:
-        raise ValueError(f"{n} points exceed the exact silhouette limit of {max_scored}; use sampled_silhouette")
     values = _silhouette_values(pts, pts, radius_km)
     n_clusters = pts.agg(F.count_distinct("cluster_id")).scalar()
     return values.agg(F.avg("s").alias("_s"), F.count(F.lit(1)).cast("long").alias("n_points")).select(
@@ -207,40 +180,57 @@ def renumber_by_smallest_id(assigned: DataFrame, label: str) -> DataFrame:
 def kmeans_zones(points: DataFrame, k: int = 3, seed: int = 42, restarts: int = 10, max_iter: int = 300) -> DataFrame:
     """Euclidean k-means on (lat, lon) in degrees, best of ``restarts`` starts, no noise.
 
-    Each start is MLlib's distributed k-means with k-means|| seeding, run until the centres stop
-    moving, so the result is a fixed point of the assignment step. The starts are submitted
-    concurrently. The start with the lowest within-cluster sum of squares is kept (the earliest
-    on a tie); clusters are renumbered by smallest id.
+    Each start is MLlib's distributed k-means with k-means|| seeding over the distinct positions, weighted
+    by their points. A start that still moves after ``max_iter`` steps is run again with twice as
+    many, so the result is a fixed point of the assignment step. The starts are submitted concurrently.
+    Of those with ``k`` non-empty clusters, the one with the lowest within-cluster sum of squares is kept
+    (the earliest on a tie); clusters are renumbered by smallest id. With fewer than ``k`` positions,
+    points that share one are split, and fewer than ``k`` points are an error.
     """
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import VectorAssembler
 
-    feats = VectorAssembler(inputCols=["lat", "lon"], outputCol="features").transform(points.select("id", "lat", "lon"))
-    feats = feats.checkpoint(eager=True)
-
-    def fit(r: int):
-        return KMeans(k=k, seed=seed + r, maxIter=max_iter, tol=0.0, featuresCol="features").fit(feats)
+    tables = RoundTables(points.sparkSession, "kmeans")
+    pts = tables.keep(points.select("id", "lat", "lon"))
+    n = pts.count()
+    if n < k:
+        raise ValueError(f"cannot form {k} clusters from {n} points")
+    places = tables.keep(pts.groupBy("lat", "lon").agg(F.count(F.lit(1)).cast("double").alias("weight"), F.min("id").alias("first")))
+    n_places = places.count()
+    if n_places <= k:
+        at_place = pts.join(places, ["lat", "lon"])
+        spare = at_place.where(F.col("id") != F.col("first")).orderBy("id").limit(k - n_places).select("id", F.col("id").alias("own"))
+        alone = at_place.join(spare, "id", "left").select("id", F.coalesce("own", "first").alias("_label"))
+        return renumber_by_smallest_id(alone, "_label")
+    vectors = VectorAssembler(inputCols=["lat", "lon"], outputCol="features")
+    feats = vectors.transform(places).checkpoint(eager=True)
+
+    def fit(start: int, mode: str = "k-means||"):
+        steps = max_iter
+        while True:
+            means = KMeans(k=k, seed=seed + start, maxIter=steps, tol=0.0, initMode=mode, featuresCol="features", weightCol="weight")
+            model = means.fit(feats)
+            if model.summary.numIter < steps:
+                return model
+            steps *= 2
+
+    def full(models: list) -> list:
+        return [m for m in models if len(m.clusterCenters()) == k and min(m.summary.clusterSizes) > 0]
 
     # The starts are independent jobs; submitting them together lets Spark run them side by
     # side. The choice does not depend on finishing order: lowest cost, then earliest start.
     with ThreadPoolExecutor(max_workers=max(1, min(restarts, 8))) as pool:
-        models = list(pool.map(fit, range(restarts)))
-    best, best_cost = None, None
-    for model in models:
-        cost = model.summary.trainingCost
-        if model.summary.k == k and (best_cost is None or cost < best_cost):
-            best, best_cost = model, cost
-    if best is None:
-        raise ValueError(f"k-means found fewer than {k} non-empty clusters")
-    assigned = best.transform(feats).select("id", F.col("prediction").alias("_label"))
+        models = full(list(pool.map(fit, range(restarts))))
+    start = restarts
+    while not models:
+        models = full([fit(start, "random")])
+        start += 1
+    best = min(models, key=lambda m: m.summary.trainingCost)
+    assigned = best.transform(vectors.transform(pts)).select("id", F.col("prediction").alias("_label"))
     return renumber_by_smallest_id(assigned, "_label")
 
 
-# Largest point set for average linkage, whose pair table is quadratic in the point count.
-LINKAGE_MAX_POINTS = 20000
-
-
-def agglomerative_zones(points: DataFrame, k: int = 3, max_points: int = LINKAGE_MAX_POINTS, max_rounds: int = 10000) -> DataFrame:
+def agglomerative_zones(points: DataFrame, k: int = 3) -> DataFrame:
     """Bottom-up average-linkage clustering on (lat, lon) in degrees, cut at ``k`` clusters.
 
     A table of cluster pairs holds the sum and count of member distances, so a pair's average
@@ -250,8 +240,6 @@ def agglomerative_zones(points: DataFrame, k: int = 3, max_points: int = LINKAGE
     in height order, so the whole tree is built and the ``k - 1`` highest merges are undone.
     """
     n = points.count()
-    if n > max_points:
-        raise ValueError(f"{n} points exceed the average-linkage limit of {max_points}")
     if n < k:
         raise ValueError(f"cannot form {k} clusters from {n} points")
     rounds = RoundTables(points.sparkSession, "linkage")
@@ -259,10 +247,11 @@ def agglomerative_zones(points: DataFrame, k: int = 3, max_points: int = LINKAGE
     a = pts.select(F.col("id").alias("ca"), F.col("lat").alias("la"), F.col("lon").alias("oa"))
     b = pts.select(F.col("id").alias("cb"), F.col("lat").alias("lb"), F.col("lon").alias("ob"))
     dist = F.sqrt(F.pow(F.col("la") - F.col("lb"), 2) + F.pow(F.col("oa") - F.col("ob"), 2))
-    pairs = rounds.save(a.join(b, F.col("ca") < F.col("cb")).select("ca", "cb", dist.alias("s"), F.lit(1).cast("long").alias("c")))
+    pairs = rounds.save(_pairs_in_blocks(a, b, "ca", "cb", n).where(F.col("ca") < F.col("cb")).select("ca", "cb", dist.alias("s"), F.lit(1).cast("long").alias("c")))
     merges = None
-    for round_no in range(max_rounds):
-        if pairs.limit(1).count() == 0:
+    # Every round merges at least the closest pair, so one round per point is enough.
+    for round_no in range(n):
+        if pairs.isEmpty():
             break
         link = pairs.select("ca", "cb", (F.col("s") / F.col("c")).alias("d"))
         both = link.select(F.col("ca").alias("x"), F.col("cb").alias("y"), "d").unionByName(
@@ -285,10 +274,10 @@ def agglomerative_zones(points: DataFrame, k: int = 3, max_points: int = LINKAGE
         pairs = rounds.save(
             moved.groupBy(F.least("_a", "_b").alias("ca"), F.greatest("_a", "_b").alias("cb")).agg(F.sum("s").alias("s"), F.sum("c").alias("c"))
         )
-    else:
-        raise RuntimeError(f"average linkage did not finish in {max_rounds} rounds")
-    merges = rounds.keep(merges)
-    ordered = sequential_index(merges, ["height", "lo", "hi"], "_rank")
+    if n == k:
+        return renumber_by_smallest_id(pts.select("id", F.col("id").alias("label")), "label")
+    # Merges of equal height rest on those of earlier rounds, which must therefore be undone last.
+    ordered = sequential_index(rounds.keep(merges), ["height", "round", "lo", "hi"], "_rank")
     kept = ordered.where(F.col("_rank") < n - k)
     edges = kept.select(F.col("lo").alias("src"), F.col("hi").alias("dst")).unionByName(kept.select(F.col("hi").alias("src"), F.col("lo").alias("dst")))
     comp = connected_components(pts.select("id"), edges)

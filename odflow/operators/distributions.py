@@ -73,38 +73,10 @@ def value_density(df: DataFrame, col: str, grid: int = 200) -> DataFrame:
     )
 
 
-# Most distinct values of one column whose exact percentile may be merged in a single task.
-PERCENTILE_MAP_MAX = 500_000
-
-
-def exact_quantiles(
-    df: DataFrame, cols: Sequence[str], probs: Sequence[float], max_in_task: int = PERCENTILE_MAP_MAX
-) -> DataFrame:
+def exact_quantiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float]) -> DataFrame:
     """Exact quantiles of several numeric columns, interpolated linearly at ``p * (n - 1)``.
 
-    Returns ``(column_name, p, value)``. Spark's ``percentile`` does it in one pass, but its
-    final merge holds a count for every distinct value of a column in one task. It is used only
-    when an approximate distinct count (2% error, with a margin) shows every column within
-    ``max_in_task`` distinct values; otherwise the quantiles are found by
-    :func:`distributed_quantiles`, which no task ever holds whole.
-    """
-    cols = list(cols)
-    if not cols:
-        raise ValueError("at least one column is needed")
-    counts = df.agg(*[F.approx_count_distinct(F.col(c), 0.02).alias(f"_d{i}") for i, c in enumerate(cols)]).first()
-    if max(counts) * 1.1 > max_in_task:
-        return distributed_quantiles(df, cols, probs)
-    wide = df.agg(*[F.percentile(F.col(c).cast("double"), [float(p) for p in probs]).alias(f"_q{i}") for i, c in enumerate(cols)])
-    structs = [
-        F.struct(F.lit(c).alias("column_name"), F.lit(float(p)).alias("p"), F.col(f"_q{i}")[j].alias("value"))
-        for i, c in enumerate(cols)
-        for j, p in enumerate(probs)
-    ]
-    return wide.select(F.inline(F.array(*structs))).where(F.col("value").isNotNull())
-
-
-def distributed_quantiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float]) -> DataFrame:
-    """Exact quantiles, as :func:`exact_quantiles`, whatever the number of distinct values:
+    Returns ``(column_name, p, value)``. No task holds all distinct values of a column:
 
     1. values are counted per (column, value), combined map-side;
     2. the distinct values are range-partitioned and sorted, and a running count is taken
@@ -178,8 +150,9 @@ def boxplot_outliers(df: DataFrame, col: str, k: float = 1.5) -> DataFrame:
     the box; whiskers are the furthest values within the fences; outliers are counted beyond.
     """
     vals = _values(df, col)
-    q = vals.agg(F.percentile("x", [0.25, 0.5, 0.75]).alias("q")).scalar()
-    q1, med, q3 = q[0], q[1], q[2]
+    quartiles = exact_quantiles(vals, ["x"], (0.25, 0.5, 0.75)).agg(*[F.max(F.when(F.col("p") == p, F.col("value"))).alias(n) for p, n in ((0.25, "q1"), (0.5, "q2"), (0.75, "q3"))])
+    quartiles = quartiles.checkpoint(eager=True)
+    q1, med, q3 = (quartiles.select(n).scalar() for n in ("q1", "q2", "q3"))
     iqr = q3 - q1
     low_fence = q1 - F.lit(k) * iqr
     high_fence = q3 + F.lit(k) * iqr

@@ -1,4 +1,4 @@
-"""Global numbering and size-checked joins.
+"""Global numbering of rows.
 
 ``sequential_index`` numbers rows in a total order without a window over one partition: Spark
 range-partitions and sorts the rows, each row gets its position inside its partition, and a
@@ -15,9 +15,6 @@ from pyspark.sql import functions as F
 
 _LOCAL_BITS = 33
 
-# Largest dimension table, in rows, that is broadcast to every task.
-BROADCAST_MAX_ROWS = 2_000_000
-
 
 def sequential_index(df: DataFrame, order: Sequence[Column | str], name: str = "idx") -> DataFrame:
     """Add ``name``: the 0-based position of each row in ``order``, which must be a total order.
@@ -41,14 +38,3 @@ def sequential_index(df: DataFrame, order: Sequence[Column | str], name: str = "
         .withColumn(name, (F.col("_off") + F.col("_local")).cast("long"))
         .drop("_mid", "_part", "_local", "_off")
     )
-
-
-def maybe_broadcast(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``dim`` marked for broadcast when it has at most ``max_rows`` rows, else left to a shuffle join.
-
-    Counting runs the dimension's plan once; callers pass dimensions that are already
-    materialised (checkpointed or written), so the count is cheap.
-    """
-    if dim.count() <= max_rows:
-        return F.broadcast(dim)
-    return dim

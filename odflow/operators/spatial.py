@@ -17,14 +17,14 @@ def sensor_catalog(pings: DataFrame) -> DataFrame:
     The position comes from one single ping: among the sensor's pings with both coordinates,
     the earliest, then the lowest latitude, then the lowest longitude; mobile sensors thus keep
     their first reported position. ``volume`` counts every ping, repeats and incomplete rows
-    included. A frequent sensor is only a large group here; the aggregation is partial on the
-    map side.
+    included. Pings are first counted per reported position, which hashes on the map side; the
+    position is then picked from that small table.
     """
+    places = pings.groupBy("sensor_id", "lat", "lon").agg(F.min("ts").alias("ts"), F.count(F.lit(1)).alias("n"))
     has_pos = F.col("lat").isNotNull() & F.col("lon").isNotNull()
-    pos = F.when(has_pos, F.struct("ts", "lat", "lon"))
-    return pings.groupBy("sensor_id").agg(
-        F.min(pos).alias("_p"),
-        F.count(F.lit(1)).cast("long").alias("volume"),
+    return places.groupBy("sensor_id").agg(
+        F.min(F.when(has_pos, F.struct("ts", "lat", "lon"))).alias("_p"),
+        F.sum("n").cast("long").alias("volume"),
     ).select("sensor_id", F.col("_p.lat").alias("lat"), F.col("_p.lon").alias("lon"), "volume")
 
 

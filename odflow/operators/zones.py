@@ -7,14 +7,17 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from odflow.operators.ranking import maybe_broadcast
 from odflow.operators.trips import moving_trips
 from odflow.settings import NETWORK_CENTRE, NOISE_ZONE, ZONE_PREFIX
 
 MATRIX_KEYS = ("origin_zone", "origin_lat", "origin_lon", "dest_zone", "dest_lat", "dest_lon")
 
 
-def zone_letters(n: Column, max_letters: int = 6) -> Column:
+# Names of up to 13 letters number 2.6e18 zones, more than a table can hold.
+MAX_LETTERS = 13
+
+
+def zone_letters(n: Column) -> Column:
     """Spreadsheet-column letters for a 0-based number: 0 is A, 25 Z, 26 AA, 51 AZ, 52 BA.
 
     Names of ``L`` letters follow all shorter names, so a number is first reduced by the count
@@ -24,7 +27,7 @@ def zone_letters(n: Column, max_letters: int = 6) -> Column:
     letters = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
     expr = None
     offset = 0
-    for length in range(1, max_letters + 1):
+    for length in range(1, MAX_LETTERS + 1):
         size = 26**length
         rest = (n - F.lit(offset)).cast("string")
         word = F.lpad(F.translate(F.conv(rest, 10, 26), digits_26, letters), length, "A")
@@ -93,7 +96,7 @@ def attach_zones(trips: DataFrame, zones: DataFrame, carry: Sequence[str] = ())
     adaptive execution splits the partitions of very busy sensors. Trip columns named in
     ``carry`` follow at the end.
     """
-    dim = maybe_broadcast(zones.select("sensor_id", "zone", "centroid_lat", "centroid_lon"))
+    dim = zones.select("sensor_id", "zone", "centroid_lat", "centroid_lon")
     origin = dim.select(
         F.col("sensor_id").alias("origin_sensor"),
         F.col("zone").alias("origin_zone"),

@@ -3,8 +3,8 @@
 Readings land over time; ``loaded_at`` says when each row's load batch landed. Two stores keep
 the layers current without rebuilding them from all readings on every run:
 
-* :class:`IncrementalBronze` appends each calendar day of landed readings to bronze, typed and
-  quarantined exactly as the full cleaning run does.
+* :class:`IncrementalBronze` appends landed readings to bronze in batches, typed and quarantined
+  exactly as the full cleaning run does.
 * :class:`TripStore` keeps the trips of the study period. A batch of new pings replaces all trips
   of the vehicles it touches with their rebuilt trips, whose ids and boundaries may change when
   a late reading splits, joins or extends trips; other vehicles' trips stay as they are.
@@ -37,36 +37,25 @@ from odflow.operators import trips as T
 from odflow.session import CommitLog, path_exists, remove_path
 from odflow.settings import GAP_MIN, PERIOD_END, PERIOD_START
 
-LOAD_DATE = "load_date"
+BATCH = "batch"
 READING_DATE = "reading_date"
 
 
-def _day_start(day: dt.date):
-    return ntz_literal(f"{day.isoformat()} 00:00:00")
-
-
 def load_days(readings: DataFrame) -> list[dt.date]:
-    """Every calendar day from the first to the last ``loaded_at`` day, in order.
-
-    One aggregate over the load times; only two dates reach the driver.
-    """
-    row = readings.agg(F.min(F.to_date("loaded_at")).alias("lo"), F.max(F.to_date("loaded_at")).alias("hi")).first()
-    if row is None or row["lo"] is None:
-        return []
-    return [row["lo"] + dt.timedelta(days=i) for i in range((row["hi"] - row["lo"]).days + 1)]
+    """The calendar days on which readings landed, in order; one row per day reaches the driver."""
+    return sorted(r.day for r in readings.select(F.to_date("loaded_at").alias("day")).where("day is not null").distinct().collect())
 
 
 class IncrementalBronze:
-    """Bronze appended one load day at a time, with the last loaded day recorded durably.
+    """Bronze appended in load-time batches, with the last load time taken recorded durably.
 
-    Layout under ``root``: ``pings`` partitioned by load date and reading date, ``quarantine``
-    partitioned by load date, and ``_loaded``, a commit log with one entry per load day whose
-    rows are in.
+    Layout under ``root``: ``pings`` partitioned by batch and reading date, ``quarantine``
+    partitioned by batch, and ``_loaded``, a commit log with one entry per batch that holds the
+    exact ``loaded_at`` up to which rows are in. The next batch starts right after that time, so
+    readings that land later on the same day are taken by the next run.
 
-    A day's rows are written with dynamic partition overwrite: writing a day again replaces only
-    that day's partitions. Readers see only days up to the recorded one, so the partitions of a
-    day that was being written when a job stopped stay invisible until the day is written again
-    and recorded.
+    A batch is written with dynamic partition overwrite, which replaces only what an earlier,
+    unrecorded attempt at the same batch left. Readers see only recorded batches.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -76,36 +65,32 @@ class IncrementalBronze:
         self.quarantine_path = f"{self.root}/quarantine"
         self._log = CommitLog(spark, f"{self.root}/_loaded")
 
-    def loaded_through(self) -> dt.date | None:
-        """The last load day recorded as fully written, or None before the first."""
+    def state(self) -> tuple[int, dt.datetime | None]:
+        """(last recorded batch, latest load time in it); (-1, None) before the first batch."""
         last = self._log.latest()
-        return dt.date.fromordinal(last[0]) if last else None
+        return (last[0], dt.datetime.fromisoformat(last[1])) if last else (-1, None)
 
-    def batch_rows(self, readings: DataFrame, through: dt.date) -> DataFrame:
-        """Readings landed after the recorded day and up to the end of ``through``.
+    def unloaded(self, readings: DataFrame) -> DataFrame:
+        """Readings that landed after the recorded load time.
 
-        The bounds are plain comparisons on ``loaded_at``, so they reach the Parquet scan as
-        pushed filters and skip row groups outside the batch.
+        The bound is a plain comparison on ``loaded_at``, so it reaches the Parquet scan as a
+        pushed filter and skips row groups of earlier batches.
         """
-        cond = F.col("loaded_at") < _day_start(through + dt.timedelta(days=1))
-        done = self.loaded_through()
-        if done is not None:
-            cond = cond & (F.col("loaded_at") >= _day_start(done + dt.timedelta(days=1)))
-        return readings.where(cond)
-
-    def write_batch(self, readings: DataFrame, through: dt.date) -> None:
-        """Type and write the batch up to ``through`` without recording it."""
-        batch = self.batch_rows(readings, through).withColumn(LOAD_DATE, F.to_date("loaded_at"))
-        bronze, quarantine = CL.clean_readings(batch, carry=[LOAD_DATE])
-        dated = CL.with_reading_date(bronze).sortWithinPartitions(LOAD_DATE, READING_DATE)
+        done = self.state()[1]
+        return readings if done is None else readings.where(F.col("loaded_at") > ntz_literal(done.isoformat()))
+
+    def write_batch(self, readings: DataFrame, batch: int) -> None:
+        """Type and write ``readings`` as a batch without recording it."""
+        bronze, quarantine = CL.clean_readings(readings.withColumn(BATCH, F.lit(batch)), carry=[BATCH])
+        dated = CL.with_reading_date(bronze).sortWithinPartitions(READING_DATE)
         writes = (
             lambda: dated.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(LOAD_DATE, READING_DATE)
+            .partitionBy(BATCH, READING_DATE)
             .parquet(self.pings_path),
             lambda: quarantine.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(LOAD_DATE)
+            .partitionBy(BATCH)
             .parquet(self.quarantine_path),
         )
         # The two outputs read the batch on their own; their jobs are submitted together.
@@ -113,55 +98,49 @@ class IncrementalBronze:
             for done in [pool.submit(w) for w in writes]:
                 done.result()
 
-    def commit(self, through: dt.date) -> None:
-        self._log.record(through.toordinal(), through.isoformat())
-
     def append(self, readings: DataFrame, through: dt.date) -> bool:
-        """Append the readings landed up to the end of ``through``; False when already in."""
-        done = self.loaded_through()
-        if done is not None and through <= done:
+        """Append what landed since the last batch and up to the end of ``through``; False when nothing did.
+
+        The latest load time among these rows is fixed first, so rows that land while the batch is being
+        written are left to the next one.
+        """
+        day_end = ntz_literal(f"{(through + dt.timedelta(days=1)).isoformat()} 00:00:00")
+        landed = self.unloaded(readings).where(F.col("loaded_at") < day_end)
+        latest = landed.agg(F.max("loaded_at")).first()[0]
+        if latest is None:
             return False
-        self.write_batch(readings, through)
-        self.commit(through)
+        batch = self.state()[0] + 1
+        self.write_batch(landed.where(F.col("loaded_at") <= ntz_literal(latest.isoformat())), batch)
+        self._log.record(batch, latest.isoformat())
         return True
 
     def run(self, readings: DataFrame, max_batches: int | None = None) -> int:
-        """Append day after day until every load day is in; return the number of days appended.
+        """Append day after day until all landed readings are in; return the number of batches.
 
         ``max_batches`` stops early, as a scheduler running one day at a time would.
         """
-        done = self.loaded_through()
-        n = 0
-        for day in load_days(readings):
-            if done is not None and day <= done:
-                continue
-            if max_batches is not None and n >= max_batches:
-                break
-            self.append(readings, day)
-            n += 1
-        return n
-
-    def pings(self, from_day: dt.date | None = None, through: dt.date | None = None) -> DataFrame:
-        """Recorded bronze pings with their load and reading dates, optionally for a load-day range."""
-        done = self.loaded_through()
-        schema = f"{CL.BRONZE_SCHEMA}, {LOAD_DATE} date, {READING_DATE} date"
-        if done is None or not path_exists(self.spark, self.pings_path):
+        days = load_days(self.unloaded(readings))[:max_batches]
+        return sum(self.append(readings, day) for day in days)
+
+    def pings(self, batch: int | None = None) -> DataFrame:
+        """Recorded bronze pings with their batch and reading date, of one batch or all."""
+        done = self.state()[0]
+        schema = f"{CL.BRONZE_SCHEMA}, {BATCH} int, {READING_DATE} date"
+        if done < 0 or not path_exists(self.spark, self.pings_path):
             return self.spark.createDataFrame([], schema)
-        last = min(done, through) if through is not None else done
-        df = self.spark.read.schema(schema).parquet(self.pings_path).where(F.col(LOAD_DATE) <= F.lit(last))
-        if from_day is not None:
-            df = df.where(F.col(LOAD_DATE) >= F.lit(from_day))
-        return df
+        df = self.spark.read.schema(schema).parquet(self.pings_path)
+        return df.where(F.col(BATCH) <= done) if batch is None else df.where(F.col(BATCH) == min(batch, done))
 
     def table(self) -> DataFrame:
-        """Bronze as the full cleaning run returns it: the bronze columns of all recorded days."""
+        """Bronze as the full cleaning run returns it: the bronze columns of all recorded batches."""
         return self.pings().select(*CL.BRONZE_COLUMNS)
 
     def quarantine(self) -> DataFrame:
-        done = self.loaded_through()
-        if done is None or not path_exists(self.spark, self.quarantine_path):
-            return self.spark.createDataFrame([], CL.QUARANTINE_SCHEMA + f", {LOAD_DATE} date")
-        return self.spark.read.schema(f"{CL.QUARANTINE_SCHEMA}, {LOAD_DATE} date").parquet(self.quarantine_path).where(F.col(LOAD_DATE) <= F.lit(done))
+        done = self.state()[0]
+        schema = f"{CL.QUARANTINE_SCHEMA}, {BATCH} int"
+        if done < 0 or not path_exists(self.spark, self.quarantine_path):
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(self.quarantine_path).where(F.col(BATCH) <= done)
 
 
 class TripStore:
@@ -169,7 +148,7 @@ class TripStore:
 
     Layout under ``root``: versioned folders ``minutes/v=N``, ``trips/v=N`` and
     ``hour_counts/v=N``, and ``_applied``, a commit log whose entries record each applied batch
-    and the version that holds the tables after it. Batches carry increasing numbers (a load day's ordinal, or a
+    and the version that holds the tables after it. Batches carry increasing numbers (a bronze batch, or a
     streaming micro-batch id); a batch at or below the recorded one is skipped, which makes
     replaying a batch after a restart harmless.
 
@@ -325,28 +304,26 @@ def upsert_late_trips(
     start: str = PERIOD_START,
     end: str = PERIOD_END,
 ) -> TripStore:
-    """Land readings day by day into bronze and merge each day's pings into the stored trips.
+    """Land readings day by day into bronze and merge each batch's pings into the stored trips.
 
-    For each load day in order: the day is appended to bronze unless already recorded there,
-    then merged into the trip store unless already merged. A stopped run therefore resumes at
-    the first unmerged day, even when bronze had gone one day further. ``max_batches`` limits
-    how many days this call merges. Returns the store; its trips equal a full trip build over
-    bronze of every merged day.
+    Batches that an earlier run recorded in bronze but did not merge come first; then each day with new
+    readings is appended to bronze and merged. ``max_batches`` limits how many batches this call
+    merges. Returns the store; its trips equal a full trip build over bronze of every merged batch.
     """
     bronze = IncrementalBronze(spark, bronze_root)
     store = TripStore(spark, trips_root, gap_min, start, end)
-    applied = store.state()[0]
-    n = 0
-    for day in load_days(readings):
-        batch = day.toordinal()
-        if batch <= applied:
-            continue
-        if max_batches is not None and n >= max_batches:
-            break
-        bronze.append(readings, day)
-        # The reading-date predicate prunes bronze partitions outside the period, so a day that
+
+    def merge(batch: int) -> None:
+        # The reading-date predicate prunes bronze partitions outside the period, so a batch that
         # brought nothing of the period scans no files at all.
-        landed = T.filter_period(bronze.pings(from_day=day, through=day), start, end, date_col=READING_DATE)
+        landed = T.filter_period(bronze.pings(batch), start, end, date_col=READING_DATE)
         store.apply(landed.select(*CL.BRONZE_COLUMNS), batch)
-        n += 1
+
+    waiting = list(range(store.state()[0] + 1, bronze.state()[0] + 1))[:max_batches]
+    for batch in waiting:
+        merge(batch)
+    rest = None if max_batches is None else max_batches - len(waiting)
+    for day in load_days(bronze.unloaded(readings))[:rest]:
+        if bronze.append(readings, day):
+            merge(bronze.state()[0])
     return store

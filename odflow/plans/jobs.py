@@ -108,7 +108,8 @@ def density_labels(pings: DataFrame) -> DataFrame:
 
     Columns: sensor_id, lat, lon, volume, cluster_id. Sensors without a position are left out.
     """
-    points = S.located_points(S.sensor_catalog(pings))
+    # Zoning uses the points several times; the pings behind them are read once.
+    points = S.located_points(S.sensor_catalog(pings)).checkpoint(eager=True)
     labelled = C.dbscan_zones(points).withColumnRenamed("id", "sensor_id")
     return labelled.select("sensor_id", "lat", "lon", "volume", "cluster_id").checkpoint(eager=True)
 
@@ -447,10 +448,9 @@ def read_feed_csv_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def csv_to_parquet_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Convert the delivered feed once into raw Parquet; a second call writes nothing."""
+    """Convert the delivered feed into a new raw Parquet table."""
     target = f"{fresh_dir(spark, 'raw')}/readings"
     lines = read_table(spark, folder, "feed_lines")
-    L.csv_to_parquet(spark, lines, target)
     return L.csv_to_parquet(spark, lines, target)
 
 

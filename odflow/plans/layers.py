@@ -21,7 +21,7 @@ from odflow.operators.spatial import located_points, sensor_catalog
 from odflow.session import path_exists, shared_dir
 from odflow.settings import EPS_KM, GAP_MIN, MIN_SAMPLES, PERIOD_END, PERIOD_START, SAMPLE_FRACTION
 from odflow.sources.feed import parse_feed_lines
-from odflow.sources.tables import read_layer, write_layer
+from odflow.sources.tables import publish_layer, read_layer, write_layer
 
 
 def write_bronze(readings: DataFrame, bronze_path: str, quarantine_path: str, mode: str = "overwrite") -> None:
@@ -45,21 +45,21 @@ def write_bronze(readings: DataFrame, bronze_path: str, quarantine_path: str, mo
 
 def read_bronze(spark: SparkSession, bronze_path: str) -> DataFrame:
     """Bronze pings with their date partition column (usable for partition pruning)."""
-    return read_layer(spark, bronze_path)
+    return spark.read.schema(f"{CL.BRONZE_SCHEMA}, reading_date date").parquet(bronze_path)
 
 
 def csv_to_parquet(spark: SparkSession, lines: DataFrame, target: str) -> DataFrame:
     """Convert landed feed lines once into a raw Parquet table; do nothing if the target exists.
 
-    Malformed lines go to ``<target>_quarantine``. Returns one row: the target, the row count of
-    the table at the target after the job, and whether this run wrote it.
+    Malformed lines go to ``<target>_quarantine`` first. Both tables appear whole or not at all, so a
+    run after a stop writes what is missing. Returns one row: the target, the row count of the
+    table at the target after the job, and whether this run wrote it.
     """
     written = False
     if not path_exists(spark, target):
         rows, quarantine, _ = parse_feed_lines(lines)
-        write_layer(rows, target, mode="errorifexists")
-        write_layer(quarantine, f"{target}_quarantine", mode="overwrite")
-        written = True
+        publish_layer(quarantine, f"{target}_quarantine")
+        written = publish_layer(rows, target)
     n_rows = read_layer(spark, target).count()
     return spark.createDataFrame([(target, n_rows, written)], "target string, n_rows bigint, written boolean")
 
@@ -164,7 +164,7 @@ def run_layers(
         write_layer(T.segment_trips(period.drop("reading_date"), gap_min), paths.trips)
 
     def gold_zones() -> None:
-        points = located_points(sensor_catalog(bronze.drop("reading_date")))
+        points = located_points(sensor_catalog(bronze.drop("reading_date"))).checkpoint(eager=True)
         labelled = dbscan_zones(points, eps_km, min_samples).withColumnRenamed("id", "sensor_id")
         write_layer(Z.sensor_zones(labelled.select("sensor_id", "lat", "lon", "volume", "cluster_id")), paths.sensor_zones)
 

@@ -32,8 +32,8 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and intermediate tables.
 
     It is read from ``spark.checkpoint.dir`` (or a checkpoint folder already set on the
-    context). Only when neither is set, as in a local test session, a private folder is created
-    and registered as the checkpoint folder.
+    context). Only when neither is set in a local session, a private folder is created and
+    registered as the checkpoint folder; on a cluster that is an error.
     """
     sc = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None)
@@ -44,6 +44,8 @@ def shared_dir(spark: SparkSession) -> str:
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+        raise ValueError("spark.checkpoint.dir must name a folder that all machines of the cluster share")
     local = tempfile.mkdtemp(prefix="odflow-")
     sc.setCheckpointDir(local)
     return local
@@ -69,6 +71,13 @@ def _fs(spark: SparkSession, path: str):
     return p, p.getFileSystem(conf)
 
 
+def move_into_place(spark: SparkSession, source: str, target: str) -> bool:
+    """Rename a file or folder; False when the target exists, which then stays as it is."""
+    old, fs = _fs(spark, source)
+    new, _ = _fs(spark, target)
+    return not fs.exists(new) and bool(fs.rename(old, new))
+
+
 def write_new_text(spark: SparkSession, path: str, text: str) -> bool:
     """Create a small text file that must not exist yet; False when it already exists.
 

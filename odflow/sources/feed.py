@@ -6,7 +6,8 @@ and splits those lines with Spark expressions, in parallel over any number of li
 and sets malformed lines aside with their file, line number and reason instead of stopping.
 
 Splitting follows the usual quoting rules: a field may be enclosed in double quotes, inside
-which ``;`` is data and a doubled quote stands for one quote. An empty field is NULL.
+which ``;`` is data and a doubled quote stands for one quote. A quote inside a field that does not
+start with one is ordinary text. An empty field is NULL.
 """
 
 from __future__ import annotations
@@ -18,26 +19,28 @@ from pyspark.sql import functions as F
 
 from odflow.settings import FEED_COLUMNS
 
-RAW_SCHEMA = (
-    "sensor_serial string, address string, direction string, traffic_time string, latitude string, "
-    "longitude string, plate string, speed double, speed_limit double"
-)
-
 NUMERIC_FIELDS = ("speed", "speed_limit")
 
-# A separator outside quotes: one followed by an even number of quote characters.
-_SEPARATOR_OUTSIDE_QUOTES = ';(?=(?:[^"]*"[^"]*")*[^"]*$)'
-# A well-formed field: no quote at all, or fully enclosed in quotes with inner quotes doubled.
-_WELL_FORMED_FIELD = '^([^"]*|"([^"]|"")*")$'
 # Numbers as text: decimal or scientific notation, or the special values Spark writes.
-_NUMBER = r"^[+-]?(([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?|NaN|Infinity)$"
+_NUMBER = r"^[+-]?(([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?|NaN|Infinity)\z"
+
+_BAD_LINE = "_bad_line"
+_CSV = {"sep": ";", "quote": '"', "escape": '"', "mode": "PERMISSIVE", "columnNameOfCorruptRecord": _BAD_LINE, "maxCharsPerColumn": "-1"}
 
 
-def _unquote(field: Column) -> Column:
-    quoted = field.startswith('"') & field.endswith('"') & (F.length(field) >= 2)
-    inner = F.regexp_replace(F.substring(field, 2, 1 << 30), '"$', "")
-    value = F.when(quoted, F.regexp_replace(inner, '""', '"')).otherwise(field)
-    return F.when(field != F.lit(""), value)
+def _badly_quoted(text: Column, fields: Sequence[Column]) -> Column:
+    """Whether a field opens a quote that it does not close, or closes one too early.
+
+    The parser returns such a field with the opening quote kept, or runs to the end of the line.
+    """
+    as_quoted = lambda field: F.concat(F.lit('"'), F.replace(field, F.lit('"'), F.lit('""')), F.lit('"'))
+    early = [field.startswith('"') & ~F.contains(text, as_quoted(field)) for field in fields]
+    last = fields[-1]
+    open_end = ~F.endswith(text, F.concat(F.lit(";"), last)) & ~F.endswith(text, F.concat(F.lit(";"), as_quoted(last)))
+    bad = F.lit(False)
+    for found in [*early, open_end]:
+        bad = bad | F.coalesce(found, F.lit(False))
+    return bad
 
 
 def parse_feed_lines(
@@ -56,21 +59,20 @@ def parse_feed_lines(
     is in exactly one of the three.
     """
     header = ";".join(columns)
-    n = len(columns)
     text = F.decode(F.col("line"), encoding)
     decoded = lines.select("file_name", "line_no", text.alias("text"))
     is_skipped = (F.col("line_no") == 0) | (F.col("text") == F.lit(header)) | (F.col("text") == F.lit(""))
     skipped = decoded.where(is_skipped)
-    data = decoded.where(~is_skipped).withColumn("_f", F.split(F.col("text"), _SEPARATOR_OUTSIDE_QUOTES, -1))
-    count_ok = F.size("_f") == n
-    quoting_ok = F.forall("_f", lambda f: f.rlike(_WELL_FORMED_FIELD))
-    fields = {c: _unquote(F.col("_f")[i]) for i, c in enumerate(columns)}
+    schema = ", ".join(f"{c} string" for c in [*columns, _BAD_LINE])
+    data = decoded.where(~is_skipped).withColumn("_f", F.from_csv("text", F.lit(schema), _CSV))
+    # An empty field is NULL, quoted or not.
+    fields = {c: F.nullif(F.col("_f")[c], F.lit("")) for c in columns}
     numbers_ok = F.lit(True)
     for c in numeric:
         numbers_ok = numbers_ok & (fields[c].isNull() | fields[c].rlike(_NUMBER))
     reason = (
-        F.when(~count_ok, F.concat(F.lit(f"expected {n} fields, found "), F.size("_f").cast("string")))
-        .when(~quoting_ok, F.lit("malformed quoting"))
+        F.when(F.col("_f")[_BAD_LINE].isNotNull(), F.lit(f"not {len(columns)} fields"))
+        .when(_badly_quoted(F.col("text"), list(fields.values())), F.lit("malformed quoting"))
         .when(~numbers_ok, F.lit("numeric field does not parse"))
     )
     checked = data.withColumn("reason", reason)
@@ -81,29 +83,17 @@ def parse_feed_lines(
     return rows, quarantine, skipped.select("file_name", "line_no")
 
 
-def read_delimited_files(spark: SparkSession, path: str, schema: str = RAW_SCHEMA, encoding: str = "ISO-8859-1") -> tuple[DataFrame, DataFrame]:
-    """Read delivered files directly with Spark's CSV reader under a declared schema.
 
-    Returns ``(rows, rejected)``; rejected lines keep their text and file path (the CSV reader
-    does not expose line numbers; land the files as lines for that). Header lines repeated
-    inside a file are dropped as rows equal to the header.
+def read_delimited_files(spark: SparkSession, path: str) -> DataFrame:
+    """Delivered text files as the table of lines that :func:`parse_feed_lines` takes.
+
+    A file is one row while it is cut into lines, so files must fit in a task's memory. Lines end with a
+    line feed, with or without a carriage return before it.
     """
-    corrupt = "_corrupt_record"
-    df = (
-        spark.read.schema(f"{schema}, {corrupt} string")
-        .option("header", True)
-        .option("sep", ";")
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("encoding", encoding)
-        .option("mode", "PERMISSIVE")
-        .option("columnNameOfCorruptRecord", corrupt)
-        .option("enforceSchema", True)
-        .csv(path)
-        .withColumn("_file", F.col("_metadata.file_path"))
+    files = spark.read.format("binaryFile").load(path)
+    # ISO-8859-1 maps every byte to one character and back.
+    lines = F.split(F.decode("content", "ISO-8859-1"), "\r?\n", -1)
+    name = F.regexp_extract("path", r"[^/]*$", 0).alias("file_name")
+    return files.select(name, F.posexplode(lines).alias("line_no", "text")).select(
+        "file_name", F.col("line_no").cast("long"), F.encode("text", "ISO-8859-1").alias("line")
     )
-    first = FEED_COLUMNS[0]
-    not_header = F.col(first).isNull() | (F.col(first) != F.lit(first))
-    rows = df.where(F.col(corrupt).isNull() & not_header).drop(corrupt, "_file")
-    rejected = df.where(F.col(corrupt).isNotNull()).select(F.col("_file").alias("file_name"), F.col(corrupt).alias("line"))
-    return rows, rejected

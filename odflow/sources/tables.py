@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from odflow.session import move_into_place, path_exists
+
 
 def table_path(folder: str, name: str) -> str:
     """Path of table ``name`` in a folder of ``<name>.parquet`` tables."""
@@ -39,3 +42,15 @@ def write_layer(df: DataFrame, path: str, partition_by: Sequence[str] = (), mode
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
+
+
+def publish_layer(df: DataFrame, path: str) -> bool:
+    """Write a Parquet table that must not exist yet; False, writing nothing, when it does.
+
+    The table is written under a name of its own and renamed, so ``path`` never holds part of one.
+    """
+    if path_exists(df.sparkSession, path):
+        return False
+    staged = f"{path}.{uuid.uuid4().hex}.tmp"
+    write_layer(df, staged, mode="errorifexists")
+    return move_into_place(df.sparkSession, staged, path)

@@ -4,13 +4,16 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from odflow.operators import cleaning as CL
 from odflow.operators import trips as T
 from odflow.plans import jobs
 from odflow.plans import layers as L
 from odflow.session import fresh_dir
-from odflow.sources.feed import parse_feed_lines
+from odflow.functions.parsing import parse_coordinate, parse_day_first_time
+from odflow.sources.landing import RAW_READINGS_SCHEMA
+from odflow.sources.feed import parse_feed_lines, read_delimited_files
 
 
 def test_approx_entity_counts_close_to_exact(spark, sf_small):
@@ -57,16 +60,20 @@ def test_feed_lines_split_into_rows_quarantine_and_headers(spark):
         'S5;"bad "quote;N/S;01/01/2026 08:06:00;-19.8;-43.8;XYZ;50;80',
         "",
         header,
+        'S6;Rua 5" A;N/S;01/01/2026 08:06:00;-19.8;-43.8;XYZ;50;80',
+        f'S7;"{"x;" * 50_000}{chr(34) * 20_000}";N/S;01/01/2026 08:06:00;-19.8;-43.8;XYZ;50;80',
+        'S8;Rua D;N/S;01/01/2026 08:06:00;-19.8;-43.8;XYZ;50;"80',
     ]
     lines = spark.createDataFrame(
         [("f1.csv", i, t.encode("latin-1")) for i, t in enumerate(texts)], "file_name string, line_no long, line binary"
     )
     rows, quarantine, skipped = parse_feed_lines(lines)
     got = {r.sensor_serial: r for r in rows.collect()}
-    assert set(got) == {"S1", "S2"}
+    assert set(got) == {"S1", "S2", "S6", "S7"}
+    assert got["S6"].address == 'Rua 5" A' and len(got["S7"].address) == 110_000
     assert got["S1"].address == "Rua A; km 2" and got["S1"].speed == 60.0
     assert got["S2"].plate is None and got["S2"].speed is None
-    assert {r.line_no for r in quarantine.collect()} == {3, 4, 5}
+    assert {r.line_no for r in quarantine.collect()} == {3, 4, 5, 10}
     assert skipped.count() == 3
 
 
@@ -77,6 +84,19 @@ def test_csv_to_parquet_writes_once(spark, sf_tiny):
     second = L.csv_to_parquet(spark, lines, target).first()
     assert first["written"] and not second["written"]
     assert first["n_rows"] == second["n_rows"] == parse_feed_lines(lines)[0].count()
+    assert jobs.csv_to_parquet_job(spark, sf_tiny).first()["written"]
+
+
+def test_delivered_files_are_read_as_lines(spark, tmp_path):
+    # Made-up file with a repeated header and accents.
+    text = "h1;h2\nRua É;1\r\nh1;h2\n"
+    (tmp_path / "a.csv").write_bytes(text.encode("latin-1"))
+    lines = read_delimited_files(spark, str(tmp_path))
+    assert [(r.file_name, r.line_no, bytes(r.line)) for r in lines.orderBy("line_no").collect()] == [
+        ("a.csv", 0, b"h1;h2"), ("a.csv", 1, "Rua É;1".encode("latin-1")), ("a.csv", 2, b"h1;h2"), ("a.csv", 3, b"")
+    ]
+    rows, quarantine, skipped = parse_feed_lines(lines, ["h1", "h2"], ["h2"])
+    assert [tuple(r) for r in rows.collect()] == [("Rua É", 1.0)] and quarantine.count() == 0 and skipped.count() == 3
 
 
 def test_dev_sample_keeps_whole_histories_and_repeats(spark, sf_small):
@@ -97,15 +117,26 @@ def test_dev_sample_edges(spark, sf_tiny, fraction):
     assert n == (0 if fraction == 0.0 else pings.where("vehicle_id IS NOT NULL").count())
 
 
-def test_distributed_quantiles_equal_single_pass(spark, sf_small):
-    from odflow.operators.distributions import distributed_quantiles, exact_quantiles
+def test_quantiles_equal_numpy(spark, sf_small):
+    from odflow.operators.distributions import exact_quantiles
 
     pings = spark.read.parquet(f"{sf_small}/pings.parquet")
     cols, probs = ["lat", "lon", "speed", "speed_limit"], [0.0, 0.1, 0.25, 0.5, 0.75, 0.99, 1.0]
-    one = {(r.column_name, r.p): r.value for r in exact_quantiles(pings, cols, probs).collect()}
-    spread = {(r.column_name, r.p): r.value for r in distributed_quantiles(pings, cols, probs).collect()}
-    assert one.keys() == spread.keys() and len(one) == len(cols) * len(probs)
-    for key, value in one.items():
-        assert spread[key] == pytest.approx(value, rel=1e-12, abs=1e-12), key
-    forced = {(r.column_name, r.p): r.value for r in exact_quantiles(pings, cols, probs, max_in_task=0).collect()}
-    assert forced == spread
+    got = {(r.column_name, r.p): r.value for r in exact_quantiles(pings, cols, probs).collect()}
+    frame = pings.select(*cols).toPandas()
+    assert len(got) == len(cols) * len(probs)
+    for (col, p), value in got.items():
+        assert value == pytest.approx(np.quantile(frame[col].dropna(), p), rel=1e-12, abs=1e-12), (col, p)
+
+
+def test_times_and_numbers_end_where_the_text_ends(spark):
+    rows = spark.createDataFrame([("01/01/2026 08:00:00", "1.5"), ("01/01/2026 08:00:00\n", "1.5\n")], "t string, x string")
+    got = rows.select(parse_day_first_time(F.col("t")), parse_coordinate(F.col("x"))).collect()
+    assert None not in got[0] and tuple(got[1]) == (None, None)
+
+
+def test_bronze_reads_back_when_every_row_is_quarantined(spark):
+    readings = spark.createDataFrame([("S1", None, None, "never", "1", "1", "A", 1.0, 1.0, None)], RAW_READINGS_SCHEMA)
+    out = fresh_dir(spark, "test-quarantined")
+    L.write_bronze(readings, f"{out}/pings", f"{out}/quarantine")
+    assert L.read_bronze(spark, f"{out}/pings").count() == 0

@@ -6,6 +6,7 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from odflow.operators import clustering as C
 from odflow.operators import spatial as S
@@ -92,3 +93,38 @@ def test_silhouette_brute_force_and_full_sample(spark, sf_tiny):
 def test_model_comparison_has_three_models(spark, sf_tiny):
     rows = jobs.compare_clusterings_job(spark, sf_tiny).collect()
     assert len(rows) == 3
+
+
+@pytest.mark.parametrize("order", ["inwards", "shuffled"])
+def test_a_long_chain_is_one_zone(spark, order):
+    # Ids rise from both ends, or not in any order, which slows labels that spread hop by hop.
+    n = 1000
+    names = [min(i, n - 1 - i) * 2 + (i >= n // 2) for i in range(n)] if order == "inwards" else np.random.default_rng(1).permutation(n).tolist()
+    chain = [(f"S{name:05d}", 0.0, i * 0.0155) for i, name in enumerate(names)]
+    zones = C.dbscan_zones(spark.createDataFrame([*chain, ("T", 40.0, 0.0)], "id string, lat double, lon double"))
+    got = {(r.cluster_id, r.n) for r in zones.groupBy("cluster_id").agg(F.count("*").alias("n")).collect()}
+    assert got == {(0, n), (-1, 1)}
+
+
+def test_coincident_points_still_fill_k_clusters(spark):
+    points = spark.createDataFrame([(f"S{i}", float(i % 2), 0.0) for i in range(6)], "id string, lat double, lon double")
+    labels = {r.id: r.cluster_id for r in C.kmeans_zones(points, 3).collect()}
+    assert set(labels.values()) == {0, 1, 2}
+    for group in _partition(labels):
+        assert len({int(i[1]) % 2 for i in group}) == 1
+    with pytest.raises(ValueError):
+        C.kmeans_zones(points.limit(2), 3)
+
+
+def test_equal_linkage_heights_keep_k_clusters(spark):
+    # Points at equal distances: many merges of one height, some resting on others.
+    points = spark.createDataFrame([(f"S{i}", float(i), 0.0) for i in range(8)] + [("T", 100.0, 0.0)], "id string, lat double, lon double")
+    labels = {r.id: r.cluster_id for r in C.agglomerative_zones(points, 3).collect()}
+    assert len(set(labels.values())) == 3 and frozenset({"T"}) in _partition(labels)
+
+
+def test_pairs_in_blocks_are_all_pairs(spark, monkeypatch):
+    monkeypatch.setattr(C, "PAIR_BLOCK", 7)
+    ids = spark.range(40)
+    pairs = C._pairs_in_blocks(ids.withColumnRenamed("id", "x"), ids.withColumnRenamed("id", "y"), "x", "y", 40).collect()
+    assert len(pairs) == 1600 and len(set(pairs)) == 1600

@@ -50,17 +50,16 @@ def readings(spark):
     return spark.createDataFrame(ROWS, RAW_READINGS_SCHEMA)
 
 
-def test_load_days_cover_every_day(readings):
-    days = INC.load_days(readings)
-    assert days[0] == dt.date(2026, 1, 1) and days[-1] == dt.date(2026, 1, 9) and len(days) == 9
+def test_load_days_are_days_with_readings(readings):
+    assert INC.load_days(readings) == [dt.date(2026, 1, d) for d in (1, 2, 3, 4, 5, 9)]
 
 
 def test_bronze_survives_stop_and_partial_batch(spark, readings):
     bronze = INC.IncrementalBronze(spark, fresh_dir(spark, "test-bronze"))
     assert bronze.run(readings, max_batches=2) == 2
-    assert bronze.loaded_through() == dt.date(2026, 1, 2)
+    assert bronze.state() == (1, dt.datetime(2026, 1, 2, 12))
     # A job that wrote day 3 and stopped before recording it: the rows stay invisible ...
-    bronze.write_batch(readings, dt.date(2026, 1, 3))
+    bronze.write_batch(bronze.unloaded(readings).where("loaded_at < timestamp_ntz'2026-01-04'"), 2)
     assert bronze.table().count() == 7
     # ... and the restart writes the day again instead of doubling it.
     bronze.run(readings)
@@ -69,6 +68,20 @@ def test_bronze_survives_stop_and_partial_batch(spark, readings):
     assert bronze.quarantine().count() == 2
 
 
+def test_readings_that_land_later_the_same_day_are_taken(spark, readings):
+    root = fresh_dir(spark, "test-same-day")
+    morning = readings.where("loaded_at <= timestamp_ntz'2026-01-01 09:00:00'")
+    noon = readings.where("loaded_at <= timestamp_ntz'2026-01-02 08:00:00'")
+    bronze = INC.IncrementalBronze(spark, f"{root}/bronze")
+    INC.upsert_late_trips(spark, morning, bronze.root, f"{root}/trips")
+    # This run stops after bronze took the next batch and before the trips did.
+    bronze.run(noon, max_batches=1)
+    for landed in (noon, readings):
+        store = INC.upsert_late_trips(spark, landed, bronze.root, f"{root}/trips")
+        _same(bronze.table(), CL.clean_readings(landed)[0])
+        _same(store.trips(), T.build_trips(CL.clean_readings(landed)[0]))
+
+
 def test_trip_merges_equal_full_rebuild_after_every_batch(spark, readings):
     root = fresh_dir(spark, "test-upsert")
     bronze_root, trips_root = f"{root}/bronze", f"{root}/trips"
