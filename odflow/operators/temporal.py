@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from odflow.functions.timefn import hour_start
+from odflow.functions.timefn import clock_seconds, hour_start
 
 # Six-hour bands of the day, by start hour, in order from midnight.
 DAYPART_LABELS = ("overnight", "morning", "afternoon", "evening")
@@ -32,14 +32,17 @@ def trips_by_daypart(trips: DataFrame) -> DataFrame:
     return counts.select("band", label.alias("band_label"), "n_trips")
 
 
+def day_type(ts: Column) -> Column:
+    """'weekend' on Saturday and Sunday, else 'weekday'; ``dayofweek`` numbers Sunday 1 and Saturday 7."""
+    return F.when(F.dayofweek(ts).isin(1, 7), F.lit("weekend")).otherwise(F.lit("weekday"))
+
+
 def trips_by_day_type(trips: DataFrame) -> DataFrame:
     """Trips starting on Saturday or Sunday against other days, with shares of all trips.
 
-    ``dayofweek`` numbers Sunday 1 and Saturday 7. The share's total is a window over the
-    grouped result, which has at most two rows.
+    The share's total is a window over the grouped result, which has at most two rows.
     """
-    day_type = F.when(F.dayofweek("start_ts").isin(1, 7), F.lit("weekend")).otherwise(F.lit("weekday"))
-    counts = trips.groupBy(day_type.alias("day_type")).agg(F.count(F.lit(1)).cast("long").alias("n_trips"))
+    counts = trips.groupBy(day_type(F.col("start_ts")).alias("day_type")).agg(F.count(F.lit(1)).cast("long").alias("n_trips"))
     total = F.sum("n_trips").over(Window.partitionBy())
     return counts.select("day_type", "n_trips", (F.col("n_trips") * 100.0 / total).alias("pct_trips"))
 
@@ -55,7 +58,7 @@ def temporal_views(daypart: DataFrame, day_type: DataFrame, hourly: DataFrame) -
         daypart.select(F.lit("daypart").alias("view"), F.col("band_label").alias("bucket"), "n_trips")
         .unionByName(day_type.select(F.lit("day_type").alias("view"), F.col("day_type").alias("bucket"), "n_trips"))
         .unionByName(
-            hourly.select(F.lit("hour").alias("view"), F.date_format("hour_start", "yyyy-MM-dd HH:00").alias("bucket"), "n_trips")
+            hourly.select(F.lit("hour").alias("view"), F.concat(F.substring(F.col("hour_start").cast("string"), 1, 14), F.lit("00")).alias("bucket"), "n_trips")
         )
     )
 
@@ -76,6 +79,22 @@ def sensor_hourly_volume(pings: DataFrame) -> DataFrame:
     )
 
 
+def sensor_gaps(pings: DataFrame, k: int = 10) -> DataFrame:
+    """Each sensor's ``k`` longest silences between successive distinct ping times, longest first.
+
+    Pings are first reduced to distinct times, at most one per second and sensor, so a busy sensor's
+    group is bounded by the period and not by its traffic. Equal silences rank by their start.
+    """
+    times = pings.where(F.col("ts").isNotNull()).select("sensor_id", F.col("ts").alias("to_ts")).distinct()
+    before = F.lag("to_ts").over(Window.partitionBy("sensor_id").orderBy("to_ts"))
+    silences = times.withColumn("from_ts", before).where("from_ts is not null").withColumn(
+        "silence_s", clock_seconds(F.col("to_ts")) - clock_seconds(F.col("from_ts"))
+    )
+    longest = Window.partitionBy("sensor_id").orderBy(F.desc("silence_s"), "from_ts")
+    ranked = silences.withColumn("rank", F.row_number().over(longest)).where(F.col("rank") <= k)
+    return ranked.select("sensor_id", "rank", "from_ts", "to_ts", "silence_s")
+
+
 def pings_by_direction(pings: DataFrame) -> DataFrame:
     """Pings per traffic direction, exact text, NULL as its own row."""
     return pings.groupBy("direction").agg(F.count(F.lit(1)).cast("long").alias("n_pings"))

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from odflow.operators.temporal import daypart_band, daypart_label
 from odflow.operators.trips import moving_trips
 from odflow.settings import NETWORK_CENTRE, NOISE_ZONE, ZONE_PREFIX
 
@@ -91,9 +92,8 @@ def cluster_summary(labelled: DataFrame) -> DataFrame:
 def attach_zones(trips: DataFrame, zones: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """Each trip with the zone and zone centre of both end sensors; unknown sensors drop out.
 
-    ``zones`` is the gold sensor table, one row per sensor. It is broadcast when its size is
-    within the broadcast limit (it has one row per sensor); otherwise both joins shuffle and
-    adaptive execution splits the partitions of very busy sensors. Trip columns named in
+    ``zones`` is the gold sensor table, one row per sensor. Spark broadcasts it if it is small in bytes;
+    otherwise both joins shuffle and adaptive execution splits the partitions of very busy sensors. Trip columns named in
     ``carry`` follow at the end.
     """
     dim = zones.select("sensor_id", "zone", "centroid_lat", "centroid_lon")
@@ -153,6 +153,25 @@ def zone_od_matrix(trips: DataFrame, zones: DataFrame, by: Sequence[str] = ()) -
     )
 
 
+def zone_balance(trips: DataFrame, zones: DataFrame) -> DataFrame:
+    """Departures and arrivals of moving trips per zone, zone centre and six-hour band.
+
+    A trip departs in the band of its start and arrives in that of its end, which can be the next one.
+    """
+    banded = moving_trips(trips).withColumns({"_out": daypart_band(F.col("start_ts")), "_in": daypart_band(F.col("end_ts"))})
+    end = lambda side, band, leaves: F.struct(
+        F.col(f"{side}_zone").alias("zone"), F.col(f"{side}_clat").alias("lat"), F.col(f"{side}_clon").alias("lon"), F.col(band).alias("band"), F.lit(leaves).alias("leaves")
+    )
+    ends = attach_zones(banded, zones, carry=["_out", "_in"]).select(F.inline(F.array(end("origin", "_out", 1), end("dest", "_in", 0))))
+    counted = ends.groupBy("zone", "lat", "lon", "band").agg(
+        F.sum("leaves").cast("long").alias("n_departures"), F.sum(1 - F.col("leaves")).cast("long").alias("n_arrivals")
+    )
+    return counted.select(
+        "zone", "lat", "lon", "band", daypart_label(F.col("band")).alias("band_label"), "n_departures", "n_arrivals",
+        (F.col("n_departures") - F.col("n_arrivals")).alias("net_departures"),
+    )
+
+
 def inter_zone_flows(matrix: DataFrame) -> DataFrame:
     """Matrix rows between differently named zones; noise-to-noise and same-zone rows drop out."""
     return matrix.where(F.col("origin_zone") != F.col("dest_zone"))

@@ -204,6 +204,22 @@ def zone_od_by_daypart_job(spark: SparkSession, folder: str) -> DataFrame:
     return matrix.select("band", TM.daypart_label(F.col("band")).alias("band_label"), *[c for c in matrix.columns if c != "band"])
 
 
+def zone_od_by_day_type_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The zone matrix split into trips that start on weekend days and on weekdays."""
+    trips, zones = _trips_and_zones(spark, folder)
+    return Z.zone_od_matrix(trips.withColumn("day_type", TM.day_type(F.col("start_ts"))), zones, by=["day_type"])
+
+
+def zone_balance_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Departures against arrivals per zone and part of the day."""
+    return Z.zone_balance(*_trips_and_zones(spark, folder))
+
+
+def sensor_gaps_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Each sensor's ten longest silences."""
+    return TM.sensor_gaps(_pings(spark, folder))
+
+
 def trip_lengths_job(spark: SparkSession, folder: str) -> DataFrame:
     """Straight-line length and mean speed of every moving trip."""
     return T.trip_lengths(_trips(spark, folder))

@@ -40,6 +40,9 @@ ZONE_QUERIES = [
     "flow_edges",
     "silhouette",
     "zone_od_by_daypart",
+    "zone_od_by_day_type",
+    "zone_balance",
+    "sensor_gaps",
     "trip_lengths",
 ]
 
@@ -81,6 +84,6 @@ def test_smallest_tables(spark, sf_tiny, name):
 
 
 # The odd tables carry NULLs, repeated rows and repeated keys.
-@pytest.mark.parametrize("name", TRIP_QUERIES + PROFILE_QUERIES + READINGS_QUERIES + ["sensor_catalog", "zone_od_matrix", "zone_od_by_daypart", "trip_lengths"])
+@pytest.mark.parametrize("name", TRIP_QUERIES + PROFILE_QUERIES + READINGS_QUERIES + ["sensor_catalog", "sensor_gaps", "zone_balance", "zone_od_matrix", "zone_od_by_daypart", "trip_lengths"])
 def test_odd_tables(spark, odd_dir, name):
     assert_same(getattr(jobs, f"{name}_job")(spark, odd_dir), odd_dir, reference_sql(name))
