@@ -22,7 +22,7 @@ MAX_REPEATED_PERCENT = 50
 # Characters are judged from 50 words on; word shares settle later.
 MIN_WORDS_FOR_SHARES = 200
 MAX_CHARACTER_DISTANCE = 0.32
-MAX_WORD_DISTANCE = 0.42
+MAX_WORD_DISTANCE = 0.26
 
 SYMBOLS = "[#*$%&|<>]+"
 # Most common words by language code.
