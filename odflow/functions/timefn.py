@@ -33,3 +33,9 @@ def ntz_literal(value: str) -> Column:
 def hour_start(ts: Column) -> Column:
     """``ts`` cut to the whole hour, still without zone."""
     return F.make_timestamp_ntz(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.lit(0), F.lit(0))
+
+
+def week_start(ts: Column, first_day: str) -> Column:
+    """First date of the seven-day period of ``ts``, counted from ``first_day`` in both directions."""
+    first = F.lit(first_day[:10]).cast("date")
+    return F.date_add(first, (F.floor(F.date_diff(F.to_date(ts), first) / 7) * 7).cast("int"))

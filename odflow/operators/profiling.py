@@ -7,13 +7,13 @@ partial aggregation collapse repeated values before the shuffle.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
 
-from odflow.functions.parsing import parse_day_first_time, parse_iso_time
+from odflow.functions.parsing import parse_coordinate, parse_day_first_time, parse_iso_time
 
 
 def string_columns(df: DataFrame) -> list[str]:
@@ -96,6 +96,52 @@ def entity_counts(pings: DataFrame, vehicle: str = "vehicle_id", sensor: str = "
     )
 
 
+# Parts of a column name that tell its role, in the tables' languages, and whole names that do.
+ROLE_PARTS = {"time": ("time", "data"), "lat": ("lat",), "lon": ("lon", "lng"), "vehicle": ("placa",), "sensor": ("sensor", "nserie")}
+ROLE_NAMES = {"vehicle": ("hash",)}
+
+
+def column_roles(columns: Sequence[str], roles: Mapping[str, str] | None = None) -> dict[str, str | None]:
+    """The column of each role: the one given in ``roles``, else the first whose name fits, else None."""
+
+    def fits(column: str, role: str) -> bool:
+        name = column.lower()
+        return name in ROLE_NAMES.get(role, ()) or any(part in name for part in ROLE_PARTS[role])
+
+    unknown = set((roles or {}).values()) - set(columns)
+    if unknown:
+        raise ValueError(f"no such columns: {sorted(unknown)}")
+    return {role: next((c for c in columns if fits(c, role)), None) for role in ROLE_PARTS} | dict(roles or {})
+
+
+def audit_by_column_role(df: DataFrame, name: str, roles: Mapping[str, str] | None = None) -> DataFrame:
+    """One row of bounds and exact distinct counts of a table whose layout is only known by its column names.
+
+    Text times and coordinates are read as the bronze rules read them; missing, NaN and unreadable
+    values are ignored. Bounds are NULL unless the table has a time and both coordinates.
+    """
+    found = column_roles(df.columns, roles)
+    types = dict(df.dtypes)
+
+    def value(role: str, kind: str, parse) -> Column:
+        if not all(found[r] for r in ("time", "lat", "lon")):
+            return F.lit(None).cast(kind)
+        column = F.col(found[role])
+        return parse(column) if types[found[role]] == "string" else column.cast(kind)
+
+    ts = value("time", "timestamp_ntz", parse_day_first_time)
+    lat, lon = [F.nullif(value(r, "double", parse_coordinate), F.lit(float("nan"))) for r in ("lat", "lon")]
+    distinct = lambda role: F.count_distinct(found[role]) if found[role] else F.lit(0)
+    figures = df.agg(
+        F.count(F.lit(1)).cast("long").alias("n_rows"),
+        distinct("vehicle").cast("long").alias("n_vehicles"),
+        distinct("sensor").cast("long").alias("n_sensors"),
+        *[f(c).alias(f"{label}_{n}") for n, c in (("ts", ts), ("lat", lat), ("lon", lon)) for label, f in (("min", F.min), ("max", F.max))],
+    )
+    names = [F.lit(found[r]).cast("string").alias(f"{r}_column") for r in ROLE_PARTS]
+    return figures.select(F.lit(name).alias("table_name"), "n_rows", *names, *figures.columns[1:])
+
+
 def approx_entity_counts(pings: DataFrame, vehicle: str = "vehicle_id", sensor: str = "sensor_id", rsd: float = 0.01) -> DataFrame:
     """Rows exactly, distinct vehicles and sensors by HyperLogLog++ with relative error ``rsd``.
 

@@ -20,7 +20,16 @@ def sensor_catalog(pings: DataFrame) -> DataFrame:
     included. Pings are first counted per reported position, which hashes on the map side; the
     position is then picked from that small table.
     """
-    places = pings.groupBy("sensor_id", "lat", "lon").agg(F.min("ts").alias("ts"), F.count(F.lit(1)).alias("n"))
+    return catalog_of_places(sensor_places(pings))
+
+
+def sensor_places(pings: DataFrame) -> DataFrame:
+    """Each position that a sensor reported, with its earliest time and its pings."""
+    return pings.groupBy("sensor_id", "lat", "lon").agg(F.min("ts").alias("ts"), F.count(F.lit(1)).alias("n"))
+
+
+def catalog_of_places(places: DataFrame) -> DataFrame:
+    """The sensor catalog from :func:`sensor_places`, also from those of several batches together."""
     has_pos = F.col("lat").isNotNull() & F.col("lon").isNotNull()
     return places.groupBy("sensor_id").agg(
         F.min(F.when(has_pos, F.struct("ts", "lat", "lon"))).alias("_p"),

@@ -31,7 +31,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from odflow.functions.geo import haversine_km
-from odflow.functions.timefn import minute_index, ntz_literal
+from odflow.functions.timefn import minute_index, ntz_literal, week_start
 from odflow.settings import GAP_MIN, PERIOD_END, PERIOD_START, SWEEP_GAPS
 
 PING_ORDER = ("ts", "sensor_id", "lat", "lon")
@@ -86,12 +86,15 @@ def _with_minute(pings: DataFrame) -> DataFrame:
     return pings.withColumn("_m", minute_index(F.col("ts")))
 
 
-def minute_rows(pings: DataFrame) -> DataFrame:
-    """One row per (vehicle, minute): ping count and the first and last ping in ping order."""
+def minute_rows(pings: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """One row per (vehicle, minute): ping count and the first and last ping in ping order.
+
+    ``by`` names columns that split a vehicle's pings further, such as the week.
+    """
     order = F.struct(*[F.col(c) for c in PING_ORDER])
     return (
         _with_minute(pings)
-        .groupBy("vehicle_id", "_m")
+        .groupBy("vehicle_id", *by, "_m")
         .agg(
             F.count(F.lit(1)).alias("_n"),
             F.min(order).alias("_first"),
@@ -100,18 +103,14 @@ def minute_rows(pings: DataFrame) -> DataFrame:
     )
 
 
-def _vehicle_window():
-    return Window.partitionBy("vehicle_id").orderBy("_m")
-
-
-def minute_chain(minutes: DataFrame, gaps: Sequence[int]) -> DataFrame:
+def minute_chain(minutes: DataFrame, gaps: Sequence[int], by: Sequence[str] = ()) -> DataFrame:
     """Add, per minute row, the previous minute of the vehicle and the trip number under each gap.
 
     ``_seq_<g>`` counts the vehicle's trip-starting minutes up to this one: a minute starts a trip
     when the vehicle has no earlier minute or the earlier one lies more than ``g`` minute
-    boundaries back.
+    boundaries back. With ``by``, a vehicle is chained anew for each value of those columns.
     """
-    w = _vehicle_window()
+    w = Window.partitionBy("vehicle_id", *by).orderBy("_m")
     chained = minutes.withColumn("_prev_m", F.lag("_m").over(w)).withColumn("_prev_ts", F.lag(F.col("_last.ts")).over(w))
     running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     seqs = {}
@@ -167,6 +166,18 @@ def build_trips(pings: DataFrame, gap_min: int = GAP_MIN, start: str = PERIOD_ST
     return segment_trips(trip_pings(pings, start, end), gap_min)
 
 
+def weekly_trips(pings: DataFrame, gap_min: int = GAP_MIN, first_day: str = PERIOD_START) -> DataFrame:
+    """The trips of every week, each week cut as a period of its own, with ``week_start`` in front.
+
+    Weeks are counted from ``first_day`` in both directions. A minute lies in one week, so all weeks
+    come from one pass over the pings.
+    """
+    by = ["week_start"]
+    known = pings.where(F.col("ts").isNotNull() & F.col("vehicle_id").isNotNull())
+    minutes = minute_rows(known.withColumn("week_start", week_start(F.col("ts"), first_day)), by)
+    return trips_from_minutes(minute_chain(minutes, [gap_min], by), f"_seq_{int(gap_min)}", by)
+
+
 def sweep_trips(
     pings: DataFrame,
     gaps: Sequence[int] = SWEEP_GAPS,
@@ -318,7 +329,11 @@ def top_sensor_corridors(trips: DataFrame, k: int = 10, by: Sequence[str] = ())
     is a global top-k; with ``by`` it ranks within each group, and Spark limits each group
     before the window.
     """
-    counts = trips.groupBy(*by, "origin_sensor", "dest_sensor").agg(F.count(F.lit(1)).cast("long").alias("n_trips"))
+    return rank_corridors(trips.groupBy(*by, "origin_sensor", "dest_sensor").agg(F.count(F.lit(1)).cast("long").alias("n_trips")), k, by)
+
+
+def rank_corridors(counts: DataFrame, k: int = 10, by: Sequence[str] = ()) -> DataFrame:
+    """The ``k`` busiest of already counted sensor pairs, ranked as :func:`top_sensor_corridors` does."""
     order = [F.col("n_trips").desc(), F.col("origin_sensor").asc(), F.col("dest_sensor").asc()]
     if by:
         ranked = counts.withColumn("rank", F.row_number().over(Window.partitionBy(*by).orderBy(*order))).where(F.col("rank") <= k)

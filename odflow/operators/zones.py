@@ -89,13 +89,8 @@ def cluster_summary(labelled: DataFrame) -> DataFrame:
     )
 
 
-def attach_zones(trips: DataFrame, zones: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
-    """Each trip with the zone and zone centre of both end sensors; unknown sensors drop out.
-
-    ``zones`` is the gold sensor table, one row per sensor. Spark broadcasts it if it is small in bytes;
-    otherwise both joins shuffle and adaptive execution splits the partitions of very busy sensors. Trip columns named in
-    ``carry`` follow at the end.
-    """
+def with_end_zones(rows: DataFrame, zones: DataFrame) -> DataFrame:
+    """``rows`` with the zone and zone centre of ``origin_sensor`` and ``dest_sensor``; unknown sensors drop out."""
     dim = zones.select("sensor_id", "zone", "centroid_lat", "centroid_lon")
     origin = dim.select(
         F.col("sensor_id").alias("origin_sensor"),
@@ -109,23 +104,29 @@ def attach_zones(trips: DataFrame, zones: DataFrame, carry: Sequence[str] = ())
         F.col("centroid_lat").alias("dest_clat"),
         F.col("centroid_lon").alias("dest_clon"),
     )
-    return (
-        trips.select("trip_id", "duration_min", "origin_sensor", "dest_sensor", *carry)
-        .join(origin, "origin_sensor")
-        .join(dest, "dest_sensor")
-        .select(
-            "trip_id",
-            "duration_min",
-            "origin_sensor",
-            "origin_zone",
-            "origin_clat",
-            "origin_clon",
-            "dest_sensor",
-            "dest_zone",
-            "dest_clat",
-            "dest_clon",
-            *carry,
-        )
+    return rows.join(origin, "origin_sensor").join(dest, "dest_sensor")
+
+
+def attach_zones(trips: DataFrame, zones: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """Each trip with the zone and zone centre of both end sensors; unknown sensors drop out.
+
+    ``zones`` is the gold sensor table, one row per sensor. Spark broadcasts it if it is small in bytes;
+    otherwise both joins shuffle and adaptive execution splits the partitions of very busy sensors. Trip columns named in
+    ``carry`` follow at the end.
+    """
+    attached = with_end_zones(trips.select("trip_id", "duration_min", "origin_sensor", "dest_sensor", *carry), zones)
+    return attached.select(
+        "trip_id",
+        "duration_min",
+        "origin_sensor",
+        "origin_zone",
+        "origin_clat",
+        "origin_clon",
+        "dest_sensor",
+        "dest_zone",
+        "dest_clat",
+        "dest_clon",
+        *carry,
     )
 
 
@@ -153,6 +154,48 @@ def zone_od_matrix(trips: DataFrame, zones: DataFrame, by: Sequence[str] = ()) -
     )
 
 
+def sensor_pair_counts(trips: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Trips and their summed duration per pair of end sensors and values of ``by``.
+
+    This small table is all that corridor rankings and zone matrices need, so zones can change without
+    another pass over the trips.
+    """
+    return trips.groupBy(*by, "origin_sensor", "dest_sensor").agg(
+        F.count(F.lit(1)).cast("long").alias("n_trips"), F.sum("duration_min").cast("long").alias("total_min")
+    )
+
+
+def matrix_of_pairs(pairs: DataFrame, zones: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The rows of :func:`zone_od_matrix`, from the counts of :func:`sensor_pair_counts`."""
+    ends = [F.col(f"{side}_{have}").alias(f"{side}_{name}") for side in ("origin", "dest") for have, name in (("zone", "zone"), ("clat", "lat"), ("clon", "lon"))]
+    return (
+        with_end_zones(moving_trips(pairs), zones).groupBy(*by, *ends)
+        .agg(F.sum("n_trips").cast("long").alias("n_trips"), (F.sum("total_min") / F.sum("n_trips")).alias("avg_duration_min"))
+    )
+
+
+def radius_figures(labelled: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Per ``radius_m``: zones, noise sensors, the largest zone, and the share of trips between zones.
+
+    ``labelled`` holds the sensors once for each radius; ``pairs`` the counted trips, which do not depend on it.
+    """
+    named = name_zones(labelled)
+    sizes = labelled.groupBy("radius_m", "cluster_id").agg(F.count(F.lit(1)).cast("long").alias("n"))
+    in_zone = F.col("cluster_id") >= 0
+    zoned = sizes.groupBy("radius_m").agg(
+        F.count_if(in_zone).cast("long").alias("n_zones"),
+        F.coalesce(F.sum(F.when(~in_zone, F.col("n"))), F.lit(0)).cast("long").alias("n_noise"),
+        F.coalesce(F.max(F.when(in_zone, F.col("n"))), F.lit(0)).cast("long").alias("largest_zone"),
+    )
+    end = lambda side: named.select("radius_m", F.col("sensor_id").alias(f"{side}_sensor"), F.col("zone").alias(f"{side}_zone"))
+    between = F.when(F.col("origin_zone") != F.col("dest_zone"), F.col("n_trips")).otherwise(0)
+    flows = (
+        moving_trips(pairs).join(end("origin"), "origin_sensor").join(end("dest"), ["radius_m", "dest_sensor"])
+        .groupBy("radius_m").agg((F.sum(between) * 100.0 / F.sum("n_trips")).alias("pct_inter_zone"))
+    )
+    return zoned.join(flows, "radius_m", "left")
+
+
 def zone_balance(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """Departures and arrivals of moving trips per zone, zone centre and six-hour band.
 

@@ -9,6 +9,7 @@ produce layers write them under a fresh folder in the cluster's shared folder (s
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,16 +17,19 @@ from pyspark.sql import functions as F
 from odflow.operators import cleaning as CL
 from odflow.operators import clustering as C
 from odflow.operators import distributions as D
+from odflow.operators import moves as M
 from odflow.operators import profiling as P
 from odflow.operators import sensitivity as SE
 from odflow.operators import spatial as S
 from odflow.operators import temporal as TM
 from odflow.operators import trips as T
+from odflow.operators import weekly as W
 from odflow.operators import zones as Z
-from odflow.session import fresh_dir, shared_dir
-from odflow.settings import BASELINE_GAP, MIN_OVERLAP, N_CLUSTERS, SWEEP_GAPS, TOP_CORRIDORS
+from odflow.session import RoundTables, fresh_dir, shared_dir
+from odflow.settings import BASELINE_GAP, MIN_OVERLAP, N_CLUSTERS, STUDY_RADII_M, SWEEP_GAPS, TOP_CORRIDORS
 from odflow.plans import incremental as INC
 from odflow.plans import layers as L
+from odflow.plans.weekly import WeeklyMatrix
 from odflow.sources.feed import parse_feed_lines
 from odflow.sources.tables import read_layer, read_table, table_path, write_layer
 
@@ -289,6 +293,58 @@ def stability_verdict_job(spark: SparkSession, folder: str) -> DataFrame:
     return SE.stability_verdict(_overlap(spark, folder), BASELINE_GAP, MIN_OVERLAP)
 
 
+def radius_sensitivity_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Zones, noise, separation and traffic between zones under each zoning radius, written as a table."""
+    tables = RoundTables(spark, "radius")
+    shared_dir(spark)
+    points = _points(spark, folder)
+    pairs = tables.keep(Z.sensor_pair_counts(_trips(spark, folder)))
+
+    def zoned(radius_m: int) -> tuple[DataFrame, DataFrame]:
+        labelled = C.dbscan_zones(points, radius_m / 1000).withColumn("radius_m", F.lit(radius_m)).checkpoint(eager=True)
+        return labelled, C.silhouette(labelled).select(F.lit(radius_m).alias("radius_m"), "silhouette")
+
+    # The radii are independent; their small rounds are submitted together.
+    with ThreadPoolExecutor(max_workers=len(STUDY_RADII_M)) as pool:
+        labelled, scores = [reduce(DataFrame.unionByName, parts) for parts in zip(*pool.map(zoned, STUDY_RADII_M))]
+    figures = Z.radius_figures(labelled.withColumnRenamed("id", "sensor_id"), pairs).join(scores, "radius_m")
+    out = f"{fresh_dir(spark, 'analysis')}/radius_sensitivity"
+    write_layer(figures.select("radius_m", "n_zones", "n_noise", "largest_zone", "silhouette", "pct_inter_zone"), out)
+    return read_layer(spark, out)
+
+
+# --- weeks -----------------------------------------------------------------------------------
+
+
+def weekly_od_validation_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Each week's traffic against the first week's, written as a table."""
+    trips = T.weekly_trips(_pings(spark, folder)).withColumn("start_date", F.to_date("start_ts"))
+    pairs = RoundTables(spark, "weeks").keep(Z.sensor_pair_counts(trips, ["week_start", "start_date"]))
+    out = f"{fresh_dir(spark, 'analysis')}/weekly_validation"
+    write_layer(W.weekly_validation(pairs, _zones(spark, folder)), out)
+    return read_layer(spark, out)
+
+
+def weekly_od_refresh_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The zone matrix of every week after taking all readings, one batch per week of landing."""
+    store = WeeklyMatrix(spark, fresh_dir(spark, "weekly"))
+    store.run(_readings(spark, folder))
+    return store.matrix().select("week_start", *Z.MATRIX_KEYS, "n_trips", "avg_duration_min")
+
+
+# --- moves between sensors -------------------------------------------------------------------
+
+
+def implausible_plates_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Plates with moves that no vehicle could make."""
+    return M.implausible_plates(_pings(spark, folder))
+
+
+def corridor_travel_times_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Median travel time per link and hour of the day."""
+    return M.corridor_travel_times(_pings(spark, folder))
+
+
 # --- time views ------------------------------------------------------------------------------
 
 
@@ -369,6 +425,12 @@ def entity_counts_job(spark: SparkSession, folder: str) -> DataFrame:
     return P.entity_counts(_pings(spark, folder))
 
 
+def audit_by_column_role_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Bounds and distinct counts of the three source tables, by columns found by name."""
+    known = {"pings": {"time": "ts", "vehicle": "vehicle_id"}, "readings": {"vehicle": "plate"}, "feed_lines": {}}
+    return reduce(DataFrame.unionByName, [P.audit_by_column_role(read_table(spark, folder, name), name, roles) for name, roles in known.items()])
+
+
 def approx_entity_counts_job(spark: SparkSession, folder: str) -> DataFrame:
     """Pings exactly, vehicles and sensors approximately."""
     return P.approx_entity_counts(_pings(spark, folder))

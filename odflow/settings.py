@@ -50,3 +50,9 @@ FEED_COLUMNS = (
     "speed",
     "speed_limit",
 )
+
+# A straight-line speed between two sensors that no vehicle reaches, in km/h.
+MAX_KMH = 200.0
+
+# Zoning radii of the radius study, in metres.
+STUDY_RADII_M = (500, 1000, 2000, 3000, 5000)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import os
 
@@ -34,6 +35,8 @@ def _norm(value):
         return _norm(value.tolist())
     if isinstance(value, pd.Timestamp):
         return value.to_pydatetime().replace(tzinfo=None)
+    if type(value) is dt.date:
+        return dt.datetime(value.year, value.month, value.day)
     return value
 
 

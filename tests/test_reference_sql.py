@@ -44,6 +44,9 @@ ZONE_QUERIES = [
     "zone_balance",
     "sensor_gaps",
     "trip_lengths",
+    "implausible_plates",
+    "corridor_travel_times",
+    "weekly_od_validation",
 ]
 
 STUDY_QUERIES = ["baseline_variation", "corridor_overlap", "sensitivity_report", "stability_verdict"]
@@ -72,6 +75,7 @@ READINGS_QUERIES = [
     "clean_readings",
     "validate_readings",
     "readings_audit",
+    "audit_by_column_role",
     "od_matrix_end_to_end",
 ]
 
@@ -84,6 +88,6 @@ def test_smallest_tables(spark, sf_tiny, name):
 
 
 # The odd tables carry NULLs, repeated rows and repeated keys.
-@pytest.mark.parametrize("name", TRIP_QUERIES + PROFILE_QUERIES + READINGS_QUERIES + ["sensor_catalog", "sensor_gaps", "zone_balance", "zone_od_matrix", "zone_od_by_daypart", "trip_lengths"])
+@pytest.mark.parametrize("name", TRIP_QUERIES + PROFILE_QUERIES + READINGS_QUERIES + ["sensor_catalog", "sensor_gaps", "zone_balance", "zone_od_matrix", "zone_od_by_daypart", "trip_lengths", "implausible_plates", "corridor_travel_times", "weekly_od_validation"])
 def test_odd_tables(spark, odd_dir, name):
     assert_same(getattr(jobs, f"{name}_job")(spark, odd_dir), odd_dir, reference_sql(name))
