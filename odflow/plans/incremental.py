@@ -25,7 +25,6 @@ from its minute rows alone.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,6 +39,16 @@ from odflow.settings import GAP_MIN, PERIOD_END, PERIOD_START
 BATCH = "batch"
 READING_DATE = "reading_date"
 
+# Batches of trips that are kept apart before they are written together.
+COMPACT_AFTER = 24
+
+_PING = "struct<ts: timestamp_ntz, sensor_id: string, lat: double, lon: double>"
+STORE_SCHEMAS = {
+    "minutes": f"vehicle_id string, _m bigint, _n bigint, _first {_PING}, _last {_PING}",
+    "trips": f"{T.TRIPS_SCHEMA}, version int",
+    "hour_counts": "hour_start timestamp_ntz, n_trips bigint",
+}
+
 
 def load_days(readings: DataFrame) -> list[dt.date]:
     """The calendar days on which readings landed, in order; one row per day reaches the driver."""
@@ -146,22 +155,20 @@ class IncrementalBronze:
 class TripStore:
     """Trips of the period, kept equal to a full rebuild while pings arrive in batches.
 
-    Layout under ``root``: versioned folders ``minutes/v=N``, ``trips/v=N`` and
-    ``hour_counts/v=N``, and ``_applied``, a commit log whose entries record each applied batch
-    and the version that holds the tables after it. Batches carry increasing numbers (a bronze batch, or a
-    streaming micro-batch id); a batch at or below the recorded one is skipped, which makes
-    replaying a batch after a restart harmless.
+    A batch only adds rows, in a folder ``v=<batch>`` of each table under ``root``:
 
-    Per batch, with ``A`` the vehicles that have period pings in it:
+    * ``minutes``: the minute rows of its own pings; those of one (vehicle, minute) add up;
+    * ``trips``: the rebuilt trips of the vehicles it touches. A vehicle's current trips are those of
+      its latest ``version``;
+    * ``hour_counts``: by how much it changes the trip starts of each hour.
 
-    * minute rows: previous rows and the batch's rows are merged per (vehicle, minute);
-    * trips: previous trips of vehicles outside ``A`` plus the rebuilt trips of ``A``;
-    * hour counts: previous counts, minus the hours of ``A``'s previous trips, plus the hours of
-      its rebuilt trips; hours that reach zero disappear.
+    What a batch writes thus follows its own size and not the store's. After ``COMPACT_AFTER`` batches the
+    tables are written together once, as ``whole=<batch>``, so that readers never open many small files.
 
-    Each version is written in full and read back before the next table uses it, so lineage
-    never grows across batches. Folders of superseded versions made by this object are removed
-    once the new version is recorded.
+    ``_applied`` is a commit log with one entry per batch that lists the folders holding the tables after it.
+    Batches carry increasing numbers (a bronze batch, or a streaming micro-batch id); a batch at or below
+    the recorded one is skipped, which makes replaying it after a restart harmless. Folders that
+    this object made are removed once they are written together.
     """
 
     def __init__(
@@ -182,40 +189,30 @@ class TripStore:
 
     # -- state ------------------------------------------------------------------------------
 
-    def state(self) -> tuple[int, int]:
-        """(last applied batch, version holding the tables); (-1, -1) before the first batch."""
+    def state(self) -> tuple[int, list[str]]:
+        """Last applied batch, and the folders that hold each table; (-1, []) before the first batch."""
         last = self._log.latest()
-        if last is None:
-            return -1, -1
-        return last[0], int(last[1])
-
-    def _path(self, table: str, version: int) -> str:
-        return f"{self.root}/{table}/v={version}"
+        return (last[0], last[1].split()) if last else (-1, [])
 
-    def _read(self, table: str, version: int) -> DataFrame | None:
-        return None if version < 0 else self.spark.read.parquet(self._path(table, version))
+    def _read(self, table: str, parts: list[str]) -> DataFrame:
+        if not parts:
+            return self.spark.createDataFrame([], STORE_SCHEMAS[table])
+        return self.spark.read.schema(STORE_SCHEMAS[table]).parquet(*[f"{self.root}/{table}/{part}" for part in parts])
 
-    def _write(self, df: DataFrame, table: str, version: int) -> DataFrame:
-        path = self._path(table, version)
-        df.write.mode("overwrite").parquet(path)
-        self._made.add(path)
-        return self.spark.read.parquet(path)
+    def _write(self, df: DataFrame, table: str, part: str) -> DataFrame:
+        df.write.mode("overwrite").parquet(f"{self.root}/{table}/{part}")
+        self._made.add(part)
+        return self._read(table, [part])
 
     # -- reading ----------------------------------------------------------------------------
 
     def trips(self) -> DataFrame:
         """The current trips, columns as the full trip build returns them."""
-        df = self._read("trips", self.state()[1])
-        if df is None:
-            return self.spark.createDataFrame([], T.TRIPS_SCHEMA)
-        return df.select(*T.TRIP_COLUMNS)
+        return _latest_trips(self._read("trips", self.state()[1])).select(*T.TRIP_COLUMNS)
 
     def hour_counts(self) -> DataFrame:
         """Trip starts per calendar hour of the current trips; hours without a start are absent."""
-        df = self._read("hour_counts", self.state()[1])
-        if df is None:
-            return self.spark.createDataFrame([], "hour_start timestamp_ntz, n_trips bigint")
-        return df.select("hour_start", "n_trips")
+        return _summed_hours(self._read("hour_counts", self.state()[1]))
 
     # -- merging ----------------------------------------------------------------------------
 
@@ -225,59 +222,56 @@ class TripStore:
         ``pings`` has the bronze columns; rows outside the period or without a plate are
         ignored, as the full trip build ignores them.
         """
-        applied, version = self.state()
+        applied, parts = self.state()
         if batch <= applied:
             return False
         period = T.trip_pings(pings, self.start, self.end)
         if period.isEmpty():
             # Nothing of the period landed: the tables stay as they are.
-            self._commit(batch, version)
+            self._log.record(batch, " ".join(parts))
             return True
-        staged = self._write(T.minute_rows(period), "batch_minutes", batch)
-        affected = staged.select("vehicle_id").distinct()
-
-        old_minutes = self._read("minutes", version)
-        both = staged if old_minutes is None else old_minutes.unionByName(staged)
-        merged = both.groupBy("vehicle_id", "_m").agg(
-            F.sum("_n").cast("long").alias("_n"),
-            F.min("_first").alias("_first"),
-            F.max("_last").alias("_last"),
-        )
-        minutes = self._write(merged, "minutes", batch)
-
-        seq = f"_seq_{self.gap_min}"
-        chain = T.minute_chain(minutes.join(affected, "vehicle_id", "left_semi"), [self.gap_min])
-        rebuilt = T.trips_from_minutes(chain, seq)
-        old_trips = self._read("trips", version)
-        kept = None if old_trips is None else old_trips.join(affected, "vehicle_id", "left_anti")
-        trips = rebuilt if kept is None else kept.select(*T.TRIP_COLUMNS).unionByName(rebuilt)
-        self._write(trips.select(*T.TRIP_COLUMNS), "trips", batch)
-
-        # Rebuilt trips are read back from the version just written, so the counts below and
-        # the stored trips come from one computation of the chain.
-        new_trips = self._read("trips", batch).join(affected, "vehicle_id", "left_semi")
-        deltas = [_hour_delta(new_trips, 1)]
-        if old_trips is not None:
-            deltas.append(_hour_delta(old_trips.join(affected, "vehicle_id", "left_semi"), -1))
-        old_counts = self._read("hour_counts", version)
-        if old_counts is not None:
-            deltas.append(old_counts.select("hour_start", "n_trips"))
-        counts = _union_all(deltas).groupBy("hour_start").agg(F.sum("n_trips").cast("long").alias("n_trips"))
-        self._write(counts.where(F.col("n_trips") > 0), "hour_counts", batch)
-
-        self._commit(batch, batch)
-        for table in ("minutes", "trips", "hour_counts"):
-            self._drop(self._path(table, version))
-        self._drop(self._path("batch_minutes", batch))
+        part = f"v={batch}"
+        affected = self._write(T.minute_rows(period), "minutes", part).select("vehicle_id").distinct()
+        minutes = _merged_minutes(self._read("minutes", [*parts, part]).join(affected, "vehicle_id", "left_semi"))
+        chain = T.minute_chain(minutes, [self.gap_min])
+        rebuilt = self._write(T.trips_from_minutes(chain, f"_seq_{self.gap_min}").withColumn("version", F.lit(batch)), "trips", part)
+        replaced = _latest_trips(self._read("trips", parts).join(affected, "vehicle_id", "left_semi"))
+        change = _hour_delta(rebuilt, 1).unionByName(_hour_delta(replaced, -1))
+        self._write(change.groupBy("hour_start").agg(F.sum("n_trips").alias("n_trips")).where("n_trips != 0"), "hour_counts", part)
+        parts = [*parts, part]
+        old = []
+        if len(parts) > COMPACT_AFTER:
+            old, parts = parts, [self._compact(parts, batch)]
+        self._log.record(batch, " ".join(parts))
+        for name in self._made.intersection(old):
+            for table in STORE_SCHEMAS:
+                remove_path(self.spark, f"{self.root}/{table}/{name}")
+        self._made.difference_update(old)
         return True
 
-    def _commit(self, batch: int, version: int) -> None:
-        self._log.record(batch, str(version))
+    def _compact(self, parts: list[str], batch: int) -> str:
+        """Write each table in one piece, without replaced trips."""
+        whole = f"whole={batch}"
+        for table, current in (("minutes", _merged_minutes), ("trips", _latest_trips), ("hour_counts", _summed_hours)):
+            self._write(current(self._read(table, parts)), table, whole)
+        return whole
+
+
+def _merged_minutes(minutes: DataFrame) -> DataFrame:
+    return minutes.groupBy("vehicle_id", "_m").agg(
+        F.sum("_n").cast("long").alias("_n"),
+        F.min("_first").alias("_first"),
+        F.max("_last").alias("_last"),
+    )
+
+
+def _latest_trips(trips: DataFrame) -> DataFrame:
+    """The trips of each vehicle's latest version."""
+    return trips.join(trips.groupBy("vehicle_id").agg(F.max("version").alias("version")), ["vehicle_id", "version"])
 
-    def _drop(self, path: str) -> None:
-        if path in self._made:
-            remove_path(self.spark, path)
-            self._made.discard(path)
+
+def _summed_hours(changes: DataFrame) -> DataFrame:
+    return changes.groupBy("hour_start").agg(F.sum("n_trips").cast("long").alias("n_trips")).where("n_trips > 0")
 
 
 def _hour_delta(trips: DataFrame, sign: int) -> DataFrame:
@@ -286,14 +280,6 @@ def _hour_delta(trips: DataFrame, sign: int) -> DataFrame:
     )
 
 
-def _union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    frames = list(frames)
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
-
-
 def upsert_late_trips(
     spark: SparkSession,
     readings: DataFrame,

@@ -130,3 +130,23 @@ def test_commit_log_is_append_only(spark):
     assert log.latest() == (5, "five")
     log.record(12, "twelve")
     assert log.latest() == (12, "twelve")
+
+
+def test_trip_store_writes_what_a_batch_touches(spark, monkeypatch):
+    monkeypatch.setattr(INC, "COMPACT_AFTER", 2)
+    root = fresh_dir(spark, "test-appends")
+    store = INC.TripStore(spark, root)
+    # Made-up pings: plate P0 in the first batch with nine others, then alone.
+    ping = lambda plate, minute: ("S1" if minute % 2 else "S2", "x", "N/S", dt.datetime(2026, 1, 1, 8, minute), -19.0, -43.0, plate, 50.0, 60.0)
+    batches = [[ping(f"P{i}", m) for i in range(10) for m in (1, 2)], [ping("P0", 10)], [ping("P0", 5)], [ping("P1", 20)]]
+    frames = [spark.createDataFrame(rows, CL.BRONZE_SCHEMA) for rows in batches]
+    seen = frames[0].limit(0)
+    for batch, frame in enumerate(frames):
+        assert store.apply(frame, batch) and not store.apply(frame, batch)
+        seen = seen.unionByName(frame)
+        _same(store.trips(), T.build_trips(seen))
+        _same(store.hour_counts(), TM.trips_by_hour(T.build_trips(seen)))
+        if batch == 1:
+            assert [r.vehicle_id for r in spark.read.parquet(f"{root}/trips/v=1").collect()] == ["P0"]
+            assert spark.read.parquet(f"{root}/minutes/v=1").count() == 1
+    assert store.state() == (3, ["whole=2", "v=3"])
