@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from odflow.operators.trips import sweep_trips, top_sensor_corridors, trip_statistics
-from odflow.session import shared_dir
+from odflow.session import RoundTables
 from odflow.settings import BASELINE_GAP, MIN_OVERLAP, PERIOD_END, PERIOD_START, SWEEP_GAPS, TOP_CORRIDORS
 
 
@@ -72,12 +72,12 @@ def sensitivity_report(
     """The threshold study: trip statistics, top corridors, change and overlap per threshold.
 
     The baseline must be one of the thresholds. Trip and vehicle ids do not appear. The swept
-    trips feed four summaries and two baseline lookups, so they are checkpointed once into the
-    shared folder instead of being segmented again for each.
+    trips feed four summaries and two baseline lookups, so the columns these need are written once into
+    the shared folder instead of being segmented again for each.
     """
     _check_baseline(gaps, baseline)
-    shared_dir(pings.sparkSession)
-    swept = sweep_trips(pings, gaps, start, end).checkpoint(eager=True)
+    swept = sweep_trips(pings, gaps, start, end).select("gap_min", "duration_min", "n_pings", "origin_sensor", "dest_sensor")
+    swept = RoundTables(pings.sparkSession, "sweep").keep(swept)
     stats = trip_statistics(swept, by=["gap_min"])
     lists = corridor_lists(top_sensor_corridors(swept, k=k, by=["gap_min"]))
     variation = baseline_variation(trip_counts(swept, gaps), baseline)

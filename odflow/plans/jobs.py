@@ -136,7 +136,8 @@ def _trips_and_zones(spark: SparkSession, folder: str) -> tuple[DataFrame, DataF
     """
     shared_dir(spark)
     with ThreadPoolExecutor(max_workers=2) as pool:
-        trips = pool.submit(lambda: _trips(spark, folder).checkpoint(eager=True))
+        # A written table, unlike a checkpoint, lets each reader take only the columns it needs.
+        trips = pool.submit(lambda: RoundTables(spark, "trips").keep(_trips(spark, folder)))
         zones = pool.submit(_zones, spark, folder)
         return trips.result(), zones.result()
 
@@ -366,7 +367,7 @@ def trips_by_hour_job(spark: SparkSession, folder: str) -> DataFrame:
 def temporal_profile_job(spark: SparkSession, folder: str) -> DataFrame:
     """The three time views from trips built once, each written as a table, returned as one table."""
     out = fresh_dir(spark, "temporal")
-    trips = _trips(spark, folder).checkpoint(eager=True)
+    trips = RoundTables(spark, "trips").keep(_trips(spark, folder).select("start_ts"))
     _write_together(
         [
             (TM.trips_by_daypart(trips), f"{out}/trips_by_daypart"),
