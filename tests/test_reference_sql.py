@@ -22,6 +22,7 @@ TRIP_QUERIES = [
     "trips_by_daypart",
     "trips_by_day_type",
     "trips_by_hour",
+    "temporal_profile",
 ]
 
 ZONE_QUERIES = [
@@ -38,6 +39,7 @@ ZONE_QUERIES = [
     "top_zone_corridors",
     "zone_nodes",
     "flow_edges",
+    "map_layers",
     "silhouette",
     "zone_od_by_daypart",
     "zone_od_by_day_type",
