@@ -21,10 +21,8 @@ BRONZE_SCHEMA = (
     "vehicle_id string, speed double, speed_limit double"
 )
 
-QUARANTINE_SCHEMA = (
-    "sensor_serial string, address string, direction string, traffic_time string, latitude string, "
-    "longitude string, plate string, speed double, speed_limit double, reason string"
-)
+# Bronze and its quarantine as they are written together, without the columns they are partitioned by.
+LAYER_SCHEMA = f"{BRONZE_SCHEMA}, traffic_time string, latitude string, longitude string, reason string"
 
 # Validation rules, in report order, and the raw column each one checks.
 RULES = ("traffic_time", "latitude", "longitude", "plate")
@@ -72,18 +70,33 @@ def _reason(ts: Column, lat: Column, lon: Column) -> Column:
     )
 
 
-def clean_readings(readings: DataFrame, carry: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
-    """Type raw readings into bronze pings; return ``(bronze, quarantine)``.
+def typed_layer(readings: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """Every raw reading once, typed, with the columns ``quarantined`` and ``reading_date`` to partition by.
 
-    A row whose time or either coordinate does not parse goes to the quarantine, with its raw
-    values and the reason; every other row is kept, repeats included. Output rows plus
-    quarantined rows equal input rows. Columns named in ``carry`` (for example a load date) are
-    passed through unchanged at the end of both outputs.
+    Written as one table, it holds bronze and the quarantine after a single pass over the readings:
+    :func:`bronze_rows` and :func:`quarantined_rows` each read their own partitions. Raw texts and
+    the reason are kept for quarantined rows only, which have no reading date.
     """
-    typed = _typed(readings, carry)
-    ok = F.col("ts").isNotNull() & F.col("lat").isNotNull() & F.col("lon").isNotNull()
-    bronze = typed.where(ok).select(*BRONZE_COLUMNS, *carry)
-    quarantine = typed.where(~ok).select(
+    ts, lat, lon, bad = (F.col(c) for c in ("ts", "lat", "lon", "quarantined"))
+    flagged = _typed(readings, carry).withColumn("quarantined", ts.isNull() | lat.isNull() | lon.isNull())
+    return flagged.select(
+        *BRONZE_COLUMNS,
+        *[F.when(bad, F.col(c)).alias(c) for c in ("traffic_time", "latitude", "longitude")],
+        F.when(bad, _reason(ts, lat, lon)).alias("reason"),
+        *carry,
+        "quarantined",
+        F.when(~bad, F.to_date(ts)).alias("reading_date"),
+    )
+
+
+def bronze_rows(layer: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """The bronze pings of a typed layer."""
+    return layer.where(~F.col("quarantined")).select(*BRONZE_COLUMNS, *carry)
+
+
+def quarantined_rows(layer: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """The quarantined readings of a typed layer, with their raw values and the reason."""
+    return layer.where("quarantined").select(
         F.col("sensor_id").alias("sensor_serial"),
         "address",
         "direction",
@@ -93,15 +106,21 @@ def clean_readings(readings: DataFrame, carry: Sequence[str] = ()) -> tuple[Data
         F.col("vehicle_id").alias("plate"),
         "speed",
         "speed_limit",
-        _reason(F.col("ts"), F.col("lat"), F.col("lon")).alias("reason"),
+        "reason",
         *carry,
     )
-    return bronze, quarantine
 
 
-def with_reading_date(bronze: DataFrame) -> DataFrame:
-    """Bronze with its partition column, the reading date."""
-    return bronze.withColumn("reading_date", F.to_date("ts"))
+def clean_readings(readings: DataFrame, carry: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
+    """Type raw readings into bronze pings; return ``(bronze, quarantine)``.
+
+    A row whose time or either coordinate does not parse goes to the quarantine, with its raw
+    values and the reason; every other row is kept, repeats included. Output rows plus
+    quarantined rows equal input rows. Columns named in ``carry`` (for example a load date) are
+    passed through unchanged at the end of both outputs.
+    """
+    layer = typed_layer(readings, carry)
+    return bronze_rows(layer, carry), quarantined_rows(layer, carry)
 
 
 def validate_readings(readings: DataFrame) -> DataFrame:

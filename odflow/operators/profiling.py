@@ -45,12 +45,8 @@ def table_overview(df: DataFrame) -> DataFrame:
     )
 
 
-def null_profile(df: DataFrame, count_nan: bool = False) -> DataFrame:
-    """Missing values per column, count and percentage of rows, in one pass.
-
-    Only NULL counts as missing by default; empty text and NaN are values. With ``count_nan``
-    NaN in floating columns counts as missing too.
-    """
+def null_counts(df: DataFrame, count_nan: bool = False) -> list[Column]:
+    """Aggregates that count the missing values of each column, in column order."""
     float_cols = {f.name for f in df.schema.fields if f.dataType.typeName() in ("double", "float")}
 
     def missing(c: str) -> Column:
@@ -59,12 +55,24 @@ def null_profile(df: DataFrame, count_nan: bool = False) -> DataFrame:
             cond = cond | F.isnan(F.col(c))
         return F.count_if(cond).cast("long")
 
-    aggs = [F.count(F.lit(1)).cast("long").alias("_n")] + [missing(c).alias(f"_m{i}") for i, c in enumerate(df.columns)]
-    wide = df.agg(*aggs)
-    structs = [F.struct(F.lit(c).alias("column_name"), F.col(f"_m{i}").alias("n_null")) for i, c in enumerate(df.columns)]
-    rows = _rows(wide, structs, keep=["_n"])
-    pct = F.coalesce(F.try_divide(F.col("n_null") * 100.0, F.col("_n")), F.lit(0.0))
-    return rows.select("column_name", "n_null", pct.alias("pct_null"))
+    return [missing(c) for c in df.columns]
+
+
+def null_profile_rows(counted: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """One row per column from a single row with ``n_rows`` and ``nulls``, the counts in column order."""
+    structs = [F.struct(F.lit(c).alias("column_name"), F.col("nulls")[i].alias("n_null")) for i, c in enumerate(columns)]
+    pct = F.coalesce(F.try_divide(F.col("n_null") * 100.0, F.col("n_rows")), F.lit(0.0))
+    return _rows(counted, structs, keep=["n_rows"]).select("column_name", "n_null", pct.alias("pct_null"))
+
+
+def null_profile(df: DataFrame, count_nan: bool = False) -> DataFrame:
+    """Missing values per column, count and percentage of rows, in one pass.
+
+    Only NULL counts as missing by default; empty text and NaN are values. With ``count_nan``
+    NaN in floating columns counts as missing too.
+    """
+    counted = df.agg(F.count(F.lit(1)).alias("n_rows"), F.array(*null_counts(df, count_nan)).alias("nulls"))
+    return null_profile_rows(counted, df.columns)
 
 
 def rank_null_columns(profile: DataFrame) -> DataFrame:

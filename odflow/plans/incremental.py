@@ -25,7 +25,6 @@ from its minute rows alone.
 from __future__ import annotations
 
 import datetime as dt
-from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,7 +32,7 @@ from pyspark.sql import functions as F
 from odflow.functions.timefn import hour_start, ntz_literal
 from odflow.operators import cleaning as CL
 from odflow.operators import trips as T
-from odflow.session import CommitLog, path_exists, remove_path
+from odflow.session import CommitLog, remove_path
 from odflow.settings import GAP_MIN, PERIOD_END, PERIOD_START
 
 BATCH = "batch"
@@ -58,8 +57,8 @@ def load_days(readings: DataFrame) -> list[dt.date]:
 class IncrementalBronze:
     """Bronze appended in load-time batches, with the last load time taken recorded durably.
 
-    Layout under ``root``: ``pings`` partitioned by batch and reading date, ``quarantine``
-    partitioned by batch, and ``_loaded``, a commit log with one entry per batch that holds the
+    Layout under ``root``: ``readings``, the typed layer of all batches partitioned by batch, whether rows
+    are quarantined, and reading date; and ``_loaded``, a commit log with one entry per batch that holds the
     exact ``loaded_at`` up to which rows are in. The next batch starts right after that time, so
     readings that land later on the same day are taken by the next run.
 
@@ -70,8 +69,7 @@ class IncrementalBronze:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.pings_path = f"{self.root}/pings"
-        self.quarantine_path = f"{self.root}/quarantine"
+        self.path = f"{self.root}/readings"
         self._log = CommitLog(spark, f"{self.root}/_loaded")
 
     def state(self) -> tuple[int, dt.datetime | None]:
@@ -90,22 +88,9 @@ class IncrementalBronze:
 
     def write_batch(self, readings: DataFrame, batch: int) -> None:
         """Type and write ``readings`` as a batch without recording it."""
-        bronze, quarantine = CL.clean_readings(readings.withColumn(BATCH, F.lit(batch)), carry=[BATCH])
-        dated = CL.with_reading_date(bronze).sortWithinPartitions(READING_DATE)
-        writes = (
-            lambda: dated.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(BATCH, READING_DATE)
-            .parquet(self.pings_path),
-            lambda: quarantine.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(BATCH)
-            .parquet(self.quarantine_path),
-        )
-        # The two outputs read the batch on their own; their jobs are submitted together.
-        with ThreadPoolExecutor(max_workers=2) as pool:
-            for done in [pool.submit(w) for w in writes]:
-                done.result()
+        partitions = [BATCH, "quarantined", READING_DATE]
+        layer = CL.typed_layer(readings.withColumn(BATCH, F.lit(batch)), carry=[BATCH]).sortWithinPartitions(*partitions)
+        layer.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partitions).parquet(self.path)
 
     def append(self, readings: DataFrame, through: dt.date) -> bool:
         """Append what landed since the last batch and up to the end of ``through``; False when nothing did.
@@ -131,25 +116,25 @@ class IncrementalBronze:
         days = load_days(self.unloaded(readings))[:max_batches]
         return sum(self.append(readings, day) for day in days)
 
-    def pings(self, batch: int | None = None) -> DataFrame:
-        """Recorded bronze pings with their batch and reading date, of one batch or all."""
+    def _recorded(self, batch: int | None = None) -> DataFrame:
         done = self.state()[0]
-        schema = f"{CL.BRONZE_SCHEMA}, {BATCH} int, {READING_DATE} date"
-        if done < 0 or not path_exists(self.spark, self.pings_path):
+        schema = f"{CL.LAYER_SCHEMA}, {BATCH} int, quarantined boolean, {READING_DATE} date"
+        if done < 0:
             return self.spark.createDataFrame([], schema)
-        df = self.spark.read.schema(schema).parquet(self.pings_path)
+        df = self.spark.read.schema(schema).parquet(self.path)
         return df.where(F.col(BATCH) <= done) if batch is None else df.where(F.col(BATCH) == min(batch, done))
 
+    def pings(self, batch: int | None = None) -> DataFrame:
+        """Recorded bronze pings with their batch and reading date, of one batch or all."""
+        return CL.bronze_rows(self._recorded(batch), [BATCH, READING_DATE])
+
     def table(self) -> DataFrame:
         """Bronze as the full cleaning run returns it: the bronze columns of all recorded batches."""
-        return self.pings().select(*CL.BRONZE_COLUMNS)
+        return CL.bronze_rows(self._recorded())
 
     def quarantine(self) -> DataFrame:
-        done = self.state()[0]
-        schema = f"{CL.QUARANTINE_SCHEMA}, {BATCH} int"
-        if done < 0 or not path_exists(self.spark, self.quarantine_path):
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(self.quarantine_path).where(F.col(BATCH) <= done)
+        """Recorded readings that did not parse, with their batch."""
+        return CL.quarantined_rows(self._recorded(), [BATCH])
 
 
 class TripStore:

@@ -508,8 +508,8 @@ def parse_event_time_job(spark: SparkSession, folder: str) -> DataFrame:
 def clean_readings_job(spark: SparkSession, folder: str) -> DataFrame:
     """Bronze from all readings, written partitioned by reading date, with its quarantine."""
     out = fresh_dir(spark, "bronze")
-    L.write_bronze(_readings(spark, folder), f"{out}/pings", f"{out}/quarantine")
-    return L.read_bronze(spark, f"{out}/pings").select(*CL.BRONZE_COLUMNS)
+    L.write_bronze(_readings(spark, folder), out)
+    return L.read_bronze(spark, out).select(*CL.BRONZE_COLUMNS)
 
 
 def validate_readings_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -16,36 +16,37 @@ from odflow.operators import cleaning as CL
 from odflow.operators import trips as T
 from odflow.operators import zones as Z
 from odflow.operators.clustering import dbscan_zones
-from odflow.operators.profiling import null_profile
+from odflow.operators.profiling import null_counts, null_profile_rows
 from odflow.operators.spatial import located_points, sensor_catalog
-from odflow.session import path_exists, shared_dir
+from odflow.session import RoundTables, path_exists, shared_dir
 from odflow.settings import EPS_KM, GAP_MIN, MIN_SAMPLES, PERIOD_END, PERIOD_START, SAMPLE_FRACTION
 from odflow.sources.feed import parse_feed_lines
 from odflow.sources.tables import publish_layer, read_layer, write_layer
 
 
-def write_bronze(readings: DataFrame, bronze_path: str, quarantine_path: str, mode: str = "overwrite") -> None:
-    """Type readings and write bronze partitioned by reading date, plus the quarantine.
+def write_bronze(readings: DataFrame, path: str, mode: str = "overwrite") -> None:
+    """Type readings and write bronze by reading date, with the quarantine in a partition of its own.
 
-    Rows are sorted by date within each task before writing, so a task keeps one file open at
-    a time and writes one file per date it holds; no shuffle is added, and a busy date is
-    spread over all tasks instead of landing in one.
+    One pass reads and parses each reading once. Rows are sorted by partition within each task
+    before writing, so a task keeps one file open at a time and writes one file per date it
+    holds; no shuffle is added, and a busy date is spread over all tasks instead of landing in one.
     """
-    bronze, quarantine = CL.clean_readings(readings)
-    dated = CL.with_reading_date(bronze).sortWithinPartitions("reading_date")
-    # Both outputs read the raw readings on their own; their jobs are submitted together.
-    with ThreadPoolExecutor(max_workers=2) as pool:
-        writes = [
-            pool.submit(write_layer, dated, bronze_path, ["reading_date"], mode),
-            pool.submit(write_layer, quarantine, quarantine_path, (), mode),
-        ]
-        for done in writes:
-            done.result()
+    partitions = ["quarantined", "reading_date"]
+    write_layer(CL.typed_layer(readings).sortWithinPartitions(*partitions), path, partitions, mode)
+
 
+def _typed_layer(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(f"{CL.LAYER_SCHEMA}, quarantined boolean, reading_date date").parquet(path)
 
-def read_bronze(spark: SparkSession, bronze_path: str) -> DataFrame:
+
+def read_bronze(spark: SparkSession, path: str) -> DataFrame:
     """Bronze pings with their date partition column (usable for partition pruning)."""
-    return spark.read.schema(f"{CL.BRONZE_SCHEMA}, reading_date date").parquet(bronze_path)
+    return CL.bronze_rows(_typed_layer(spark, path), ["reading_date"])
+
+
+def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
+    """The readings that did not parse, with their raw values and the reason."""
+    return CL.quarantined_rows(_typed_layer(spark, path))
 
 
 def csv_to_parquet(spark: SparkSession, lines: DataFrame, target: str) -> DataFrame:
@@ -84,11 +85,9 @@ def readings_audit(spark: SparkSession, readings: DataFrame, out_dir: str, fract
     ts = parse_day_first_time(F.col("traffic_time"))
     lat = parse_coordinate(F.col("latitude"))
     lon = parse_coordinate(F.col("longitude"))
-    null_cells = sum((F.col(c).isNull().cast("long") for c in readings.columns), F.lit(0).cast("long"))
     figures = readings.agg(
         F.count(F.lit(1)).cast("long").alias("n_rows"),
         F.lit(len(readings.columns)).cast("int").alias("n_columns"),
-        F.sum(null_cells).cast("long").alias("n_null_cells"),
         F.count_distinct("plate").cast("long").alias("n_vehicles"),
         F.count_distinct("sensor_serial").cast("long").alias("n_sensors"),
         F.min(ts).alias("min_ts"),
@@ -97,16 +96,14 @@ def readings_audit(spark: SparkSession, readings: DataFrame, out_dir: str, fract
         F.max(lat).alias("max_lat"),
         F.min(lon).alias("min_lon"),
         F.max(lon).alias("max_lon"),
-    ).withColumn("n_null_cells", F.coalesce(F.col("n_null_cells"), F.lit(0).cast("long")))
-    # The two side tables read the readings on their own; their jobs are submitted together.
-    with ThreadPoolExecutor(max_workers=2) as pool:
-        writes = [
-            pool.submit(write_layer, null_profile(readings), f"{out_dir}/null_profile"),
-            pool.submit(dev_sample, readings, f"{out_dir}/dev_sample", fraction, "plate"),
-        ]
-        for done in writes:
-            done.result()
-    return figures
+        F.array(*null_counts(readings)).alias("nulls"),
+    )
+    # One row, written so that the figures and the null profile come from the same pass.
+    figures = RoundTables(spark, "audit").keep(figures)
+    write_layer(null_profile_rows(figures, readings.columns), f"{out_dir}/null_profile")
+    dev_sample(readings, f"{out_dir}/dev_sample", fraction, "plate")
+    n_null_cells = F.aggregate("nulls", F.lit(0).cast("long"), lambda total, n: total + n).alias("n_null_cells")
+    return figures.select("n_rows", "n_columns", n_null_cells, *[c for c in figures.columns if c not in ("n_rows", "n_columns", "nulls")])
 
 
 @dataclass(frozen=True)
@@ -119,10 +116,6 @@ class LayerPaths:
     def bronze(self) -> str:
         return f"{self.root}/bronze/pings"
 
-    @property
-    def quarantine(self) -> str:
-        return f"{self.root}/bronze/quarantine"
-
     @property
     def trips(self) -> str:
         return f"{self.root}/silver/trips"
@@ -156,7 +149,7 @@ def run_layers(
     readings = read_layer(spark, readings_path)
     readings.schema  # resolves the input now: a missing path raises before any write
     paths = LayerPaths(out_dir)
-    write_bronze(readings, paths.bronze, paths.quarantine)
+    write_bronze(readings, paths.bronze)
     bronze = read_bronze(spark, paths.bronze)
 
     def silver() -> None:

@@ -36,7 +36,7 @@ def test_approx_speed_quantiles_within_rank_error(spark, sf_small):
     values = np.sort(speeds.to_numpy())
     assert row["n_values"] == len(values)
     for name, p in (("q25", 0.25), ("q50", 0.5), ("q75", 0.75), ("q99", 0.99)):
-        assert _rank_ok(values, row[name], p, 0.01), name
+        assert _rank_ok(values, row[name], p, 0.001), name
 
 
 def test_approx_trip_duration_quantiles_within_rank_error(spark, sf_small):
@@ -44,8 +44,8 @@ def test_approx_trip_duration_quantiles_within_rank_error(spark, sf_small):
     trips = T.build_trips(spark.read.parquet(f"{sf_small}/pings.parquet")).toPandas()
     values = np.sort(trips["duration_min"].to_numpy())
     assert row["n_trips"] == len(values)
-    assert _rank_ok(values, row["p50_duration_min"], 0.5, 0.01)
-    assert _rank_ok(values, row["p95_duration_min"], 0.95, 0.01)
+    assert _rank_ok(values, row["p50_duration_min"], 0.5, 0.001)
+    assert _rank_ok(values, row["p95_duration_min"], 0.95, 0.001)
 
 
 def test_feed_lines_split_into_rows_quarantine_and_headers(spark):
@@ -138,5 +138,23 @@ def test_times_and_numbers_end_where_the_text_ends(spark):
 def test_bronze_reads_back_when_every_row_is_quarantined(spark):
     readings = spark.createDataFrame([("S1", None, None, "never", "1", "1", "A", 1.0, 1.0, None)], RAW_READINGS_SCHEMA)
     out = fresh_dir(spark, "test-quarantined")
-    L.write_bronze(readings, f"{out}/pings", f"{out}/quarantine")
-    assert L.read_bronze(spark, f"{out}/pings").count() == 0
+    L.write_bronze(readings, out)
+    assert L.read_bronze(spark, out).count() == 0
+    assert [(r.sensor_serial, r.traffic_time, r.latitude, r.plate, r.reason) for r in L.read_quarantine(spark, out).collect()] == [
+        ("S1", "never", "1", "A", "traffic_time is not a day-first date-time")
+    ]
+    L.write_bronze(readings.limit(0), f"{out}-empty")
+    assert L.read_bronze(spark, f"{out}-empty").count() == L.read_quarantine(spark, f"{out}-empty").count() == 0
+
+
+def test_audit_writes_its_null_profile_and_sample(spark, odd_dir):
+    readings = spark.read.parquet(f"{odd_dir}/readings.parquet")
+    out = fresh_dir(spark, "test-audit")
+    figures = L.readings_audit(spark, readings, out).first()
+    profile = {r.column_name: r.n_null for r in spark.read.parquet(f"{out}/null_profile").collect()}
+    assert profile == {c: readings.where(F.col(c).isNull()).count() for c in readings.columns}
+    assert figures.n_null_cells == sum(profile.values()) > 0
+    stored = spark.read.parquet(f"{out}/dev_sample")
+    # A second audit keeps the sample that is there.
+    L.readings_audit(spark, readings.limit(0), out)
+    assert sorted(map(str, stored.collect())) == sorted(map(str, CL.sample_vehicles(readings, 0.01, "plate").collect()))

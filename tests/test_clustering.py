@@ -90,9 +90,32 @@ def test_silhouette_brute_force_and_full_sample(spark, sf_tiny):
     assert sampled["n_scored"] == len(xy)
 
 
-def test_model_comparison_has_three_models(spark, sf_tiny):
-    rows = jobs.compare_clusterings_job(spark, sf_tiny).collect()
+def _silhouette(points) -> float:
+    """Mean silhouette of ``(lat, lon, cluster)`` by all pairs."""
+    scores = []
+    for i, p in enumerate(points):
+        far: dict = {}
+        for j, q in enumerate(points):
+            if i != j:
+                far.setdefault(q[2], []).append(_haversine(p, q))
+        if p[2] not in far:
+            scores.append(0.0)
+            continue
+        own, other = np.mean(far.pop(p[2])), min(map(np.mean, far.values()))
+        scores.append((other - own) / max(own, other))
+    return float(np.mean(scores))
+
+
+def test_model_comparison(spark, sf_tiny, points):
+    rows = {r.model: r for r in jobs.compare_clusterings_job(spark, sf_tiny).collect()}
     assert len(rows) == 3
+    density = jobs._density_points(spark, sf_tiny).toPandas()
+    linkage = points.assign(cluster_id=_average_linkage(points[["lat", "lon"]].to_numpy(), 3))
+    for model, labelled in (("DBSCAN", density), ("Agglomerative", linkage)):
+        zoned = labelled[labelled["cluster_id"] >= 0]
+        assert rows[model].silhouette == pytest.approx(_silhouette(zoned[["lat", "lon", "cluster_id"]].values.tolist()), abs=6e-5)
+        assert (rows[model].n_zones, rows[model].n_noise) == (zoned["cluster_id"].nunique(), len(labelled) - len(zoned))
+    assert (rows["K-Means"].n_zones, rows["K-Means"].n_noise) == (3, 0) and -1 <= rows["K-Means"].silhouette <= 1
 
 
 @pytest.mark.parametrize("order", ["inwards", "shuffled"])
