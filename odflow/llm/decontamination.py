@@ -67,9 +67,12 @@ def contained_items(documents: DataFrame, benchmark: DataFrame, min_containment:
 
 
 def clean_documents(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The rows of ``documents``, with their own columns, that contain no test item."""
+    """The rows of ``documents``, with their own columns, that contain no test item.
+
+    Rows that share a doc_id, or all lack one, stay together or go together.
+    """
     found = RoundTables(documents.sparkSession, "contaminated").keep(contained_items(documents, benchmark).select(F.col("doc_id").alias("found_in")).distinct())
-    return documents.join(shared_side(found, 16), documents["doc_id"].eqNullSafe(F.col("found_in")), "left_anti")
+    return documents.join(shared_side(found, 16), documents["doc_id"].eqNullSafe(found["found_in"]), "left_anti")
 
 
 def contained_items_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -157,7 +157,7 @@ def good_documents(documents: DataFrame) -> DataFrame:
     """
     failed = quality_measures(documents).where("not kept").select(F.col("doc_id").alias("failed_id")).distinct()
     failed = RoundTables(documents.sparkSession, "failed").keep(failed)
-    return documents.join(shared_side(failed, 16), F.col("doc_id") == F.col("failed_id"), "left_anti")
+    return documents.join(shared_side(failed, 16), documents["doc_id"] == failed["failed_id"], "left_anti")
 
 
 def quality_measures_job(spark: SparkSession, folder: str) -> DataFrame:

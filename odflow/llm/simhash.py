@@ -222,7 +222,7 @@ def distinct_documents(documents: DataFrame, shingle_words: int = SHINGLE_WORDS,
     """
     groups = near_duplicates(documents, shingle_words, max_bits)
     dropped = RoundTables(documents.sparkSession, "copies").keep(groups.where("doc_id != component_id").select(F.col("doc_id").alias("copy_id")).distinct())
-    return documents.join(shared_side(dropped, 16), F.col("doc_id") == F.col("copy_id"), "left_anti")
+    return documents.join(shared_side(dropped, 16), documents["doc_id"] == dropped["copy_id"], "left_anti")
 
 
 def near_duplicates_job(spark: SparkSession, folder: str) -> DataFrame:
