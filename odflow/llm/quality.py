@@ -1,8 +1,9 @@
 """Quality rules: how far a text's characters and common words diverge from its language.
 
 A language's reference is taken over the whole corpus: the shares of seven classes of characters, and
-the shares of the words that are known to be its most common. A text is rejected when the Jensen-Shannon
-distance between its own shares and the reference is too large. Short texts, whose shares are mostly
+the shares of the words that are known to be its most common. It is the average over the distinct texts
+that pass the simple rules, so neither a much copied nor a very long text can become the reference. A
+text is rejected when the Jensen-Shannon distance between its own shares and the reference is too large. Short texts, whose shares are mostly
 chance, are judged by simple counts alone. Each text is measured once, on its own row and by built-in
 Spark functions; references and distances then come from the table of counts.
 """
@@ -102,6 +103,16 @@ def distance(counts: Column, reference: Column) -> Column:
     return let(total(counts), lambda n: let(total(reference), lambda m: of(n, m)))
 
 
+def _share_sums(counts: Column, size: int) -> Column:
+    """Aggregate: each row's shares in its array of counts, added up; null if no row has any.
+
+    Shares are whole billionths, whose sum does not depend on the order of the rows.
+    """
+    total = F.aggregate(counts, F.lit(0).cast("long"), lambda a, n: a + n)
+    share = lambda i: F.round(F.get(counts, F.lit(i)) * 1e9 / total).cast("long")
+    return F.when(F.count(counts) > 0, F.array(*[F.sum(F.when(total > 0, share(i))) for i in range(size)]))
+
+
 def text_measures(documents: DataFrame) -> DataFrame:
     """One row of counts per row of ``documents (doc_id, text, lang)``; a null text counts as empty."""
     text = F.coalesce("text", F.lit(""))
@@ -118,7 +129,8 @@ def text_measures(documents: DataFrame) -> DataFrame:
             common_word_counts(F.col("lang"), words).alias("common"),
         )
 
-    return documents.select("doc_id", "lang", let(split_words(F.col("text")), measured).alias("m")).select("doc_id", "lang", "m.*")
+    measures = let(split_words(F.col("text")), measured).alias("m")
+    return documents.select("doc_id", "lang", F.xxhash64(text).alias("digest"), measures).select("doc_id", "lang", "digest", "m.*")
 
 
 def quality_measures(documents: DataFrame) -> DataFrame:
@@ -131,12 +143,12 @@ def quality_measures(documents: DataFrame) -> DataFrame:
     """
     tables = RoundTables(documents.sparkSession, "quality")
     measures = tables.keep(text_measures(documents))
-    sums = lambda column, n: F.when(F.count(column) > 0, F.array(*[F.sum(F.get(column, F.lit(i))) for i in range(n)]))
+    base_failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
     n_common = 1 + max(len(w.split()) for w in COMMON_WORDS.values())
+    texts = measures.where(F.col("lang").isNotNull() & ~base_failed).select("lang", "digest", "characters", "common").distinct()
     references = tables.keep(
-        measures.where("lang is not null").groupBy("lang").agg(sums("characters", 7).alias("all_characters"), sums("common", n_common).alias("all_common"))
+        texts.groupBy("lang").agg(_share_sums(F.col("characters"), 7).alias("all_characters"), _share_sums(F.col("common"), n_common).alias("all_common"))
     )
-    base_failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
     too_far = (F.coalesce("character_distance", F.lit(0.0)) > MAX_CHARACTER_DISTANCE) | (F.coalesce("word_distance", F.lit(0.0)) > MAX_WORD_DISTANCE)
     return (
         measures.join(shared_side(references, 512), "lang", "left")

@@ -49,6 +49,15 @@ def test_quality_rejects_text_unlike_its_language(spark):
     assert good_documents(documents.limit(0)).count() == 0
 
 
+def test_much_copied_junk_does_not_become_the_reference(spark):
+    # Made-up junk without common words fills a third of the rows, and one long text of it most of the words.
+    junk = lambda n, seed: " ".join(f"#{w}%{w}" for w in prose(2 * n, seed).split() if w.startswith("w"))[: 6 * n]
+    clean = [(i, prose(300, i), "en") for i in range(60)]
+    copies = [(100 + i, junk(400, 1), "en") for i in range(30)] + [(200, junk(60_000, 2), "en")]
+    documents = spark.createDataFrame(clean + copies, "doc_id long, text string, lang string")
+    assert {r.doc_id for r in good_documents(documents).collect()} == set(range(60))
+
+
 def test_toxicity_on_held_out_documents(spark, odd_documents):
     # Invented insults; document 1000 has a form that no labelled document has.
     def text(i):
