@@ -3,8 +3,8 @@
 A language's reference is taken over the whole corpus: the shares of seven classes of characters, and
 the shares of the words that are known to be its most common. It is the average over the distinct texts
 that pass the simple rules, so neither a much copied nor a very long text can become the reference. A
-text is rejected when the Jensen-Shannon distance between its own shares and the reference is too large. Short texts, whose shares are mostly
-chance, are judged by simple counts alone. Each text is measured once, on its own row and by built-in
+text is rejected when the Jensen-Shannon distance between its own shares and the reference is too large. Texts under 50 words, whose shares are
+mostly chance, are judged by simple counts alone. Each text is measured once, on its own row and by built-in
 Spark functions; references and distances then come from the table of counts.
 """
 
@@ -20,10 +20,11 @@ from odflow.sources.tables import read_table
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 
-# Characters are judged from 50 words on; word shares settle later.
-MIN_WORDS_FOR_SHARES = 200
 MAX_CHARACTER_DISTANCE = 0.32
+# Word shares settle at about 200 words. The limit of shorter texts is higher, by this much for each missing word.
 MAX_WORD_DISTANCE = 0.26
+SETTLED_WORDS = 200
+DISTANCE_PER_MISSING_WORD = 0.0002
 
 SYMBOLS = "[#*$%&|<>]+"
 # Most common words by language code.
@@ -149,11 +150,12 @@ def quality_measures(documents: DataFrame) -> DataFrame:
     references = tables.keep(
         texts.groupBy("lang").agg(_share_sums(F.col("characters"), 7).alias("all_characters"), _share_sums(F.col("common"), n_common).alias("all_common"))
     )
-    too_far = (F.coalesce("character_distance", F.lit(0.0)) > MAX_CHARACTER_DISTANCE) | (F.coalesce("word_distance", F.lit(0.0)) > MAX_WORD_DISTANCE)
+    max_word_distance = MAX_WORD_DISTANCE + DISTANCE_PER_MISSING_WORD * F.greatest(F.lit(0), SETTLED_WORDS - F.col("n_words"))
+    too_far = (F.coalesce("character_distance", F.lit(0.0)) > MAX_CHARACTER_DISTANCE) | (F.coalesce("word_distance", F.lit(0.0)) > max_word_distance)
     return (
         measures.join(shared_side(references, 512), "lang", "left")
         .withColumn("character_distance", F.when(F.col("n_words") >= MIN_WORDS, distance(F.col("characters"), F.col("all_characters"))))
-        .withColumn("word_distance", F.when(F.col("n_words") >= MIN_WORDS_FOR_SHARES, distance(F.col("common"), F.col("all_common"))))
+        .withColumn("word_distance", F.when(F.col("n_words") >= MIN_WORDS, distance(F.col("common"), F.col("all_common"))))
         .withColumn("base_failed", base_failed)
         .select(
             "doc_id", "n_words", "word_chars", F.get("characters", F.lit(0)).cast("long").alias("n_symbols"), "n_dup_lines", "n_repeat_words",

@@ -58,6 +58,20 @@ def test_much_copied_junk_does_not_become_the_reference(spark):
     assert {r.doc_id for r in good_documents(documents).collect()} == set(range(60))
 
 
+def test_short_texts_without_common_words_are_rejected(spark):
+    common = "the of and to in a is that it was".split()
+
+    def text(n, seed):
+        return " ".join(common[(seed + i // 4) % 10] if i % 4 == 0 else w for i, w in enumerate(prose(n, seed).replace("the", "hill").replace("of", "on").split()))
+
+    # Made-up junk: the same letters as the clean texts, but no common word.
+    junk = lambda n, seed: " ".join(f"{w}x" for w in text(n, seed).split())
+    clean = [(i, text(50 + 5 * i, i), "en") for i in range(60)]
+    poor = [(100 + n, junk(n, n), "en") for n in (50, 70, 99, 100, 150, 199, 200)]
+    documents = spark.createDataFrame(clean + poor, "doc_id long, text string, lang string")
+    assert {r.doc_id for r in good_documents(documents).collect()} == set(range(60))
+
+
 def test_toxicity_on_held_out_documents(spark, odd_documents):
     # Invented insults; document 1000 has a form that no labelled document has.
     def text(i):
