@@ -14,9 +14,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from odflow.session import RoundTables
 from odflow.settings import FEED_COLUMNS
 
 NUMERIC_FIELDS = ("speed", "speed_limit")
@@ -87,13 +88,28 @@ def parse_feed_lines(
 def read_delimited_files(spark: SparkSession, path: str) -> DataFrame:
     """Delivered text files as the table of lines that :func:`parse_feed_lines` takes.
 
-    A file is one row while it is cut into lines, so files must fit in a task's memory. Lines end with a
-    line feed, with or without a carriage return before it.
+    Large files are read in splits by many tasks. Lines end with a line feed, with or without a carriage
+    return before it; after a line feed at the end of a file comes one more, empty line. An empty file has none.
+
+    Lines are written once to the shared folder, because a second read of the files could split them
+    differently: a line's number is its place in its split plus the lines of the splits before.
     """
-    files = spark.read.format("binaryFile").load(path)
-    # ISO-8859-1 maps every byte to one character and back.
-    lines = F.split(F.decode("content", "ISO-8859-1"), "\r?\n", -1)
-    name = F.regexp_extract("path", r"[^/]*$", 0).alias("file_name")
-    return files.select(name, F.posexplode(lines).alias("line_no", "text")).select(
-        "file_name", F.col("line_no").cast("long"), F.encode("text", "ISO-8859-1").alias("line")
+    value = F.col("value").cast("binary")
+    ends_in_return = F.substring(value, -1, 1) == F.lit(b"\r")
+    line = F.when(ends_in_return, F.substring(value, F.lit(1), F.length(value) - 1)).otherwise(value)
+    # Names come as in a URL, but with plus signs as they are.
+    name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
+    lines = RoundTables(spark, "feed").keep(
+        spark.read.text(path, lineSep="\n").select(
+            F.col("_metadata.file_path").alias("path"), name.alias("file_name"), F.col("_metadata.file_size").alias("file_size"),
+            F.col("_metadata.file_block_start").alias("start"), F.monotonically_increasing_id().alias("place"), (F.length(value) + 1).alias("size"), line.alias("line"),
+        )
     )
+    file = ["path", "file_name", "file_size"]
+    splits = lines.groupBy(*file, "start").agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("n"), F.sum("size").alias("size"))
+    before = F.sum("n").over(Window.partitionBy("path").orderBy("start")) - F.col("n")
+    shift = splits.select("path", "start", (before - F.col("first")).alias("shift"))
+    numbered = lines.join(F.broadcast(shift), ["path", "start"]).select("file_name", (F.col("place") + F.col("shift")).alias("line_no"), "line")
+    # With a line feed for each line the sizes add up to the file's, but for a byte order mark, which the reader leaves out.
+    closed = splits.groupBy(*file).agg(F.sum("n").alias("line_no"), F.sum("size").alias("size")).where(F.col("size").isin(F.col("file_size"), F.col("file_size") - 3))
+    return numbered.unionByName(closed.select("file_name", "line_no", F.lit(b"").alias("line")))

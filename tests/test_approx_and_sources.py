@@ -158,3 +158,22 @@ def test_audit_writes_its_null_profile_and_sample(spark, odd_dir):
     # A second audit keeps the sample that is there.
     L.readings_audit(spark, readings.limit(0), out)
     assert sorted(map(str, stored.collect())) == sorted(map(str, CL.sample_vehicles(readings, 0.01, "plate").collect()))
+
+
+def test_large_delivered_files_are_read_in_splits(spark, tmp_path):
+    want = []
+    for name, n, end in (("a.csv", 5000, b"\r\n"), ("b +c%20.csv", 3000, b"")):
+        lines = [f"{i};\xe9{'x' * (i % 50)}".encode("latin-1") if i % 7 else b"" for i in range(1, n)]
+        (tmp_path / name).write_bytes(b"\r\n".join(lines) + end)
+        want += [(name, i, x) for i, x in enumerate(lines + [b""] * bool(end))]
+    (tmp_path / "empty.csv").write_bytes(b"")
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "10000")
+    # Stands for the size above which a file cannot be one row.
+    spark.conf.set("spark.sql.sources.binaryFile.maxLength", "50000")
+    try:
+        got = read_delimited_files(spark, str(tmp_path)).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+        spark.conf.unset("spark.sql.sources.binaryFile.maxLength")
+    assert sorted((r.file_name, r.line_no, bytes(r.line)) for r in got) == sorted(want)
