@@ -1,7 +1,7 @@
 """Best-fit packing of documents into training sequences, with conflicts.
 
 Each document, cut at the sequence length if longer, goes to the sequence whose free space fits it
-most tightly and that holds neither its source nor a copy of it yet. Pieces are dealt at random to
+most tightly and that holds neither its source nor a copy or near copy of it yet. Pieces are dealt at random to
 groups of bounded size, and each group is packed by one task; with thousands of pieces a group
 already fills its sequences almost as well as one packing of the whole corpus would.
 """
@@ -14,7 +14,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from odflow.llm.common import split_words
+from odflow.llm.common import shared_side, split_words
+from odflow.llm.simhash import near_duplicates
 from odflow.session import RoundTables
 from odflow.sources.tables import read_table
 
@@ -60,7 +61,8 @@ def best_fit(sizes: list[int], sources: list, clusters: list, capacity: int) ->
 def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY, group_pieces: int = GROUP_PIECES) -> DataFrame:
     """``pieces`` with ``pack_id`` and ``offset``, the sequence and the place in it of each piece.
 
-    ``pieces`` has ``doc_id``, ``start``, ``size`` (1 to ``capacity``), ``source`` and ``cluster``.
+    ``pieces`` has ``doc_id``, ``start``, ``size`` (1 to ``capacity``), ``source``, ``cluster`` and
+    ``digest``, a hash of the text that spreads the pieces of documents without an id.
     """
     groups = max(1, -(-pieces.count() // group_pieces))
 
@@ -73,7 +75,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY, group_pieces: int =
         frame["offset"] = [o for _, o in placed]
         return frame[["doc_id", "start", "size", "pack_id", "offset"]]
 
-    grouped = pieces.withColumn("group", F.pmod(F.xxhash64("doc_id", "start", "cluster"), F.lit(groups)))
+    grouped = pieces.withColumn("group", F.pmod(F.xxhash64("doc_id", "start", "digest"), F.lit(groups)))
     return grouped.groupBy("group").applyInPandas(pack, "doc_id long, start long, size long, pack_id long, offset long")
 
 
@@ -83,15 +85,21 @@ def pack_documents(documents: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     A document takes its words and one end mark, so an empty or null text takes one place; it is cut
     into pieces of at most ``capacity``. Returns ``(doc_id, start, size, pack_id, offset)``: the
     piece's first word in the document, its length, its sequence and its place there. No sequence
-    holds two pieces of one source or of equal texts; a null source conflicts with nothing. Repeated
-    rows are packed as often as they come, and other columns are ignored.
+    holds two pieces of one source, or of texts that are equal or in one near-duplicate group; a null source
+    conflicts with nothing. Repeated rows are packed as often as they come, and other columns are ignored.
     """
+    tables = RoundTables(documents.sparkSession, "pieces")
+    digest = F.xxhash64(F.coalesce("text", F.lit("")))
+    # Groups are made of texts, not of ids, so that rows without an id have one too. A group is named by one of its texts.
+    groups = near_duplicates(documents.select(digest.alias("doc_id"), "text"))
+    copies = tables.keep(groups.where("doc_id != component_id").select(F.col("doc_id").alias("digest"), F.col("component_id").alias("cluster")).distinct())
     length = (F.size(split_words(F.col("text"))) + 1).cast("long")
-    measured = documents.select(F.col("doc_id").cast("long"), F.col("source").cast("string"), F.xxhash64(F.coalesce("text", F.lit(""))).alias("cluster"), length.alias("length"))
+    measured = documents.select(F.col("doc_id").cast("long"), F.col("source").cast("string"), digest.alias("digest"), length.alias("length"))
     start = F.explode(F.sequence(F.lit(0).cast("long"), F.col("length") - 1, F.lit(capacity).cast("long")))
-    pieces = RoundTables(documents.sparkSession, "pieces").keep(
-        measured.select("doc_id", "source", "cluster", "length", start.alias("start"))
-        .select("doc_id", "source", "cluster", "start", F.least(F.lit(capacity), F.col("length") - F.col("start")).alias("size"))
+    pieces = tables.keep(
+        measured.join(shared_side(copies, 16), "digest", "left")
+        .select("doc_id", "source", F.coalesce("cluster", "digest").alias("cluster"), "digest", "length", start.alias("start"))
+        .select("doc_id", "source", "cluster", "digest", "start", F.least(F.lit(capacity), F.col("length") - F.col("start")).alias("size"))
     )
     return pack_pieces(pieces, capacity)
 

@@ -98,6 +98,21 @@ def test_packing_keeps_every_word_once(spark, odd_documents):
     assert pack_documents(odd_documents.limit(0)).count() == 0
 
 
+def test_near_copies_are_packed_apart(spark):
+    texts = [prose(400, i // 3).split() for i in range(30)]
+    for i, words in enumerate(texts):
+        words[-1] = f"end{i % 3}"
+    # The last document of each three has no id.
+    rows = [(None if i % 3 == 2 else i, " ".join(words), f"src{i}") for i, words in enumerate(texts)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    packs = defaultdict(list)
+    for r in pack_documents(documents).collect():
+        packs[r.pack_id].append(r.doc_id)
+    assert sum(map(len, packs.values())) == 30
+    groups = [[i // 3 for i in ids if i is not None] for ids in packs.values()]
+    assert all(len(set(g)) == len(g) for g in groups)
+
+
 def test_token_counts_equal_the_tokenizer(spark, odd_documents):
     folder = os.environ.get("TOKENIZER_DIR")
     if not folder:
