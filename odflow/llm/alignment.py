@@ -35,8 +35,10 @@ from odflow.sources.tables import read_table
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 PIECE_TOKENIZER = "piece_bpe_32k.model"
 
-# Pieces that are aligned together, and the documents and masks after which a worker starts a new block.
-BATCH_PIECES = 1 << 18
+# Pieces of which each distinct one is aligned once, pieces whose links are laid out together, and the documents and
+# masks after which a worker starts a new block.
+BATCH_PIECES = 3 << 18
+SPREAD_PIECES = 1 << 17
 BLOCK_DOCUMENTS = 1 << 16
 BLOCK_MASKS = 1 << 22
 
@@ -75,16 +77,19 @@ class PieceAligner:
         self.a_size = np.array(_byte_level_sizes(self.a))
         self.b_bytes = [bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(pieces)]
         self.b_size = np.array(list(map(len, self.b_bytes)))
+        self.n_ids = max(len(self.a_size), len(self.b_size))
+        # How a token is written: after another of its side, after the other side, or first in its group.
+        self.written = [before + str(i) for before in ",|;" for i in range(self.n_ids)]
         self.blank = [self.b.piece_to_id("▁")]
 
     def align(self, pieces: list[str]) -> None:
         """Set, for the pieces: ``faithful``, ``n_a``, ``n_b``, ``n_groups``, ``n_links``, ``texts``, and all ``links`` in a row."""
         texts = [" " + p for p in pieces]
-        a = [e.ids for e in self.a.encode_batch(texts, add_special_tokens=False)]
+        a = self.a.encode_batch(texts, add_special_tokens=False)
         # The second tokenizer adds the blank itself, but not to an empty text.
         b = [ids if p else self.blank for p, ids in zip(pieces, self.b.encode(pieces, num_threads=1))]
         sizes = np.fromiter((len(t.encode()) for t in texts), np.int64, len(texts))
-        flat = [np.fromiter(chain.from_iterable(side), np.int64) for side in (a, b)]
+        flat = [np.fromiter(chain.from_iterable(side), np.int64) for side in ((e.ids for e in a), b)]
         owner = [np.repeat(np.arange(len(texts)), list(map(len, side))) for side in (a, b)]
         widths = [self.a_size[flat[0]], self.b_size[flat[1]]]
         self.faithful = np.logical_and(*[np.bincount(o, w, len(texts)) == sizes for o, w in zip(owner, widths)])
@@ -112,7 +117,7 @@ class PieceAligner:
         fresh = np.ones(len(ids), bool)
         fresh[1:] = side[1:] != side[:-1]
         before = np.where(fresh, np.where(side % 2 == 0, 2, 1), 0)
-        written = [",|;"[s] + str(i) for s, i in zip(before.tolist(), ids.tolist())]
+        written = list(map(self.written.__getitem__, (before * self.n_ids + ids).tolist()))
         ends = np.cumsum(self.n_a + self.n_b).tolist()
         self.texts = ["".join(written[i:j])[1:] for i, j in zip([0, *ends], ends)]
 
@@ -197,16 +202,20 @@ def _align_texts(aligner: PieceAligner, texts: list[list[str]], first_slot: int,
     text, piece = np.divmod(held, max(len(numbers), 1))
     figures = {name: np.bincount(text, getattr(aligner, name)[piece] * times, n).astype(np.int64) for name in ("n_a", "n_b", "n_groups", "n_links")}
     figures["groups"] = ["" if bad else ";".join(map(aligner.texts.__getitem__, pieces)) for bad, pieces in zip(broken, stream)]
-    if len(piece):
-        codes, code = np.unique(aligner.links, return_inverse=True)
-        fan = aligner.n_links[piece]
-        starts = np.cumsum(aligner.n_links) - aligner.n_links
-        key = code[_ranges(starts[piece], fan)] * n + np.repeat(text, fan)
+    codes, code = np.unique(aligner.links, return_inverse=True)
+    starts = np.cumsum(aligner.n_links) - aligner.n_links
+    at = 0
+    while at < len(piece):
+        # Whole texts only, so that each pair comes once for each text.
+        end = np.searchsorted(text, text[min(at + SPREAD_PIECES, len(text)) - 1], "right")
+        fan = aligner.n_links[piece[at:end]]
+        key = code[_ranges(starts[piece[at:end]], fan)] * n + np.repeat(text[at:end], fan)
         order = np.argsort(key, kind="stable")
         key = key[order]
         first = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]]))
-        code, text = np.divmod(key[first], n)
-        bitmaps.add(codes[code], text + first_slot, np.add.reduceat(np.repeat(times, fan)[order], first))
+        pair, owner = np.divmod(key[first], n)
+        bitmaps.add(codes[pair], owner + first_slot, np.add.reduceat(np.repeat(times[at:end], fan)[order], first))
+        at = end
     return figures
 
 
