@@ -15,6 +15,7 @@ from __future__ import annotations
 import json
 import os
 import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
@@ -37,7 +38,7 @@ PIECE_TOKENIZER = "piece_bpe_32k.model"
 
 # Pieces of which each distinct one is aligned once, pieces whose links are laid out together, and the documents and
 # masks after which a worker starts a new block.
-BATCH_PIECES = 3 << 18
+BATCH_PIECES = 3 << 17
 SPREAD_PIECES = 1 << 17
 BLOCK_DOCUMENTS = 1 << 16
 BLOCK_MASKS = 1 << 22
@@ -85,18 +86,28 @@ class PieceAligner:
     def align(self, pieces: list[str]) -> None:
         """Set, for the pieces: ``faithful``, ``n_a``, ``n_b``, ``n_groups``, ``n_links``, ``texts``, and all ``links`` in a row."""
         texts = [" " + p for p in pieces]
-        a = self.a.encode_batch(texts, add_special_tokens=False)
-        # The second tokenizer adds the blank itself, but not to an empty text.
-        b = [ids if p else self.blank for p, ids in zip(pieces, self.b.encode(pieces, num_threads=1))]
         sizes = np.fromiter((len(t.encode()) for t in texts), np.int64, len(texts))
-        flat = [np.fromiter(chain.from_iterable(side), np.int64) for side in ((e.ids for e in a), b)]
-        owner = [np.repeat(np.arange(len(texts)), list(map(len, side))) for side in (a, b)]
+        ids, lengths = (array("i"), array("i")), ([], [])
+        # An encoding takes much more room than its ids, so few are held at once.
+        for i in range(0, len(texts), 4096):
+            a = (e.ids for e in self.a.encode_batch(texts[i : i + 4096], add_special_tokens=False))
+            # The second tokenizer adds the blank itself, but not to an empty text.
+            b = (found or self.blank for found in self.b.encode(pieces[i : i + 4096], num_threads=1))
+            for side, encoded in enumerate((a, b)):
+                for tokens in encoded:
+                    ids[side].extend(tokens)
+                    lengths[side].append(len(tokens))
+        flat = [np.frombuffer(side, np.int32).astype(np.int64) for side in ids]
+        owner = [np.repeat(np.arange(len(texts)), side) for side in lengths]
         widths = [self.a_size[flat[0]], self.b_size[flat[1]]]
         self.faithful = np.logical_and(*[np.bincount(o, w, len(texts)) == sizes for o, w in zip(owner, widths)])
         if b"".join(map(self.b_bytes.__getitem__, flat[1])) != "".join(texts).encode():
-            self.faithful &= np.fromiter((b"".join(map(self.b_bytes.__getitem__, ids)) == t.encode() for t, ids in zip(texts, b)), bool, len(texts))
-        kept = [self.faithful[o] for o in owner]
-        (a, b), (a_of, b_of), widths = [[x[k] for x, k in zip(xs, kept)] for xs in (flat, owner, widths)]
+            cut = np.split(flat[1], np.cumsum(lengths[1])[:-1])
+            self.faithful &= np.fromiter((b"".join(map(self.b_bytes.__getitem__, found)) == t.encode() for t, found in zip(texts, cut)), bool, len(texts))
+        if not self.faithful.all():
+            kept = [self.faithful[o] for o in owner]
+            flat, owner, widths = [[x[k] for x, k in zip(xs, kept)] for xs in (flat, owner, widths)]
+        (a, b), (a_of, b_of) = flat, owner
         a_end, b_end = map(np.cumsum, widths)
         cuts = np.intersect1d(a_end, b_end, assume_unique=True)
         a_group, b_group = np.searchsorted(cuts, a_end), np.searchsorted(cuts, b_end)
