@@ -19,6 +19,11 @@ def minute_index(ts: Column) -> Column:
     return F.unix_date(F.to_date(ts)).cast("long") * 1440 + F.hour(ts) * 60 + F.minute(ts)
 
 
+def minute_start(index: Column) -> Column:
+    """The time without zone at which the minute of a :func:`minute_index` begins."""
+    return F.timestamp_add("MINUTE", index, ntz_literal("1970-01-01"))
+
+
 def clock_seconds(ts: Column) -> Column:
     """Seconds from 1970-01-01 00:00 to ``ts`` on the wall clock, fractions kept, as a double."""
     return minute_index(ts) * 60 + F.extract(F.lit("SECOND"), ts).cast("double")

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from odflow.functions.timefn import clock_seconds, hour_start
+from odflow.functions.timefn import clock_seconds, hour_start, minute_index, minute_start
 
 # Six-hour bands of the day, by start hour, in order from midnight.
 DAYPART_LABELS = ("overnight", "morning", "afternoon", "evening")
@@ -52,6 +52,32 @@ def trips_by_hour(trips: DataFrame) -> DataFrame:
     return trips.groupBy(hour_start(F.col("start_ts")).alias("hour_start")).agg(F.count(F.lit(1)).cast("long").alias("n_trips"))
 
 
+def trips_under_way(trips: DataFrame) -> DataFrame:
+    """Trips under way in each minute, from the minute of their start to that of their end, and each date's peak.
+
+    A trip counts from its first minute on and stops counting after its last one. These changes are added up per minute,
+    so what follows holds at most a row for each minute of the data, whatever the traffic. They are summed within
+    each date, and a date starts with the sum of all dates before. Minutes without a change keep the count.
+    """
+    ends = F.array(
+        F.struct(minute_index(F.col("start_ts")).alias("m"), F.lit(1).alias("change")),
+        F.struct((minute_index(F.col("end_ts")) + 1).alias("m"), F.lit(-1).alias("change")),
+    )
+    changes = trips.select(F.inline(ends)).groupBy("m").agg(F.sum("change").alias("change")).withColumn("day", F.floor(F.col("m") / 1440))
+    # One row per date: these windows are bounded by the length of the data, not by its traffic.
+    in_order = Window.orderBy("day")
+    days = changes.groupBy("day").agg(F.sum("change").alias("total"), F.min("m").alias("first")).select(
+        "day", (F.sum("total").over(in_order) - F.col("total")).alias("before"), F.lead("first").over(in_order).alias("next_day")
+    )
+    within = Window.partitionBy("day").orderBy("m")
+    levels = changes.withColumns({"so_far": F.sum("change").over(within), "next": F.lead("m").over(within)}).join(days, "day").select(
+        "m", (F.col("before") + F.col("so_far")).alias("n_trips"), F.coalesce("next", "next_day").alias("next")
+    )
+    minutes = levels.where("n_trips > 0").select(F.explode(F.sequence("m", F.col("next") - 1)).alias("m"), "n_trips")
+    busiest = Window.partitionBy(F.floor(F.col("m") / 1440)).orderBy(F.desc("n_trips"), "m")
+    return minutes.select(minute_start(F.col("m")).alias("minute"), "n_trips", (F.row_number().over(busiest) == 1).alias("is_day_peak"))
+
+
 def temporal_views(daypart: DataFrame, day_type: DataFrame, hourly: DataFrame) -> DataFrame:
     """The three time views as one table of (view, bucket, n_trips)."""
     return (

@@ -166,6 +166,11 @@ def build_trips(pings: DataFrame, gap_min: int = GAP_MIN, start: str = PERIOD_ST
     return segment_trips(trip_pings(pings, start, end), gap_min)
 
 
+def all_trips(pings: DataFrame, gap_min: int = GAP_MIN) -> DataFrame:
+    """The trips of all pings with a vehicle and a time, not cut at any period's edges."""
+    return segment_trips(pings.where(F.col("ts").isNotNull() & F.col("vehicle_id").isNotNull()), gap_min)
+
+
 def weekly_trips(pings: DataFrame, gap_min: int = GAP_MIN, first_day: str = PERIOD_START) -> DataFrame:
     """The trips of every week, each week cut as a period of its own, with ``week_start`` in front.
 

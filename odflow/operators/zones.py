@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from odflow.operators.temporal import daypart_band, daypart_label
+from odflow.operators.temporal import day_type, daypart_band, daypart_label
 from odflow.operators.trips import moving_trips
 from odflow.settings import NETWORK_CENTRE, NOISE_ZONE, ZONE_PREFIX
 
@@ -215,6 +215,20 @@ def zone_balance(trips: DataFrame, zones: DataFrame) -> DataFrame:
     )
 
 
+def od_subtotals(trips: DataFrame, zones: DataFrame) -> DataFrame:
+    """Moving trips and their distinct vehicles by zone names, day type and six-hour band, with every subtotal.
+
+    A NULL stands for all values of its column. Trips are first counted per vehicle and combination of values, so
+    a plate with very many trips brings few rows to the sixteen groupings. Within them, rows meet by vehicle before
+    they meet by values, which spreads the grand total over all tasks.
+    """
+    dims = ["origin_zone", "dest_zone", "day_type", "band"]
+    when = {"day_type": day_type(F.col("start_ts")), "band": daypart_band(F.col("start_ts"))}
+    attached = attach_zones(moving_trips(trips).withColumns(when), zones, carry=["vehicle_id", "day_type", "band"])
+    counted = attached.groupBy("vehicle_id", *dims).agg(F.count(F.lit(1)).alias("n"))
+    return counted.cube(*dims).agg(F.sum("n").alias("n_trips"), F.count_distinct("vehicle_id").alias("n_vehicles")).where("n_trips > 0")
+
+
 def inter_zone_flows(matrix: DataFrame) -> DataFrame:
     """Matrix rows between differently named zones; noise-to-noise and same-zone rows drop out."""
     return matrix.where(F.col("origin_zone") != F.col("dest_zone"))

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from odflow.operators import cleaning as CL
 from odflow.operators import clustering as C
 from odflow.operators import distributions as D
+from odflow.operators import limits as LI
 from odflow.operators import moves as M
 from odflow.operators import profiling as P
 from odflow.operators import sensitivity as SE
@@ -220,6 +221,30 @@ def zone_balance_job(spark: SparkSession, folder: str) -> DataFrame:
     return Z.zone_balance(*_trips_and_zones(spark, folder))
 
 
+def _all_trips_and_zones(spark: SparkSession, folder: str, *columns: str) -> tuple[DataFrame, DataFrame]:
+    """The given columns of the trips of all pings, and the gold sensor table, both materialised, built side by side."""
+    shared_dir(spark)
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        trips = pool.submit(lambda: RoundTables(spark, "trips").keep(T.all_trips(_pings(spark, folder)).select(*columns)))
+        zones = pool.submit(_zones, spark, folder)
+        return trips.result(), zones.result()
+
+
+def od_subtotals_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Trips and vehicles by zones, day type and part of the day, with every subtotal."""
+    return Z.od_subtotals(*_all_trips_and_zones(spark, folder, "trip_id", "vehicle_id", "start_ts", "duration_min", "origin_sensor", "dest_sensor"))
+
+
+def trips_under_way_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Trips under way in each minute of the data, and each date's peak."""
+    return TM.trips_under_way(T.all_trips(_pings(spark, folder)))
+
+
+def speeding_by_limit_in_force_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Speeding share per sensor, missing limits taken from the last one reported."""
+    return LI.speeding_by_limit_in_force(_pings(spark, folder))
+
+
 def sensor_gaps_job(spark: SparkSession, folder: str) -> DataFrame:
     """Each sensor's ten longest silences."""
     return TM.sensor_gaps(_pings(spark, folder))

@@ -68,9 +68,10 @@ def csv_to_parquet(spark: SparkSession, lines: DataFrame, target: str) -> DataFr
 def dev_sample(df: DataFrame, target: str, fraction: float = SAMPLE_FRACTION, key: str = "vehicle_id") -> DataFrame:
     """Write the whole histories of a repeatable random subset of vehicles, unless a sample exists.
 
-    Returns the sample stored at ``target``: the one just written, or the earlier one.
+    Returns the sample stored at ``target``: the one just written, or the earlier one. A stopped write leaves
+    nothing there.
     """
-    CL.sample_vehicles(df, fraction, key).write.mode("ignore").parquet(target)
+    publish_layer(CL.sample_vehicles(df, fraction, key), target)
     return read_layer(df.sparkSession, target)
 
 

@@ -25,6 +25,12 @@ NUMERIC_FIELDS = ("speed", "speed_limit")
 # Numbers as text: decimal or scientific notation, or the special values Spark writes.
 _NUMBER = r"^[+-]?(([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?|NaN|Infinity)\z"
 
+# The parser stops a job at a line with more columns than this.
+_MAX_SEPARATORS = 20_000
+
+# A field in quotes with what precedes it. Possessive repeats keep no state, however long the field is.
+_QUOTED = r'(^|;)"[^"]*+(?:""[^"]*+)*+"(?=;|\z)'
+
 _BAD_LINE = "_bad_line"
 _CSV = {"sep": ";", "quote": '"', "escape": '"', "mode": "PERMISSIVE", "columnNameOfCorruptRecord": _BAD_LINE, "maxCharsPerColumn": "-1"}
 
@@ -65,14 +71,17 @@ def parse_feed_lines(
     is_skipped = (F.col("line_no") == 0) | (F.col("text") == F.lit(header)) | (F.col("text") == F.lit(""))
     skipped = decoded.where(is_skipped)
     schema = ", ".join(f"{c} string" for c in [*columns, _BAD_LINE])
-    data = decoded.where(~is_skipped).withColumn("_f", F.from_csv("text", F.lit(schema), _CSV))
+    separators = lambda text: F.length(text) - F.length(F.replace(text, F.lit(";"), F.lit("")))
+    # Few lines have so many separators that the quoted ones must be left out of the count.
+    parses = (separators(F.col("text")) <= _MAX_SEPARATORS) | (separators(F.regexp_replace("text", _QUOTED, "$1")) <= _MAX_SEPARATORS)
+    data = decoded.where(~is_skipped).withColumn("_f", F.when(parses, F.from_csv("text", F.lit(schema), _CSV)))
     # An empty field is NULL, quoted or not.
     fields = {c: F.nullif(F.col("_f")[c], F.lit("")) for c in columns}
     numbers_ok = F.lit(True)
     for c in numeric:
         numbers_ok = numbers_ok & (fields[c].isNull() | fields[c].rlike(_NUMBER))
     reason = (
-        F.when(F.col("_f")[_BAD_LINE].isNotNull(), F.lit(f"not {len(columns)} fields"))
+        F.when(F.col("_f").isNull() | F.col("_f")[_BAD_LINE].isNotNull(), F.lit(f"not {len(columns)} fields"))
         .when(_badly_quoted(F.col("text"), list(fields.values())), F.lit("malformed quoting"))
         .when(~numbers_ok, F.lit("numeric field does not parse"))
     )

@@ -63,17 +63,21 @@ def test_feed_lines_split_into_rows_quarantine_and_headers(spark):
         'S6;Rua 5" A;N/S;01/01/2026 08:06:00;-19.8;-43.8;XYZ;50;80',
         f'S7;"{"x;" * 50_000}{chr(34) * 20_000}";N/S;01/01/2026 08:06:00;-19.8;-43.8;XYZ;50;80',
         'S8;Rua D;N/S;01/01/2026 08:06:00;-19.8;-43.8;XYZ;50;"80',
+        ";" * 30_000,
+        'S9;"' + ";" * 30_000,
+        f'S10;"{";" * 100_000}";N/S;01/01/2026 08:06:00;-19.8;-43.8;"a""b";50;80',
     ]
     lines = spark.createDataFrame(
         [("f1.csv", i, t.encode("latin-1")) for i, t in enumerate(texts)], "file_name string, line_no long, line binary"
     )
     rows, quarantine, skipped = parse_feed_lines(lines)
     got = {r.sensor_serial: r for r in rows.collect()}
-    assert set(got) == {"S1", "S2", "S6", "S7"}
+    assert set(got) == {"S1", "S2", "S6", "S7", "S10"}
+    assert got["S10"].address == ";" * 100_000 and got["S10"].plate == 'a"b'
     assert got["S6"].address == 'Rua 5" A' and len(got["S7"].address) == 110_000
     assert got["S1"].address == "Rua A; km 2" and got["S1"].speed == 60.0
     assert got["S2"].plate is None and got["S2"].speed is None
-    assert {r.line_no for r in quarantine.collect()} == {3, 4, 5, 10}
+    assert {r.line_no for r in quarantine.collect()} == {3, 4, 5, 10, 11, 12}
     assert skipped.count() == 3
 
 
@@ -99,6 +103,16 @@ def test_delivered_files_are_read_as_lines(spark, tmp_path):
     assert [tuple(r) for r in rows.collect()] == [("Rua É", 1.0)] and quarantine.count() == 0 and skipped.count() == 3
 
 
+def test_dev_sample_after_a_stopped_write(spark, sf_tiny):
+    readings = spark.read.parquet(f"{sf_tiny}/readings.parquet")
+    target = f"{fresh_dir(spark, 'test-sample')}/pings"
+    with pytest.raises(Exception, match="stopped midway"):
+        L.dev_sample(readings.withColumn("speed", F.when(F.col("speed") > 50, F.raise_error(F.lit("stopped midway")).cast("double"))), target, 0.5, "plate")
+    sample = L.dev_sample(readings, target, 0.5, "plate")
+    assert 0 < sample.count() < readings.count()
+    assert L.dev_sample(readings.limit(0), target, 0.5, "plate").count() == sample.count()
+
+
 def test_dev_sample_keeps_whole_histories_and_repeats(spark, sf_small):
     pings = spark.read.parquet(f"{sf_small}/pings.parquet")
     a = CL.sample_vehicles(pings, 0.01)
