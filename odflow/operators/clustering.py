@@ -29,7 +29,7 @@ def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     return vertices.join(found, "id", "left").select("id", F.coalesce("label", "id").alias("label"))
 
 
-def _pairs_in_blocks(left: DataFrame, right: DataFrame, left_id: str, right_id: str, n: int) -> DataFrame:
+def pairs_in_blocks(left: DataFrame, right: DataFrame, left_id: str, right_id: str, n: int) -> DataFrame:
     """Every row of ``left`` beside every row of ``right``, for results that need all pairs.
 
     Both sides are dealt into blocks and each pair of blocks is one group of an equi-join, so no side
@@ -112,7 +112,7 @@ def _silhouette_values(scored: DataFrame, reference: DataFrame, radius_km: float
 
     dist = haversine_km(F.col("s_lat"), F.col("s_lon"), F.col("r_lat"), F.col("r_lon"), radius_km)
     per_cluster = (
-        _pairs_in_blocks(s, r, "s_id", "r_id", reference.count())
+        pairs_in_blocks(s, r, "s_id", "r_id", reference.count())
         .where(F.col("s_id") != F.col("r_id"))
         .groupBy("s_id", "s_cluster", "r_cluster")
         .agg(F.sum(dist).alias("_sum"), F.count(F.lit(1)).alias("_cnt"))
@@ -247,7 +247,7 @@ def agglomerative_zones(points: DataFrame, k: int = 3) -> DataFrame:
     a = pts.select(F.col("id").alias("ca"), F.col("lat").alias("la"), F.col("lon").alias("oa"))
     b = pts.select(F.col("id").alias("cb"), F.col("lat").alias("lb"), F.col("lon").alias("ob"))
     dist = F.sqrt(F.pow(F.col("la") - F.col("lb"), 2) + F.pow(F.col("oa") - F.col("ob"), 2))
-    pairs = rounds.save(_pairs_in_blocks(a, b, "ca", "cb", n).where(F.col("ca") < F.col("cb")).select("ca", "cb", dist.alias("s"), F.lit(1).cast("long").alias("c")))
+    pairs = rounds.save(pairs_in_blocks(a, b, "ca", "cb", n).where(F.col("ca") < F.col("cb")).select("ca", "cb", dist.alias("s"), F.lit(1).cast("long").alias("c")))
     merges = None
     # Every round merges at least the closest pair, so one round per point is enough.
     for round_no in range(n):

@@ -16,14 +16,18 @@ from pyspark.sql import functions as F
 
 from odflow.operators import cleaning as CL
 from odflow.operators import clustering as C
+from odflow.operators import daily_vehicles as DV
 from odflow.operators import distributions as D
+from odflow.operators import flow_models as FM
 from odflow.operators import limits as LI
 from odflow.operators import moves as M
+from odflow.operators import paths as PA
 from odflow.operators import profiling as P
 from odflow.operators import sensitivity as SE
 from odflow.operators import spatial as S
 from odflow.operators import temporal as TM
 from odflow.operators import trips as T
+from odflow.operators import volume_shifts as VS
 from odflow.operators import weekly as W
 from odflow.operators import zones as Z
 from odflow.session import RoundTables, fresh_dir, shared_dir
@@ -371,6 +375,37 @@ def corridor_travel_times_job(spark: SparkSession, folder: str) -> DataFrame:
     return M.corridor_travel_times(_pings(spark, folder))
 
 
+def fastest_paths_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Least travel time between any two sensors over the links' usual times."""
+    links = M.corridor_travel_times(_pings(spark, folder)).select("from_sensor", "to_sensor", F.col("link_median_s").alias("seconds"))
+    return PA.fastest_paths(links.distinct())
+
+
+# --- flow models -----------------------------------------------------------------------------
+
+
+def balanced_od_matrix_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Each week's zone flows estimated from its departures and arrivals, beside the counted ones."""
+    pairs = RoundTables(spark, "weeks").keep(Z.sensor_pair_counts(T.weekly_trips(_pings(spark, folder)), ["week_start"]))
+    return FM.balanced_matrix(Z.matrix_of_pairs(pairs, _zones(spark, folder), ["week_start"]))
+
+
+def expected_flows_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Flows between zones against those that volume and distance let expect."""
+    pairs = Z.sensor_pair_counts(T.all_trips(_pings(spark, folder)))
+    return FM.expected_flows(Z.matrix_of_pairs(pairs, _zones(spark, folder)))
+
+
+def vehicles_in_any_range_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct vehicles of every span of days, from stored daily sketches."""
+    return DV.vehicles_in_ranges(RoundTables(spark, "vehicles").keep(DV.vehicle_sketches(_pings(spark, folder))))
+
+
+def volume_shifts_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The levels of each sensor's daily volume."""
+    return VS.volume_shifts(_pings(spark, folder))
+
+
 # --- time views ------------------------------------------------------------------------------
 
 

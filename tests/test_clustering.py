@@ -149,5 +149,5 @@ def test_equal_linkage_heights_keep_k_clusters(spark):
 def test_pairs_in_blocks_are_all_pairs(spark, monkeypatch):
     monkeypatch.setattr(C, "PAIR_BLOCK", 7)
     ids = spark.range(40)
-    pairs = C._pairs_in_blocks(ids.withColumnRenamed("id", "x"), ids.withColumnRenamed("id", "y"), "x", "y", 40).collect()
+    pairs = C.pairs_in_blocks(ids.withColumnRenamed("id", "x"), ids.withColumnRenamed("id", "y"), "x", "y", 40).collect()
     assert len(pairs) == 1600 and len(set(pairs)) == 1600
