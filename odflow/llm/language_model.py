@@ -32,7 +32,7 @@ ORDER = 2
 DISCOUNTED = 5
 
 # Words after which a worker starts a new block, and hashes that meet in one group on average.
-BLOCK_WORDS = 1 << 21
+BLOCK_WORDS = 3 << 19
 BUCKET_KEYS = 1 << 20
 
 # Numbers and hashes of the marks around a text. The begin only serves as history.
