@@ -1,7 +1,7 @@
 """Licence scans: recognise licence notices and texts, and pass a directory's licence on to its files.
 
-Lines that mention licensing terms are compared with known notices by the cosine of their sparse TF-IDF
-vectors. A file without a notice of its own takes the licence of the nearest directory at or above its
+Words around each mention of licensing are compared with known notices by the cosine of their sparse TF-IDF
+vectors. Line breaks, comment marks and what else stands on the line play no part. A file without a notice of its own takes the licence of the nearest directory at or above its
 own that has a licence file. Everything is joins and grouped sums.
 """
 
@@ -10,12 +10,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from odflow.llm.common import shared_side
+from odflow.llm.common import let, shared_side
 from odflow.session import RoundTables
 
-MIN_SIMILARITY = 0.6
+MIN_SIMILARITY = 0.75
 LICENCE_FILE = r"(?i)^(licen[sc]es?|copying|unlicense)(\.\w+)?$"
 MENTION = r"(?i)licen[sc]|copyright|permission|redistribut|public domain|creative commons|CC[ -](BY|0)"
+ANCHOR = r"^(licen[sc]|copyright|permission|redistribut|domain|creative|cc)"
 TERM = r"\p{L}+|\p{N}+(?:\.\p{N}+)*"
 
 # Usual notices and key sentences of common licences, by SPDX identifier.
@@ -28,6 +29,7 @@ TEMPLATES = (
     ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"),
     ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"),
     ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2"),
+    ("GPL-2.0", "you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2 of the License"),
     ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3"),
     ("GPL-3.0", "you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License"),
     ("LGPL-3.0", "This work is licensed under the GNU Lesser General Public License, version 3"),
@@ -44,44 +46,59 @@ TEMPLATES = (
 )
 
 
-def _term_counts(passages: DataFrame, *keys: str) -> DataFrame:
-    terms = F.explode(F.regexp_extract_all(F.lower("passage"), F.lit(TERM), 0)).alias("term")
-    return passages.select(*keys, terms).groupBy(*keys, "term").agg(F.count(F.lit(1)).alias("n"))
+def _terms(text: Column) -> Column:
+    return F.regexp_extract_all(F.lower(text), F.lit(TERM), 0)
+
+
+def _passages(files: DataFrame, anchors: DataFrame) -> DataFrame:
+    """Stretches of words that may be a notice: ``(digest, template, passage)``, the passage as a list of terms.
+
+    Where a text and a notice share a word about licensing, the text is cut to the notice's length so that this word has
+    the same place in both.
+    """
+    reach = F.lit(anchors.agg(F.max("length")).first()[0] or 1)
+
+    def around(terms: Column) -> Column:
+        places = F.filter(F.sequence(F.lit(1), F.greatest(F.size(terms), F.lit(1))), lambda i: F.get(terms, i - 1).rlike(ANCHOR))
+        begin = lambda i: F.greatest(i - reach, F.lit(1))
+        return F.transform(places, lambda i: F.struct(F.get(terms, i - 1).alias("anchor"), (i - begin(i)).alias("before"), F.slice(terms, begin(i), 2 * reach).alias("words")))
+
+    mentions = files.where(F.col("text").rlike(MENTION)).select(F.xxhash64("text").alias("digest"), F.inline(let(_terms(F.col("text")), around))).distinct()
+    first = F.greatest(F.col("before") - F.col("offset"), F.lit(0))
+    length = F.col("length") + F.least(F.col("before") - F.col("offset"), F.lit(0))
+    return mentions.join(shared_side(anchors, 64), "anchor").select("digest", "template", F.slice("words", first + 1, length).alias("passage"))
 
 
 def notice_matches(files: DataFrame, templates: DataFrame) -> DataFrame:
     """The best licence of each distinct text of ``files`` with a notice: ``(digest, licence, similarity)``.
 
-    ``templates`` has ``licence`` and ``passage``. Every line that mentions licensing is a passage. Terms
-    weigh more the fewer templates have them, and most if none has, so other words in a line count
-    against a match. Of equal matches the first licence in the alphabet wins.
+    ``templates`` has ``licence`` and ``passage``. Terms weigh more the fewer templates have them, and most if none has,
+    so other words count against a match. Of equal matches the longer notice wins, then the first licence in the alphabet.
     """
     tables = RoundTables(files.sparkSession, "licences")
-    numbered = tables.keep(templates.select(F.xxhash64("licence", "passage").alias("template"), "licence", "passage").distinct())
-    terms = _term_counts(numbered, "template", "licence")
-    found_in = terms.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
-    n = float(numbered.count())
+    known = templates.select(F.xxhash64("licence", "passage").alias("template"), "licence", _terms(F.col("passage")).alias("terms")).distinct()
+    known = tables.keep(known.withColumn("length", F.size("terms")))
+    n = float(known.count())
     rarity = lambda df: F.log((1 + F.lit(n)) / (1 + df)) + 1
-    vectors = terms.join(found_in, "term").select("template", "licence", "term", (F.col("n") * rarity(F.col("df"))).alias("weight"), rarity(F.col("df")).alias("idf"))
-    vectors = tables.keep(vectors)
-    lengths = vectors.groupBy("template").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("template_length"))
-    idf = vectors.select("term", "idf").distinct()
-
-    mentions = F.filter(F.split("text", "\n"), lambda line: line.rlike(MENTION))
-    passages = files.where(F.col("text").rlike(MENTION)).select(F.xxhash64("text").alias("digest"), F.explode(mentions).alias("passage")).distinct()
-    counted = _term_counts(passages.withColumn("line", F.xxhash64("passage")), "digest", "line")
-    weighed = tables.keep(counted.join(idf, "term", "left").withColumn("weight", F.col("n") * F.coalesce("idf", rarity(F.lit(0)))).drop("idf", "n"))
-    line_lengths = weighed.groupBy("digest", "line").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("line_length"))
-    products = (
-        weighed.join(vectors.select("template", "licence", "term", F.col("weight").alias("other")), "term")
-        .groupBy("digest", "line", "template", "licence").agg(F.sum(F.col("weight") * F.col("other")).alias("product"))
+    counts = known.select("template", F.explode("terms").alias("term")).groupBy("template", "term").agg(F.count(F.lit(1)).alias("other"))
+    idf = tables.keep(counts.groupBy("term").agg(rarity(F.count(F.lit(1))).alias("idf")))
+    weight = lambda n: F.col(n) * F.col("idf")
+    vectors = counts.join(idf, "term").select("template", "term", weight("other").alias("other"))
+    lengths = vectors.groupBy("template").agg(F.sqrt(F.sum(F.col("other") ** 2)).alias("template_length"))
+    anchors = tables.keep(known.select("template", "length", F.posexplode("terms").alias("offset", "anchor")).where(F.col("anchor").rlike(ANCHOR)))
+
+    passages = tables.keep(_passages(files, anchors).withColumn("place", F.xxhash64("passage")))
+    terms = passages.select("template", "place", "passage").distinct().select("template", "place", F.explode("passage").alias("term"))
+    weighed = terms.groupBy("template", "place", "term").agg(F.count(F.lit(1)).alias("n")).join(shared_side(idf, 64), "term", "left")
+    weighed = weighed.withColumn("idf", F.coalesce("idf", rarity(F.lit(0)))).select("template", "place", "term", weight("n").alias("weight"))
+    products = weighed.join(vectors, ["template", "term"], "left").groupBy("template", "place").agg(
+        F.sqrt(F.sum(F.col("weight") ** 2)).alias("length_here"), F.sum(F.col("weight") * F.col("other")).alias("product")
     )
-    similarity = F.round(F.col("product") / F.col("line_length") / F.col("template_length"), 9)
+    similarity = F.round(F.col("product") / F.col("length_here") / F.col("template_length"), 9)
+    similar = products.join(lengths, "template").select("template", "place", similarity.alias("similarity")).where(F.col("similarity") >= MIN_SIMILARITY)
     return (
-        products.join(line_lengths, ["digest", "line"]).join(lengths, "template")
-        .select("digest", "licence", similarity.alias("similarity")).where(F.col("similarity") >= MIN_SIMILARITY)
-        .groupBy("digest", "licence").agg(F.max("similarity").alias("similarity"))
-        .groupBy("digest").agg(F.min(F.struct(-F.col("similarity"), "licence", "similarity")).alias("best"))
+        passages.select("digest", "template", "place").join(similar, ["template", "place"]).join(known.select("template", "licence", "length"), "template")
+        .groupBy("digest").agg(F.min(F.struct(-F.col("similarity"), -F.col("length"), "licence", "similarity")).alias("best"))
         .select("digest", "best.licence", "best.similarity")
     )
 
