@@ -108,14 +108,18 @@ def sensor_hourly_volume(pings: DataFrame) -> DataFrame:
 def sensor_gaps(pings: DataFrame, k: int = 10) -> DataFrame:
     """Each sensor's ``k`` longest silences between successive distinct ping times, longest first.
 
-    Pings are first reduced to distinct times, at most one per second and sensor, so a busy sensor's
-    group is bounded by the period and not by its traffic. Equal silences rank by their start.
+    Silences are found within each date, and then between the last time of one date and the first of the next, so
+    that a busy sensor spreads over its dates. Equal silences rank by their start.
     """
-    times = pings.where(F.col("ts").isNotNull()).select("sensor_id", F.col("ts").alias("to_ts")).distinct()
-    before = F.lag("to_ts").over(Window.partitionBy("sensor_id").orderBy("to_ts"))
-    silences = times.withColumn("from_ts", before).where("from_ts is not null").withColumn(
+    day = ["sensor_id", "day"]
+    times = pings.where(F.col("ts").isNotNull()).select("sensor_id", F.to_date("ts").alias("day"), F.col("ts").alias("to_ts")).distinct()
+    within = times.withColumn("from_ts", F.lag("to_ts").over(Window.partitionBy(*day).orderBy("to_ts")))
+    days = times.groupBy(*day).agg(F.min("to_ts").alias("to_ts"), F.max("to_ts").alias("last"))
+    overnight = days.withColumn("from_ts", F.lag("last").over(Window.partitionBy("sensor_id").orderBy("day"))).drop("last")
+    silences = within.unionByName(overnight).where("from_ts is not null").withColumn(
         "silence_s", clock_seconds(F.col("to_ts")) - clock_seconds(F.col("from_ts"))
     )
+    # Spark keeps only each task's k longest silences of a sensor before it brings them together.
     longest = Window.partitionBy("sensor_id").orderBy(F.desc("silence_s"), "from_ts")
     ranked = silences.withColumn("rank", F.row_number().over(longest)).where(F.col("rank") <= k)
     return ranked.select("sensor_id", "rank", "from_ts", "to_ts", "silence_s")

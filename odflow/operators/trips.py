@@ -271,6 +271,12 @@ def assign_trip_ids(pings: DataFrame, gap_min: int = GAP_MIN, start: str = PERIO
     )
 
 
+def trip_passages(pings: DataFrame, gap_min: int = GAP_MIN) -> DataFrame:
+    """Which sensor each trip passed and when: ``(vehicle_id, trip_seq, ts, sensor_id)`` per ping of :func:`all_trips`."""
+    known = pings.where(F.col("ts").isNotNull() & F.col("vehicle_id").isNotNull() & F.col("sensor_id").isNotNull())
+    return _ping_level(known, gap_min).select("vehicle_id", "trip_seq", "ts", "sensor_id")
+
+
 def moving_trips(trips: DataFrame) -> DataFrame:
     """Trips that end at a different sensor from where they started (round and one-ping trips drop out)."""
     return trips.where(F.col("origin_sensor") != F.col("dest_sensor"))

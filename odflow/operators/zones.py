@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from odflow.functions.timefn import minute_index
 from odflow.operators.temporal import day_type, daypart_band, daypart_label
 from odflow.operators.trips import moving_trips
 from odflow.settings import NETWORK_CENTRE, NOISE_ZONE, ZONE_PREFIX
@@ -215,6 +216,27 @@ def zone_balance(trips: DataFrame, zones: DataFrame) -> DataFrame:
     )
 
 
+def zone_stays(trips: DataFrame, zones: DataFrame) -> DataFrame:
+    """Stays per zone and six-hour band of arrival, with their exact median length in minutes.
+
+    A stay lies between two successive trips of a vehicle when the first ends and the second starts in one zone. A
+    zone is its name with its centre, so sensors outside all groups stay apart. Successive trips are found before
+    sensors without a zone drop out. A vehicle has at most one trip for every 45 minutes of the data, whatever its traffic.
+    """
+    order = Window.partitionBy("vehicle_id").orderBy("start_ts")
+    between = trips.select(
+        F.col("dest_sensor").alias("origin_sensor"), F.lead("origin_sensor").over(order).alias("dest_sensor"),
+        daypart_band(F.col("end_ts")).alias("band"),
+        (minute_index(F.lead("start_ts").over(order)) - minute_index(F.col("end_ts"))).alias("minutes"),
+    )
+    same_zone = (F.col("origin_zone") == F.col("dest_zone")) & (F.col("origin_clat") == F.col("dest_clat")) & (F.col("origin_clon") == F.col("dest_clon"))
+    return (
+        with_end_zones(between.where("dest_sensor is not null"), zones).where(same_zone)
+        .groupBy(F.col("origin_zone").alias("zone"), F.col("origin_clat").alias("lat"), F.col("origin_clon").alias("lon"), "band")
+        .agg(F.count(F.lit(1)).alias("n_stays"), F.percentile("minutes", F.lit(0.5)).alias("median_min"))
+    )
+
+
 def od_subtotals(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """Moving trips and their distinct vehicles by zone names, day type and six-hour band, with every subtotal.
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from odflow.operators import cleaning as CL
 from odflow.operators import clustering as C
+from odflow.operators import communities as CO
 from odflow.operators import daily_vehicles as DV
 from odflow.operators import distributions as D
 from odflow.operators import flow_models as FM
@@ -23,6 +24,7 @@ from odflow.operators import limits as LI
 from odflow.operators import moves as M
 from odflow.operators import paths as PA
 from odflow.operators import profiling as P
+from odflow.operators import routes as R
 from odflow.operators import sensitivity as SE
 from odflow.operators import spatial as S
 from odflow.operators import temporal as TM
@@ -239,6 +241,11 @@ def od_subtotals_job(spark: SparkSession, folder: str) -> DataFrame:
     return Z.od_subtotals(*_all_trips_and_zones(spark, folder, "trip_id", "vehicle_id", "start_ts", "duration_min", "origin_sensor", "dest_sensor"))
 
 
+def zone_stays_job(spark: SparkSession, folder: str) -> DataFrame:
+    """How long vehicles stay in each zone between trips, by part of the day of arrival."""
+    return Z.zone_stays(*_all_trips_and_zones(spark, folder, "vehicle_id", "start_ts", "end_ts", "origin_sensor", "dest_sensor"))
+
+
 def trips_under_way_job(spark: SparkSession, folder: str) -> DataFrame:
     """Trips under way in each minute of the data, and each date's peak."""
     return TM.trips_under_way(T.all_trips(_pings(spark, folder)))
@@ -381,6 +388,17 @@ def fastest_paths_job(spark: SparkSession, folder: str) -> DataFrame:
     return PA.fastest_paths(links.distinct())
 
 
+def frequent_routes_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Sensor sequences that at least five vehicles followed within a trip."""
+    return R.frequent_routes(T.trip_passages(_pings(spark, folder)))
+
+
+def traffic_communities_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Sensors grouped by the trips between them instead of by distance."""
+    shared_dir(spark)
+    return CO.traffic_communities(Z.sensor_pair_counts(T.all_trips(_pings(spark, folder))))
+
+
 # --- flow models -----------------------------------------------------------------------------
 
 

@@ -52,6 +52,7 @@ ZONE_QUERIES = [
     "speeding_by_limit_in_force",
     "trips_under_way",
     "od_subtotals",
+    "zone_stays",
 ]
 
 STUDY_QUERIES = ["baseline_variation", "corridor_overlap", "sensitivity_report", "stability_verdict"]
@@ -93,6 +94,6 @@ def test_smallest_tables(spark, sf_tiny, name):
 
 
 # The odd tables carry NULLs, repeated rows and repeated keys.
-@pytest.mark.parametrize("name", TRIP_QUERIES + PROFILE_QUERIES + READINGS_QUERIES + ["sensor_catalog", "sensor_gaps", "zone_balance", "zone_od_matrix", "zone_od_by_daypart", "trip_lengths", "implausible_plates", "corridor_travel_times", "weekly_od_validation", "speeding_by_limit_in_force", "trips_under_way", "od_subtotals"])
+@pytest.mark.parametrize("name", TRIP_QUERIES + PROFILE_QUERIES + READINGS_QUERIES + ["sensor_catalog", "sensor_gaps", "zone_balance", "zone_od_matrix", "zone_od_by_daypart", "trip_lengths", "implausible_plates", "corridor_travel_times", "weekly_od_validation", "speeding_by_limit_in_force", "trips_under_way", "od_subtotals", "zone_stays"])
 def test_odd_tables(spark, odd_dir, name):
     assert_same(getattr(jobs, f"{name}_job")(spark, odd_dir), odd_dir, reference_sql(name))
