@@ -17,7 +17,7 @@ from odflow.sources.tables import read_table
 
 SLOTS = 4096
 SHARDS = 8
-# Rows of one slot are numbered in this many runs side by side.
+# Rows of a slot of even size are numbered in this many runs side by side, those of larger slots in more.
 RUNS = 16
 
 
@@ -66,15 +66,15 @@ def place_in_slots(documents: DataFrame, shards: int = SHARDS, slots: int = SLOT
     """``(doc_id, size, text_crc32, slot)`` for every row of ``documents (doc_id, text)``.
 
     ``size`` is the text's UTF-8 length plus one; a null text counts as empty. Equal texts share a
-    slot, unless they make up over half of an even shard: those are spread by doc_id.
+    slot, unless they make up more than an even shard: those are spread by doc_id.
     """
     text = F.coalesce("text", F.lit(""))
     rows = RoundTables(documents.sparkSession, "slots").keep(
         documents.select("doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"), F.xxhash64(text).alias("key"))
     )
     total = rows.agg(F.sum("size")).first()[0] or 0
-    # Fewer than 2 * shards texts can be that large.
-    large = rows.groupBy("key").agg(F.sum("size").alias("bytes")).where(F.col("bytes") * 2 * shards > total).select("key", F.lit(True).alias("large"))
+    # Fewer than ``shards`` texts can be that large.
+    large = rows.groupBy("key").agg(F.sum("size").alias("bytes")).where(F.col("bytes") * shards > total).select("key", F.lit(True).alias("large"))
     key = F.when(F.col("large"), F.xxhash64("key", "doc_id")).otherwise(F.col("key"))
     return rows.join(F.broadcast(large), "key", "left").select("doc_id", "size", "text_crc32", F.pmod(key, F.lit(slots)).cast("int").alias("slot"))
 
@@ -88,12 +88,15 @@ def shard_documents(documents: DataFrame, folder: str, shards: int = SHARDS, slo
     """
     spark = documents.sparkSession
     placed = RoundTables(spark, "placed").keep(place_in_slots(documents, shards, slots))
-    slot_bytes = {r.slot: r.bytes for r in placed.groupBy("slot").agg(F.sum("size").alias("bytes")).collect()}
+    filled = placed.groupBy("slot").agg(F.sum("size").alias("bytes"), F.count(F.lit(1)).alias("n")).collect()
+    slot_bytes = {r.slot: r.bytes for r in filled}
+    n_rows = sum(r.n for r in filled)
+    runs = spark.createDataFrame([(r.slot, -(-r.n * slots * RUNS // n_rows)) for r in filled], "slot int, runs long")
     maps = SlotMap(spark, folder)
     current = maps.read(version - 1) if version > 1 else None
     slot_map = maps.write(version, edit_slot_map(slot_bytes, shards, current))
-    rows = placed.join(F.broadcast(slot_map), "slot").withColumn("run", F.pmod(F.xxhash64("doc_id"), F.lit(RUNS)))
-    # At most slots * RUNS rows, however many documents there are.
+    rows = placed.join(F.broadcast(slot_map.join(runs, "slot")), "slot").withColumn("run", F.pmod(F.xxhash64("doc_id"), "runs"))
+    # At most slots * (RUNS + 1) rows, however many documents there are.
     before = Window.partitionBy("shard").orderBy("slot", "run").rowsBetween(Window.unboundedPreceding, -1)
     starts = (
         rows.groupBy("shard", "slot", "run").agg(F.count(F.lit(1)).alias("n"))

@@ -208,9 +208,13 @@ def near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, ma
 
     tables = RoundTables(documents.sparkSession, "simhash")
     marked = tables.keep(documents.select(F.col("doc_id").cast("long"), simhash("text").alias("print")))
-    prints = tables.keep(marked.groupBy("print").agg(F.min("doc_id").alias("id")))
-    groups = edge_components(similar_links(prints.where("id is not null"), max_bits).select("src", "dst"))
-    named = prints.join(groups, "id", "left").select("print", F.coalesce("label", "id").alias("component_id"))
+    prints = tables.keep(marked.groupBy("print").agg(F.min("doc_id").alias("first")))
+    # Fingerprints are linked, not documents, so that a link through rows without doc_id counts too.
+    links = similar_links(prints.select("print", F.col("print").alias("id")), max_bits).select("src", "dst")
+    labels = edge_components(links).withColumnRenamed("id", "print")
+    grouped = tables.keep(prints.join(labels, "print", "left").withColumn("label", F.coalesce("label", "print")))
+    smallest = tables.keep(grouped.groupBy("label").agg(F.min("first").alias("component_id")))
+    named = grouped.join(shared_side(smallest, 16), "label").select("print", "component_id")
     # The only step after this join's own shuffle, so that Spark can split the rows of a common fingerprint.
     return marked.join(named, "print").select("doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id")
 

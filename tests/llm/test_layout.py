@@ -42,6 +42,16 @@ def test_shards_are_even_and_places_have_no_gaps(spark, odd_documents):
     assert shard_documents(odd_documents.limit(0), fresh_dir(spark, "test-slots")).count() == 0
 
 
+def test_equal_texts_that_fit_a_shard_stay_together(spark):
+    rows = [(i, prose(60, i)) for i in range(900)] + [(5000 + i, prose(60, 1)) for i in range(100)]
+    got = shard_documents(spark.createDataFrame(rows, "doc_id long, text string"), fresh_dir(spark, "test-slots")).collect()
+    assert len({r.shard for r in got if r.doc_id >= 5000}) == 1
+    places = defaultdict(list)
+    for r in got:
+        places[r.shard].append(r.place)
+    assert len(places) == 8 and all(sorted(p) == list(range(len(p))) for p in places.values())
+
+
 def test_editing_the_map_moves_few_slots():
     sizes = {s: 100 + s % 37 for s in range(4096)}
     before = edit_slot_map(sizes, 8)

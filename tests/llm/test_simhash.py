@@ -53,6 +53,18 @@ def test_groups_equal_those_of_all_pairs(spark, odd_documents):
     assert near_duplicates(documents.limit(0)).count() == 0
 
 
+def test_rows_without_id_link_others(spark):
+    base = prose(150, 3).split()
+    texts = [" ".join(base[:i] + ["changed"] + base[i + 1 :]) for i in range(0, 150, 2)]
+    prints = [_fingerprint(t) for t in texts]
+    apart = lambda i, j: (prints[i] ^ prints[j]).bit_count()
+    n = range(len(texts))
+    left, middle, right = next((i, j, k) for j in n for i in n for k in n if 0 < apart(i, j) <= 4 and 0 < apart(j, k) <= 4 < apart(i, k))
+    documents = spark.createDataFrame([(7, texts[left]), (None, texts[middle]), (9, texts[right]), (None, prose(90, 8))], "doc_id long, text string")
+    got = near_duplicates(documents).collect()
+    assert sorted((r.doc_id or 0, r.component_id or 0) for r in got) == [(0, 0), (0, 7), (7, 7), (9, 7)]
+
+
 def _dense(n, seed):
     rng = random.Random(seed)
     centre = rng.getrandbits(64)
