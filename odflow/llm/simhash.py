@@ -33,12 +33,10 @@ SEED = 42
 SHINGLE_WORDS = 4
 MAX_BITS = 4
 
-# Most fingerprints of one shard that a task holds at a time; larger shards are searched in pairs
-# of parts. A tree node with fewer fingerprints than a leaf holds is scanned instead of divided.
-PART_SIZE = 8192
-LEAF_SIZE = 512
+# Most fingerprints of one shard in a tree; larger shards are searched in pairs of parts.
+PART_SIZE = 4096
 # Shards hold about this many fingerprints at most if bits are evenly spread.
-SHARD_SIZE = 2048
+SHARD_SIZE = 128
 
 
 def fingerprint(text: str | None, shingle_words: int = SHINGLE_WORDS) -> int:
@@ -78,36 +76,37 @@ def _bit_counts(hashes: np.ndarray) -> np.ndarray:
 
 
 class BKTree:
-    """Fingerprints of one shard, by Hamming distance to a parent, with removal."""
+    """A fingerprint with its row, and subtrees of further ones keyed by their Hamming distance to it."""
 
-    def __init__(self, prints: np.ndarray, rows: np.ndarray | None = None):
-        self.rows = np.arange(len(prints)) if rows is None else rows
-        self.size = len(self.rows)
+    __slots__ = ("value", "row", "size", "children")
+
+    def __init__(self, value: int, row: int):
+        self.value, self.row, self.size = value, row, 1
         self.children: dict[int, BKTree] = {}
-        self.pivot = None
-        if self.size > LEAF_SIZE:
-            pivot = prints[self.rows[0]]
-            away = np.bitwise_count(prints[self.rows] ^ pivot)
-            keys = np.unique(away)
-            if len(keys) > 1:
-                self.pivot = pivot
-                self.children = {int(k): BKTree(prints, self.rows[away == k]) for k in keys}
-        self.prints = None if self.children else prints[self.rows]
-
-    def take(self, query: np.uint64, radius: int) -> list[np.ndarray]:
-        """Remove and return the rows within ``radius`` bits of ``query``."""
-        if self.size == 0:
-            return []
-        if self.pivot is None:
-            near = np.bitwise_count(self.prints ^ query) <= radius
-            if not near.any():
-                return []
-            found = [self.rows[near]]
-            self.rows, self.prints = self.rows[~near], self.prints[~near]
-        else:
-            away = int(np.bitwise_count(self.pivot ^ query))
-            found = [rows for k in range(away - radius, away + radius + 1) if k in self.children for rows in self.children[k].take(query, radius)]
-        self.size -= sum(map(len, found))
+
+    def add(self, value: int, row: int) -> None:
+        node = self
+        while True:
+            node.size += 1
+            away = (node.value ^ value).bit_count()
+            if away not in node.children:
+                node.children[away] = BKTree(value, row)
+                return
+            node = node.children[away]
+
+    def take(self, query: int, radius: int) -> list[int]:
+        """Remove and return the rows within ``radius`` bits of ``query``; emptied subtrees go."""
+        away = (self.value ^ query).bit_count()
+        found = []
+        if away <= radius and self.row >= 0:
+            found.append(self.row)
+            self.row = -1
+        for k in [k for k in self.children if -radius <= k - away <= radius]:
+            child = self.children[k]
+            found += child.take(query, radius)
+            if child.size == 0:
+                del self.children[k]
+        self.size -= len(found)
         return found
 
 
@@ -117,22 +116,22 @@ def shard_links(prints: np.ndarray, ids: np.ndarray, radius: int) -> tuple[np.nd
     Each group is walked from its first member: a search takes the neighbours out of the tree, and
     they are searched next. An id is found once, so large groups cost no more links than members.
     """
-    left, right = [], []
-    tree = BKTree(prints)
-    done = np.zeros(len(prints), bool)
-    for first in range(len(prints)):
+    values = prints.tolist()
+    tree = BKTree(values[0], 0)
+    for row, value in enumerate(values[1:], 1):
+        tree.add(value, row)
+    left, right, done = [], [], [False] * len(values)
+    for first in range(len(values)):
         queue = [] if done[first] else [first]
         while queue and tree.size:
             row = queue.pop()
-            for found in tree.take(prints[row], radius):
+            for found in tree.take(values[row], radius):
                 done[found] = True
-                new = found[found != row]
-                left.append(np.full(len(new), ids[row]))
-                right.append(ids[new])
-                queue.extend(new.tolist())
-    if not left:
-        return np.array([], ids.dtype), np.array([], ids.dtype)
-    return np.concatenate(left), np.concatenate(right)
+                if found != row:
+                    left.append(row)
+                    right.append(found)
+                    queue.append(found)
+    return ids[np.array(left, np.int64)], ids[np.array(right, np.int64)]
 
 
 def similar_links(prints: DataFrame, radius: int = MAX_BITS) -> DataFrame:
