@@ -48,16 +48,18 @@ def contained_items(documents: DataFrame, benchmark: DataFrame, min_containment:
     sketch = tables.keep(items.select("item_id", F.explode(F.slice(hashes, 1, n - F.ceil(n * min_containment - 1e-9).cast("int") + 1)).alias("hash")))
     probes = documents.select("doc_id", F.explode(_shingles(_words(F.col("text")), lambda *w: F.xxhash64(F.concat_ws(" ", *w)))).alias("hash"))
     found = tables.keep(probes.join(shared_side(sketch, 24), "hash").select("doc_id", "item_id").distinct())
-    candidates = found.select(F.col("doc_id").alias("found_in"), F.col("item_id").alias("found"))
-    pairs = (
-        documents.select("doc_id", "text")
-        .join(shared_side(candidates, 24), F.col("doc_id").eqNullSafe(F.col("found_in")))
-        .select("doc_id", "found", F.array_distinct(shingle).alias("held"))
+    # A document gets all items to check at once, at most the benchmark, so that its own shingles are made once.
+    wanted = tables.keep(
+        found.join(shared_side(items.withColumnRenamed("item_id", "wanted_id"), 4096), F.col("item_id").eqNullSafe(F.col("wanted_id")))
+        .groupBy(F.col("doc_id").alias("found_in")).agg(F.collect_list(F.struct("item_id", "shingles")).alias("wanted"))
     )
-    texts = shared_side(items, 4096)
+    # Only the document's shingles that some item has are kept; each item is then compared with these few.
+    held = F.array_intersect(F.flatten("wanted.shingles"), shingle)
+    shared = let(held, lambda h: F.transform("wanted", lambda i: F.struct(i.item_id.alias("item_id"), F.size(i.shingles).alias("n_shingles"), F.size(F.array_intersect(i.shingles, h)).alias("n_shared"))))
     return (
-        pairs.join(texts, F.col("found").eqNullSafe(F.col("item_id")))
-        .select("doc_id", "item_id", n.alias("n_shingles"), F.size(F.array_intersect("shingles", "held")).alias("n_shared"))
+        documents.select("doc_id", "text")
+        .join(wanted, F.col("doc_id").eqNullSafe(F.col("found_in")))
+        .select("doc_id", F.inline(shared))
         .withColumn("containment", F.col("n_shared") / F.col("n_shingles"))
         .where(F.col("containment") >= min_containment - 1e-9)
         .groupBy("doc_id", "item_id")
