@@ -28,6 +28,9 @@ MIN_DOCUMENTS = 5
 MIN_DEVIATIONS = 6.0
 BEGINNING = 4
 GRADES = 3
+# Fitting ends when the likelihood is this flat in every direction, at the latest after so many steps.
+MAX_SLOPE = 1e-4
+MAX_STEPS = 2000
 # Toxic documents with more distinct marked words than this are graded severe.
 MILD_WORDS = 3
 
@@ -59,30 +62,41 @@ class SeverityModel:
         return 1 / (1 + np.exp(np.array(self.thresholds)[None, :] - scores[:, None]))
 
 
-def fit_severity(rows: list[list[int]], grades: np.ndarray, names: list[str], n_grades: int = GRADES, steps: int = 400, decay: float = 1e-3) -> SeverityModel:
+def fit_severity(rows: list[list[int]], grades: np.ndarray, names: list[str], n_grades: int = GRADES, decay: float = 1e-3) -> SeverityModel:
     """Fit shared weights and thresholds; ``rows`` holds the feature numbers of each document.
 
-    Each threshold is a yes-or-no question, "at least this grade?", and all questions are fitted
-    together. Gaps between thresholds are kept positive, so a higher grade is never more likely.
+    Maximises the likelihood of the grades, where a grade's probability is that of reaching it less that of
+    reaching the next one. Gaps between thresholds are kept positive, so a higher grade is never more
+    likely reached. Fitting ends once no slope is above ``MAX_SLOPE``.
     """
     at = np.repeat(np.arange(len(rows)), [len(r) for r in rows])
     of = np.array([f for r in rows for f in r], np.int64)
-    above = (grades[:, None] >= np.arange(1, n_grades)[None, :]).astype(float)
+    every = np.arange(len(rows))
     w, first, gaps = np.zeros(len(names)), 1.0, np.zeros(n_grades - 2)
+    rising = lambda: first + np.concatenate(([0.0], np.cumsum(np.exp(gaps))))
     moments = np.zeros((2, len(w) + 1 + len(gaps)))
-    for step in range(1, steps + 1):
-        thresholds = first + np.concatenate(([0.0], np.cumsum(np.exp(gaps))))
+    for step in range(1, MAX_STEPS + 1):
         scores = np.bincount(at, w[of], len(rows)) if len(of) else np.zeros(len(rows))
-        error = 1 / (1 + np.exp(np.clip(thresholds[None, :] - scores[:, None], -40, 40))) - above
-        by_weight = np.bincount(of, error.sum(1)[at], len(w)) / len(rows) + decay * w / max(1, len(w)) if len(of) else np.zeros(len(w))
-        by_threshold = -error.sum(0) / len(rows)
+        # Probability of reaching each grade, from the certain lowest to one above the highest.
+        reach = np.zeros((len(rows), n_grades + 1))
+        reach[:, 0] = 1
+        reach[:, 1:-1] = 1 / (1 + np.exp(np.clip(rising()[None, :] - scores[:, None], -30, 30)))
+        own, above = reach[every, grades], reach[every, grades + 1]
+        likely = np.maximum(own - above, 1e-12)
+        by_score = own + above - 1
+        by_reach = np.zeros_like(reach)
+        by_reach[every, grades] = own * (1 - own) / likely
+        by_reach[every, grades + 1] = -above * (1 - above) / likely
+        by_weight = np.bincount(of, by_score[at], len(w)) / len(rows) + decay * w / max(1, len(w)) if len(of) else np.zeros(len(w))
+        by_threshold = by_reach[:, 1:-1].sum(0) / len(rows)
         by_gap = np.array([by_threshold[k + 1 :].sum() * np.exp(g) for k, g in enumerate(gaps)])
         slope = np.concatenate((by_weight, [by_threshold.sum()], by_gap))
+        if np.abs(slope).max() < MAX_SLOPE:
+            break
         moments = np.array([0.9, 0.99])[:, None] * moments + np.array([0.1, 0.01])[:, None] * np.array([slope, slope**2])
         move = 0.1 * (moments[0] / (1 - 0.9**step)) / (np.sqrt(moments[1] / (1 - 0.99**step)) + 1e-8)
         w, first, gaps = w - move[: len(w)], first - move[len(w)], gaps - move[len(w) + 1 :]
-    thresholds = first + np.concatenate(([0.0], np.cumsum(np.exp(gaps))))
-    return SeverityModel({n: float(x) for n, x in zip(names, w) if x}, tuple(float(t) for t in thresholds))
+    return SeverityModel({n: float(x) for n, x in zip(names, w) if x}, tuple(float(t) for t in rising()))
 
 
 def train_severity(documents: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED) -> SeverityModel:

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import random
 import re
 from collections import Counter
 
+import numpy as np
+
 from odflow.llm.decontamination import clean_documents, contained_items
 from odflow.llm.quality import good_documents, quality_measures
-from odflow.llm.toxicity import civil_documents, toxicity_scores
+from odflow.llm.toxicity import civil_documents, fit_severity, toxicity_scores
 from odflow.llm.url_filter import RULES, url_verdicts
 from tests.llm.conftest import prose
 
@@ -125,3 +128,37 @@ def test_url_verdicts(spark):
     got = url_verdicts(pages, spark.createDataFrame(list(RULES), RULE_SCHEMA)).collect()
     assert sorted(map(str, got)) == sorted(str(type(got[0])(page_id=r.page_id, host=e[0], path=e[1], rule=e[2], verdict=e[3])) for r in pages.collect() for e in [expect(r.url)])
     assert url_verdicts(pages.limit(0), spark.createDataFrame(list(RULES), RULE_SCHEMA)).count() == 0
+
+
+def test_thresholds_and_weights_are_recovered():
+    rng = np.random.default_rng(4)
+    weights, thresholds = np.array([2.0, 1.0, -1.5]), np.array([0.5, 2.0])
+    rows = [[f for f in range(3) if rng.random() < 0.5] for _ in range(20_000)]
+    drawn = np.array([weights[r].sum() for r in rows]) + rng.logistic(size=len(rows))
+    model = fit_severity(rows, (drawn[:, None] > thresholds).sum(1), ["a", "b", "c"])
+    assert np.allclose([model.weights[f] for f in "abc"], weights, atol=0.15)
+    assert np.allclose(model.thresholds, thresholds, atol=0.15)
+
+
+def test_contained_items_equal_every_pair_compared(spark):
+    rng = random.Random(6)
+    items = [(i, prose(rng.randrange(3, 60), 100 + i)) for i in range(40)]
+    documents = []
+    for d in range(30):
+        parts = [prose(200, 500 + d)]
+        for _, text in rng.sample(items, d % 7 * 4):
+            words = text.split()
+            for _ in range(rng.randrange(3)):
+                words[rng.randrange(len(words))] = "changed"
+            parts.append(" ".join(words))
+        documents.append((d, "\n".join(parts)))
+
+    def shingles(text):
+        words = re.findall(r"[^\W_]+", text.lower())
+        return {tuple(words[i : i + 5]) for i in range(len(words) - 4)}
+
+    of_items = {i: shingles(t) for i, t in items}
+    want = {(d, i, len(s), len(s & held)) for d, t in documents for held in [shingles(t)] for i, s in of_items.items() if s and len(s & held) >= 0.8 * len(s)}
+    found = contained_items(spark.createDataFrame(documents, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    assert len(want) > 50
+    assert {(r.doc_id, r.item_id, r.n_shingles, r.n_shared) for r in found.collect()} == want
