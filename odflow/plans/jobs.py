@@ -20,6 +20,7 @@ from odflow.operators import communities as CO
 from odflow.operators import daily_vehicles as DV
 from odflow.operators import distributions as D
 from odflow.operators import flow_models as FM
+from odflow.operators import forecast as FC
 from odflow.operators import limits as LI
 from odflow.operators import moves as M
 from odflow.operators import paths as PA
@@ -377,6 +378,11 @@ def implausible_plates_job(spark: SparkSession, folder: str) -> DataFrame:
     return M.implausible_plates(_pings(spark, folder))
 
 
+def congestion_forecast_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly mean speeds of the latest week beside their forecast from the weeks before."""
+    return FC.congestion_forecast(_pings(spark, folder))
+
+
 def corridor_travel_times_job(spark: SparkSession, folder: str) -> DataFrame:
     """Median travel time per link and hour of the day."""
     return M.corridor_travel_times(_pings(spark, folder))
