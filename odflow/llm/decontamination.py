@@ -53,11 +53,14 @@ def contained_items(documents: DataFrame, benchmark: DataFrame, min_containment:
         found.join(shared_side(items.withColumnRenamed("item_id", "wanted_id"), 4096), F.col("item_id").eqNullSafe(F.col("wanted_id")))
         .groupBy(F.col("doc_id").alias("found_in")).agg(F.collect_list(F.struct("item_id", "shingles")).alias("wanted"))
     )
+    # Ids are few bytes, so texts without any item are left out before the join that may shuffle texts.
+    holders = tables.keep(found.select(F.col("doc_id").alias("holder")).distinct())
     # Only the document's shingles that some item has are kept; each item is then compared with these few.
     held = F.array_intersect(F.flatten("wanted.shingles"), shingle)
     shared = let(held, lambda h: F.transform("wanted", lambda i: F.struct(i.item_id.alias("item_id"), F.size(i.shingles).alias("n_shingles"), F.size(F.array_intersect(i.shingles, h)).alias("n_shared"))))
     return (
         documents.select("doc_id", "text")
+        .join(shared_side(holders, 16), F.col("doc_id").eqNullSafe(F.col("holder")))
         .join(wanted, F.col("doc_id").eqNullSafe(F.col("found_in")))
         .select("doc_id", F.inline(shared))
         .withColumn("containment", F.col("n_shared") / F.col("n_shingles"))
