@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame, Window
@@ -92,9 +94,14 @@ def expected_flows(matrix: DataFrame) -> DataFrame:
     )
     pairs = tables.keep(pairs)
     expected = F.lit(None).cast("double")
-    if not pairs.where("n_trips > 0").isEmpty():
-        model = GeneralizedLinearRegression(family="poisson", link="log", labelCol="n_trips", maxIter=100, tol=1e-12)
-        fit = model.fit(VectorAssembler(inputCols=["_o", "_d", "_km"], outputCol="features").transform(pairs))
+    most = pairs.agg(F.max("n_trips")).first()[0]
+    if most:
+        # Busy pairs among many without a trip make the fit's first steps overshoot until its figures overflow. As shares
+        # of the busiest pair the trips lie close together, and only the intercept differs.
+        # Steps shrink quadratically: after one of 1e-9, only rounding is left, which may never fall below 1e-12.
+        shares = pairs.withColumn("share", F.col("n_trips") / F.lit(most))
+        model = GeneralizedLinearRegression(family="poisson", link="log", labelCol="share", maxIter=100, tol=1e-9)
+        fit = model.fit(VectorAssembler(inputCols=["_o", "_d", "_km"], outputCol="features").transform(shares))
         b, c, g = map(float, fit.coefficients)
-        expected = F.exp(F.lit(fit.intercept) + b * F.col("_o") + c * F.col("_d") + g * F.col("_km"))
+        expected = F.exp(F.lit(fit.intercept + math.log(most)) + b * F.col("_o") + c * F.col("_d") + g * F.col("_km"))
     return pairs.select(*MATRIX_KEYS, "distance_km", "n_trips", expected.alias("expected_trips")).withColumn("ratio", F.try_divide("n_trips", "expected_trips"))

@@ -8,7 +8,7 @@ import math
 import numpy as np
 import pytest
 
-from odflow.operators.flow_models import balanced_matrix
+from odflow.operators.flow_models import balanced_matrix, expected_flows
 from odflow.operators.paths import fastest_paths
 from odflow.operators.volume_shifts import split_levels, volume_shifts
 from odflow.operators.zones import MATRIX_KEYS
@@ -76,6 +76,17 @@ def test_expected_flows_maximise_the_likelihood(spark, sf_small):
         assert abs((misses * term).sum()) < 1e-6 * (rows["n_trips"] * abs(term)).sum()
 
 
+def test_expected_flows_of_far_apart_regions(spark):
+    # Busy flows within each region and none between them: most pairs have no trip.
+    rng = np.random.default_rng(7)
+    zones = [[(f"{region}-{k}", region * 0.6 + rng.uniform(0, 0.3), rng.uniform(0, 0.3)) for k in range(5)] for region in range(12)]
+    flows = [(*o, *d, int(rng.lognormal(5, 3)) + 1) for region in zones for o, d in itertools.permutations(region, 2)]
+    schema = "origin_zone string, origin_lat double, origin_lon double, dest_zone string, dest_lat double, dest_lon double, n_trips long"
+    rows = expected_flows(spark.createDataFrame(flows, schema)).toPandas()
+    assert len(rows) == 60 * 59 and rows["n_trips"].sum() == sum(f[-1] for f in flows)
+    assert rows["expected_trips"].sum() == pytest.approx(rows["n_trips"].sum(), rel=1e-9)
+
+
 def test_vehicles_in_any_range_within_error(spark, sf_small):
     found = jobs.vehicles_in_any_range_job(spark, sf_small).toPandas()
     exact = duck_result(sf_small, reference_sql("vehicles_in_any_range"))
