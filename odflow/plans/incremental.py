@@ -26,13 +26,13 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from odflow.functions.timefn import hour_start, ntz_literal
 from odflow.operators import cleaning as CL
 from odflow.operators import trips as T
-from odflow.session import CommitLog, remove_path
+from odflow.session import CommitLog, RoundTables, remove_path
 from odflow.settings import GAP_MIN, PERIOD_END, PERIOD_START
 
 BATCH = "batch"
@@ -54,6 +54,22 @@ def load_days(readings: DataFrame) -> list[dt.date]:
     return sorted(r.day for r in readings.select(F.to_date("loaded_at").alias("day")).where("day is not null").distinct().collect())
 
 
+def in_load_order(readings: DataFrame, days: list[dt.date]) -> DataFrame:
+    """The readings landed up to the last of ``days``, written once in the order they landed when there are several days.
+
+    A table whose files each span many load days would be read in full for every day. Of the ordered copy, a
+    day's scan skips all files but its own.
+    """
+    if len(days) < 2:
+        return readings
+    landed = readings.where(F.col("loaded_at") < _end_of(days[-1]))
+    return RoundTables(readings.sparkSession, "landed").keep(landed.repartitionByRange("loaded_at").sortWithinPartitions("loaded_at"))
+
+
+def _end_of(day: dt.date) -> Column:
+    return ntz_literal(f"{(day + dt.timedelta(days=1)).isoformat()} 00:00:00")
+
+
 class IncrementalBronze:
     """Bronze appended in load-time batches, with the last load time taken recorded durably.
 
@@ -98,8 +114,7 @@ class IncrementalBronze:
         The latest load time among these rows is fixed first, so rows that land while the batch is being
         written are left to the next one.
         """
-        day_end = ntz_literal(f"{(through + dt.timedelta(days=1)).isoformat()} 00:00:00")
-        landed = self.unloaded(readings).where(F.col("loaded_at") < day_end)
+        landed = self.unloaded(readings).where(F.col("loaded_at") < _end_of(through))
         latest = landed.agg(F.max("loaded_at")).first()[0]
         if latest is None:
             return False
@@ -114,6 +129,7 @@ class IncrementalBronze:
         ``max_batches`` stops early, as a scheduler running one day at a time would.
         """
         days = load_days(self.unloaded(readings))[:max_batches]
+        readings = in_load_order(self.unloaded(readings), days)
         return sum(self.append(readings, day) for day in days)
 
     def _recorded(self, batch: int | None = None) -> DataFrame:
@@ -294,7 +310,9 @@ def upsert_late_trips(
     for batch in waiting:
         merge(batch)
     rest = None if max_batches is None else max_batches - len(waiting)
-    for day in load_days(bronze.unloaded(readings))[:rest]:
+    days = load_days(bronze.unloaded(readings))[:rest]
+    readings = in_load_order(bronze.unloaded(readings), days)
+    for day in days:
         if bronze.append(readings, day):
             merge(bronze.state()[0])
     return store

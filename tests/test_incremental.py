@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from odflow.operators import cleaning as CL
 from odflow.operators import temporal as TM
@@ -150,3 +151,13 @@ def test_trip_store_writes_what_a_batch_touches(spark, monkeypatch):
             assert [r.vehicle_id for r in spark.read.parquet(f"{root}/trips/v=1").collect()] == ["P0"]
             assert spark.read.parquet(f"{root}/minutes/v=1").count() == 1
     assert store.state() == (3, ["whole=2", "v=3"])
+
+
+def test_days_are_taken_from_files_in_load_order(spark):
+    readings = spark.createDataFrame(ROWS * 20, RAW_READINGS_SCHEMA).repartition(6)
+    ordered = INC.in_load_order(readings, INC.load_days(readings))
+    _same(ordered, readings)
+    files = ordered.groupBy(F.input_file_name()).agg(F.min("loaded_at").alias("first"), F.max("loaded_at").alias("last")).orderBy("first").collect()
+    assert all(a["last"] < b["first"] for a, b in zip(files, files[1:]))
+    # A single day needs no copy.
+    assert INC.in_load_order(readings, [dt.date(2026, 1, 1)]) is readings
