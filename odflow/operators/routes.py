@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from odflow.operators.ranking import sequential_index
 from odflow.session import RoundTables
 
 TRIP = ["vehicle_id", "trip_seq"]
@@ -25,9 +26,18 @@ def frequent_routes(passages: DataFrame, min_vehicles: int = 5, min_pct: float =
     A plate that stands for many vehicles passes every sensor in every order. Of any ``min_vehicles`` vehicles, one is
     not among the ``min_vehicles - 1`` with the widest trips. So those few never propose a
     route; they are only asked about the routes that others took.
+
+    The rounds carry a row per trip and route, so vehicles and sensors go by number in them, sensors in the order of
+    their ids.
     """
     tables = RoundTables(passages.sparkSession, "routes")
-    passages = tables.keep(passages.select(*TRIP, "sensor_id", F.struct("ts", "sensor_id").alias("at")).distinct())
+    passages = tables.keep(passages.select(*TRIP, "ts", "sensor_id").distinct())
+    vehicles = tables.keep(sequential_index(passages.select("vehicle_id").distinct(), ["vehicle_id"], "vehicle"))
+    sensors = tables.keep(sequential_index(passages.select("sensor_id").distinct(), ["sensor_id"], "sensor"))
+    passages = passages.join(vehicles, "vehicle_id").join(sensors, "sensor_id").select(
+        F.col("vehicle").alias("vehicle_id"), "trip_seq", "ts", F.col("sensor").cast("int").alias("sensor_id")
+    )
+    passages = tables.keep(passages.select(*TRIP, "sensor_id", F.struct("ts", "sensor_id").alias("at")))
     stops = passages.groupBy(*TRIP, "sensor_id").agg(F.min("at").alias("first"), F.max("at").alias("last"))
     widest = (
         stops.groupBy(*TRIP).count().groupBy("vehicle_id").agg(F.max("count").alias("width"))
@@ -51,9 +61,10 @@ def frequent_routes(passages: DataFrame, min_vehicles: int = 5, min_pct: float =
         if kept.isEmpty():
             break
         ends = tables.save(_earliest_ends(longer.join(kept.select("route"), "route", "left_semi"), again))
-    return reduce(DataFrame.unionByName, found).where(F.size("route") >= 3).select(
-        F.array_join("route", "->").alias("route"), F.size("route").alias("n_sensors"), "n_vehicles", "pct_of_first"
-    )
+    routes = reduce(DataFrame.unionByName, found).where(F.size("route") >= 3)
+    passed_by = routes.select("*", F.posexplode("route").alias("place", "sensor")).join(sensors, "sensor")
+    named = passed_by.groupBy("route", "n_vehicles", "pct_of_first").agg(F.sort_array(F.collect_list(F.struct("place", "sensor_id")))["sensor_id"].alias("ids"))
+    return named.select(F.array_join("ids", "->").alias("route"), F.size("ids").alias("n_sensors"), "n_vehicles", "pct_of_first")
 
 
 def _earliest_ends(longer: DataFrame, again: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from odflow.operators.routes import frequent_routes
 from odflow.operators.trips import all_trips, trip_passages
 from odflow.operators.zones import sensor_pair_counts
 from odflow.plans import jobs
+from odflow.session import RoundTables
 
 PASSAGES = "vehicle_id string, trip_seq long, ts timestamp_ntz, sensor_id string"
 
@@ -118,3 +119,15 @@ def test_communities_of_made_up_flows(spark):
 def test_communities_of_tables(spark, sf_small):
     pairs = sensor_pair_counts(all_trips(spark.read.parquet(f"{sf_small}/pings.parquet"))).select("origin_sensor", "dest_sensor", "n_trips").collect()
     check_communities([tuple(r) for r in pairs], jobs.traffic_communities_job(spark, sf_small).toPandas())
+
+
+def test_route_rounds_carry_numbers_for_ids(spark, monkeypatch):
+    written = []
+    save = RoundTables.save
+    monkeypatch.setattr(RoundTables, "save", lambda self, df: written.append(df.schema.simpleString()) or save(self, df))
+    rows = [(f"plate {v}", 1, dt.datetime(2026, 1, 1, 8, m), s) for v in range(5) for m, s in enumerate(["S2", "S1", "S3"])]
+    table = spark.createDataFrame(rows, "vehicle_id string, trip_seq long, ts timestamp_ntz, sensor_id string")
+    found = [(r.route, r.n_sensors, r.n_vehicles, r.pct_of_first) for r in frequent_routes(table).collect()]
+    assert found == [("S2->S1->S3", 3, 5, 100.0)]
+    assert written and not any("string" in schema for schema in written)
+    assert frequent_routes(table.limit(0)).count() == 0
