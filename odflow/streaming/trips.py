@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from odflow.operators.cleaning import clean_readings
+from odflow.operators.cleaning import bronze_rows, quarantined_rows, typed_layer
 from odflow.plans.incremental import TripStore
 from odflow.settings import GAP_MIN, PERIOD_END, PERIOD_START
 
@@ -46,13 +46,13 @@ class TripStream:
     def _merge(self, batch: DataFrame, batch_id: int) -> None:
         if batch_id <= self.store.state()[0]:
             return
-        batch.persist()
+        # Kept typed, so that each reading's texts are parsed once.
+        layer = typed_layer(batch).persist()
         try:
-            bronze, quarantine = clean_readings(batch)
-            quarantine.write.mode("overwrite").parquet(f"{self.root}/quarantine/batch={batch_id}")
-            self.store.apply(bronze, batch_id)
+            quarantined_rows(layer).write.mode("overwrite").parquet(f"{self.root}/quarantine/batch={batch_id}")
+            self.store.apply(bronze_rows(layer), batch_id)
         finally:
-            batch.unpersist()
+            layer.unpersist()
 
     def start(self, readings: DataFrame, processing_time: str | None = None) -> StreamingQuery:
         """Start merging the streaming DataFrame of raw readings.
