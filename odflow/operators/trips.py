@@ -103,6 +103,15 @@ def minute_rows(pings: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def merged_minutes(minutes: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Add up minute rows that were made from separate sets of pings, to one row per (vehicle, minute)."""
+    return minutes.groupBy("vehicle_id", *by, "_m").agg(
+        F.sum("_n").cast("long").alias("_n"),
+        F.min("_first").alias("_first"),
+        F.max("_last").alias("_last"),
+    )
+
+
 def minute_chain(minutes: DataFrame, gaps: Sequence[int], by: Sequence[str] = ()) -> DataFrame:
     """Add, per minute row, the previous minute of the vehicle and the trip number under each gap.
 
@@ -177,9 +186,18 @@ def weekly_trips(pings: DataFrame, gap_min: int = GAP_MIN, first_day: str = PERI
     Weeks are counted from ``first_day`` in both directions. A minute lies in one week, so all weeks
     come from one pass over the pings.
     """
-    by = ["week_start"]
+    return trips_by_week(weekly_minutes(pings, first_day), gap_min)
+
+
+def weekly_minutes(pings: DataFrame, first_day: str = PERIOD_START) -> DataFrame:
+    """The minute rows of all pings with a vehicle and a time, with the week each lies in."""
     known = pings.where(F.col("ts").isNotNull() & F.col("vehicle_id").isNotNull())
-    minutes = minute_rows(known.withColumn("week_start", week_start(F.col("ts"), first_day)), by)
+    return minute_rows(known.withColumn("week_start", week_start(F.col("ts"), first_day)), ["week_start"])
+
+
+def trips_by_week(minutes: DataFrame, gap_min: int = GAP_MIN) -> DataFrame:
+    """The trips of :func:`weekly_trips`, from minute rows with one row per vehicle and minute."""
+    by = ["week_start"]
     return trips_from_minutes(minute_chain(minutes, [gap_min], by), f"_seq_{int(gap_min)}", by)
 
 

@@ -233,7 +233,7 @@ class TripStore:
             return True
         part = f"v={batch}"
         affected = self._write(T.minute_rows(period), "minutes", part).select("vehicle_id").distinct()
-        minutes = _merged_minutes(self._read("minutes", [*parts, part]).join(affected, "vehicle_id", "left_semi"))
+        minutes = T.merged_minutes(self._read("minutes", [*parts, part]).join(affected, "vehicle_id", "left_semi"))
         chain = T.minute_chain(minutes, [self.gap_min])
         rebuilt = self._write(T.trips_from_minutes(chain, f"_seq_{self.gap_min}").withColumn("version", F.lit(batch)), "trips", part)
         replaced = _latest_trips(self._read("trips", parts).join(affected, "vehicle_id", "left_semi"))
@@ -253,19 +253,11 @@ class TripStore:
     def _compact(self, parts: list[str], batch: int) -> str:
         """Write each table in one piece, without replaced trips."""
         whole = f"whole={batch}"
-        for table, current in (("minutes", _merged_minutes), ("trips", _latest_trips), ("hour_counts", _summed_hours)):
+        for table, current in (("minutes", T.merged_minutes), ("trips", _latest_trips), ("hour_counts", _summed_hours)):
             self._write(current(self._read(table, parts)), table, whole)
         return whole
 
 
-def _merged_minutes(minutes: DataFrame) -> DataFrame:
-    return minutes.groupBy("vehicle_id", "_m").agg(
-        F.sum("_n").cast("long").alias("_n"),
-        F.min("_first").alias("_first"),
-        F.max("_last").alias("_last"),
-    )
-
-
 def _latest_trips(trips: DataFrame) -> DataFrame:
     """The trips of each vehicle's latest version."""
     return trips.join(trips.groupBy("vehicle_id").agg(F.max("version").alias("version")), ["vehicle_id", "version"])

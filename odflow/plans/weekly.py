@@ -1,9 +1,9 @@
 """The weekly refresh: every week's zone matrix kept current while readings land.
 
 Readings are taken in batches. A batch is appended to bronze; trips are cut again only for the weeks it
-brought readings for; sensors are zoned anew, since one new sensor can join two zones; and all
-matrices are put together from small counts per week and pair of sensors. After each batch the tables
-equal a full rebuild over all readings taken so far.
+brought readings for, from minute rows kept of every batch; sensors are zoned anew, since one new sensor can
+join two zones; and all matrices are put together from small counts per week and pair of sensors. After each
+batch the tables equal a full rebuild over all readings taken so far.
 """
 
 from __future__ import annotations
@@ -15,13 +15,11 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from odflow.functions.timefn import week_start
-from odflow.operators import cleaning as CL
 from odflow.operators import spatial as S
 from odflow.operators import trips as T
 from odflow.operators import zones as Z
 from odflow.operators.clustering import dbscan_zones
-from odflow.plans.incremental import BATCH, READING_DATE, IncrementalBronze, load_days
+from odflow.plans.incremental import STORE_SCHEMAS, IncrementalBronze, load_days
 from odflow.session import CommitLog, remove_path, shared_dir
 from odflow.settings import GAP_MIN, PERIOD_START
 
@@ -33,8 +31,9 @@ WEEK = "week_start"
 class WeeklyMatrix:
     """Bronze, trips, sensor zones and zone matrices by week, under one folder.
 
-    ``bronze`` is an :class:`IncrementalBronze`. ``places``, ``trips``, ``pairs``, ``sensor_zones`` and ``matrix``
-    have one folder per batch; those of ``trips`` and ``pairs`` hold the weeks that the batch cut again.
+    ``bronze`` is an :class:`IncrementalBronze`. ``places``, ``minutes``, ``trips``, ``pairs``, ``sensor_zones`` and
+    ``matrix`` have one folder per batch. Those of ``places`` and ``minutes`` sum up the batch's own readings; those of
+    ``trips`` and ``pairs`` hold the weeks that the batch cut again.
     ``_applied`` logs each finished batch with the batch that last cut each week. A batch that was being
     written when a run stopped is written again, and readers see finished batches only.
     """
@@ -81,9 +80,6 @@ class WeeklyMatrix:
             raise ValueError("no batch has been taken yet")
         return self.spark.read.parquet(self._path("matrix", batch))
 
-    def _week(self, date: str):
-        return week_start(F.col(date), self.first_day)
-
     def _sensor_zones(self, batch: int) -> DataFrame:
         """Zones of all sensors reported up to ``batch``, from the positions kept of each batch.
 
@@ -116,13 +112,22 @@ class WeeklyMatrix:
 
     def _cut_weeks(self, landed: DataFrame, batch: int) -> dict[str, int]:
         """Cut the trips of the weeks that ``landed`` has readings of, and count them by pair of sensors."""
-        touched = [r[0] for r in landed.select(self._week(READING_DATE)).distinct().collect()]
-        # A condition on the partition column alone, so that other weeks are not read.
-        pings = self.bronze.pings().where((F.col(BATCH) <= batch) & self._week(READING_DATE).isin(touched))
-        trips = self._write(T.weekly_trips(pings.select(*CL.BRONZE_COLUMNS), self.gap_min, self.first_day), "trips", batch, (WEEK,))
+        own = T.weekly_minutes(landed, self.first_day).sortWithinPartitions(WEEK, "vehicle_id", "_m")
+        touched = [r[0] for r in self._write(own, "minutes", batch, (WEEK,)).select(WEEK).distinct().collect()]
+        trips = self._write(T.trips_by_week(self._minutes(touched, batch), self.gap_min), "trips", batch, (WEEK,))
         pairs = self._write(Z.sensor_pair_counts(trips, [WEEK]), "pairs", batch, (WEEK,))
         return {r[0].isoformat(): batch for r in pairs.select(WEEK).distinct().collect()}
 
+    def _minutes(self, weeks: list[dt.date], batch: int) -> DataFrame:
+        """The minute rows of ``weeks`` from all batches up to ``batch``.
+
+        They are brought together by vehicle and week, which is all that merging them and cutting trips needs:
+        the rows move once, and a vehicle's rows stay side by side. A vehicle has at most one row per minute and batch.
+        """
+        stored = self.spark.read.schema(f"{STORE_SCHEMAS['minutes']}, {WEEK} date").option("basePath", f"{self.root}/minutes")
+        minutes = stored.parquet(*[self._path("minutes", b) for b in range(batch + 1)]).where(F.col(WEEK).isin(weeks))
+        return T.merged_minutes(minutes.repartition("vehicle_id", WEEK), [WEEK])
+
     def _drop_replaced(self, batch: int, before: dict[str, int], now: dict[str, int]) -> None:
         """Remove what this object wrote and the new batch replaces."""
         for week, old in before.items():

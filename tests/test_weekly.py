@@ -39,6 +39,18 @@ def test_weekly_matrix_equals_a_rebuild_after_every_stop(spark, tmp_path):
     assert {str(r.week_start) for r in trips.select("week_start").distinct().collect()} == {"2025-12-25", "2026-01-01", "2026-01-08"}
 
 
+def test_weeks_are_cut_again_from_minute_rows_that_move_once(spark):
+    # Made-up readings, taken in two batches that both have some of the first week.
+    readings = spark.createDataFrame(ROWS, RAW_READINGS_SCHEMA).where("loaded_at < '2026-01-08'")
+    store = WeeklyMatrix(spark, fresh_dir(spark, "test-minutes"))
+    assert store.run(readings.where("loaded_at < '2026-01-03'")) == 1 and store.run(readings) == 1
+    minutes = store._minutes([dt.date(2026, 1, 1)], 1)
+    pings = store.bronze.table().where("vehicle_id is not null")
+    assert normalized_rows(minutes.toPandas()) == normalized_rows(T.weekly_minutes(pings).where("week_start = '2026-01-01'").select(*minutes.columns).toPandas())
+    plan = T.trips_by_week(minutes)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
+
+
 def test_weekly_trips_of_the_first_week_are_those_of_the_period(spark, sf_tiny):
     pings = read_table(spark, sf_tiny, "pings")
     week = T.weekly_trips(pings).where("week_start = '2026-01-01'").select(*T.TRIP_COLUMNS)
